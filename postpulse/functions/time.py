@@ -33,7 +33,7 @@ def seconds_between(start, end) -> Column:
 def utc_wall_clock(ts) -> Column:
     """The UTC wall-clock reading of an instant, as a TIMESTAMP_NTZ."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestampadd("MICROSECOND", F.unix_micros(_col(ts)), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def iso_instant(ts) -> Column:
@@ -49,7 +49,7 @@ def archive_date(ts) -> Column:
     """
     utc = utc_wall_clock(ts)
     local = F.convert_timezone(F.lit("UTC"), F.lit("America/Chicago"), utc)
-    offset_us = F.timestampdiff("MICROSECOND", utc, local)
+    offset_us = F.timestamp_diff("MICROSECOND", utc, local)
     abbrev = F.when(offset_us == F.lit(-5 * 3600 * _MICROS), F.lit("CDT")).otherwise(F.lit("CST"))
     return F.concat(F.date_format(local, "EEE MMM dd HH:mm:ss"), F.lit(" "), abbrev,
                     F.lit(" "), F.date_format(local, "yyyy"))
