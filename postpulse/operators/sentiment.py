@@ -174,3 +174,52 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     id carry the values of its latest text."""
     per_id = post_sentiment(posts, lexicon)
     return posts.join(per_id, "id", "left")
+
+
+# Lexicons up to this many words can also be inlined as a map literal, which
+# lets a stream score each row with expressions alone (no join, no grouping).
+INLINE_LEXICON_LIMIT = 100_000
+
+
+def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column:
+    """The normalized lexicon as a literal ``map<word, polarity>``.
+
+    The lexicon is a small model table; its size is checked before its rows
+    are read, and a larger one must be scored with :func:`score_sentences`.
+    """
+    words = normalize_lexicon(lexicon)
+    rows = words.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"lexicon has more than {limit} words; score it with a join instead")
+    keys = [r["word"] for r in rows]
+    values = [int(r["polarity"]) for r in rows]
+    if not keys:
+        return F.create_map().cast("map<string,int>")
+    return F.map_from_arrays(F.lit(keys), F.lit(values).cast("array<int>"))
+
+
+def sentence_class_expr(sentence: Column, lex: Column) -> Column:
+    """The class 0..4 of one sentence, as an expression over a lexicon map."""
+    ctx = word_context(sentence)
+    pols = F.filter(
+        F.transform(ctx, lambda c: F.try_element_at(lex, c["word"]) * c["boost"] * c["flip"]),
+        lambda p: p.isNotNull())
+    total = F.aggregate(pols, F.lit(0).cast("bigint"), lambda acc, p: acc + p)
+    mean = F.when(F.size(pols) > 0, total / F.size(pols))
+    return sentence_class(mean)
+
+
+def text_sentiment_expr(text: Column, lex: Column) -> Column:
+    """``struct(mean, weighted, main, sentiment)`` of a text, computed per row."""
+    sents = sentences_of(text)
+    per = F.transform(sents, lambda s, i: F.struct(
+        utf16_length(s).alias("size"), (-i).alias("neg_pos"), sentence_class_expr(s, lex).alias("cls")))
+    n = F.size(per)
+    cls_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["cls"])
+    weighted_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["cls"] * x["size"])
+    size_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["size"])
+    mean = F.when(n > 0, cls_sum / n).otherwise(F.lit(-1.0))
+    weighted = F.coalesce(F.try_divide(weighted_sum.cast("double"), size_sum.cast("double")), F.lit(-1.0))
+    main = F.when(n > 0, F.array_max(per)["cls"]).otherwise(F.lit(-1))
+    return F.struct(mean.alias("mean"), weighted.alias("weighted"), main.cast("int").alias("main"),
+                    sentiment_label(weighted).alias("sentiment"))
