@@ -76,25 +76,23 @@ def _is_negator(w: Column) -> Column:
 
 
 def word_context(sentence: Column) -> Column:
-    """Per word: ``struct(word, boost, flip)``, where boost is 2 after an
-    intensifier and flip is -1 inside an odd number of negation scopes."""
+    """Per word, in one pass: ``struct(word, boost, flip)``, where boost is 2
+    right after an intensifier and flip is -1 inside an odd number of negation
+    scopes (a scope runs from a negator to ``but`` or the sentence end)."""
     words = F.filter(F.split(F.lower(sentence), WORD_SPLIT, -1), lambda w: w != "")
-    start = F.struct(F.array().cast("array<int>").alias("signs"), F.lit(1).alias("sign"))
-    signs = F.aggregate(
-        words, start,
-        lambda acc, w: F.struct(
-            F.concat(acc["signs"], F.array(acc["sign"])).alias("signs"),
-            F.when(w == SCOPE_END, F.lit(1))
-             .when(_is_negator(w), -acc["sign"])
-             .otherwise(acc["sign"]).alias("sign")),
-        lambda acc: acc["signs"])
-    return F.transform(
-        words,
-        lambda w, i: F.struct(
-            w.alias("word"),
-            F.when((i > 0) & F.try_element_at(words, F.greatest(i, F.lit(1))).isin(*INTENSIFIERS), F.lit(2))
-             .otherwise(F.lit(1)).alias("boost"),
-            F.element_at(signs, i + 1).alias("flip")))
+    empty = F.array().cast("array<struct<word:string,boost:int,flip:int>>")
+    init = F.struct(empty.alias("out"), F.lit(1).alias("sign"), F.lit("").alias("prev"))
+
+    def step(acc, w):
+        item = F.struct(w.alias("word"),
+                        F.when(acc["prev"].isin(*INTENSIFIERS), F.lit(2)).otherwise(F.lit(1)).alias("boost"),
+                        acc["sign"].alias("flip"))
+        sign = (F.when(w == SCOPE_END, F.lit(1))
+                .when(_is_negator(w), -acc["sign"])
+                .otherwise(acc["sign"]))
+        return F.struct(F.concat(acc["out"], F.array(item)).alias("out"), sign.alias("sign"), w.alias("prev"))
+
+    return F.aggregate(words, init, step, lambda acc: acc["out"])
 
 
 def sentence_class(mean_polarity: Column) -> Column:
@@ -178,7 +176,7 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 # Lexicons up to this many words can also be inlined as a map literal, which
 # lets a stream score each row with expressions alone (no join, no grouping).
-INLINE_LEXICON_LIMIT = 100_000
+INLINE_LEXICON_LIMIT = 5_000
 
 
 def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column:
@@ -200,26 +198,45 @@ def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column
 
 def sentence_class_expr(sentence: Column, lex: Column) -> Column:
     """The class 0..4 of one sentence, as an expression over a lexicon map."""
-    ctx = word_context(sentence)
     pols = F.filter(
-        F.transform(ctx, lambda c: F.try_element_at(lex, c["word"]) * c["boost"] * c["flip"]),
+        F.transform(word_context(sentence),
+                    lambda c: F.try_element_at(lex, c["word"]) * c["boost"] * c["flip"]),
         lambda p: p.isNotNull())
-    total = F.aggregate(pols, F.lit(0).cast("bigint"), lambda acc, p: acc + p)
-    mean = F.when(F.size(pols) > 0, total / F.size(pols))
-    return sentence_class(mean)
+    init = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("hits"))
+    return F.aggregate(
+        pols, init,
+        lambda acc, p: F.struct((acc["total"] + p).alias("total"), (acc["hits"] + 1).alias("hits")),
+        lambda acc: sentence_class(F.when(acc["hits"] > 0, acc["total"] / acc["hits"])))
 
 
 def text_sentiment_expr(text: Column, lex: Column) -> Column:
-    """``struct(mean, weighted, main, sentiment)`` of a text, computed per row."""
-    sents = sentences_of(text)
-    per = F.transform(sents, lambda s, i: F.struct(
+    """``struct(mean, weighted, main, sentiment)`` of a text, computed per row.
+
+    Sentences are scored once each, then folded in one pass; the longest
+    sentence (the first on a tie) gives ``main``.
+    """
+    per = F.transform(sentences_of(text), lambda s, i: F.struct(
         utf16_length(s).alias("size"), (-i).alias("neg_pos"), sentence_class_expr(s, lex).alias("cls")))
-    n = F.size(per)
-    cls_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["cls"])
-    weighted_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["cls"] * x["size"])
-    size_sum = F.aggregate(per, F.lit(0).cast("bigint"), lambda acc, x: acc + x["size"])
-    mean = F.when(n > 0, cls_sum / n).otherwise(F.lit(-1.0))
-    weighted = F.coalesce(F.try_divide(weighted_sum.cast("double"), size_sum.cast("double")), F.lit(-1.0))
-    main = F.when(n > 0, F.array_max(per)["cls"]).otherwise(F.lit(-1))
-    return F.struct(mean.alias("mean"), weighted.alias("weighted"), main.cast("int").alias("main"),
-                    sentiment_label(weighted).alias("sentiment"))
+    init = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("cls_sum"),
+                    F.lit(0).cast("bigint").alias("w_sum"), F.lit(0).cast("bigint").alias("size_sum"),
+                    F.struct(F.lit(-1).alias("size"), F.lit(0).alias("neg_pos"), F.lit(-1).alias("cls"))
+                    .alias("best"))
+
+    def step(acc, x):
+        return F.struct((acc["n"] + 1).alias("n"),
+                        (acc["cls_sum"] + x["cls"]).alias("cls_sum"),
+                        (acc["w_sum"] + x["cls"] * x["size"]).alias("w_sum"),
+                        (acc["size_sum"] + x["size"]).alias("size_sum"),
+                        F.greatest(acc["best"], F.struct(x["size"].alias("size"), x["neg_pos"].alias("neg_pos"),
+                                                         x["cls"].alias("cls"))).alias("best"))
+
+    def finish(acc):
+        n = acc["n"]
+        weighted = F.coalesce(F.try_divide(acc["w_sum"].cast("double"), acc["size_sum"].cast("double")),
+                              F.lit(-1.0))
+        return F.struct(F.when(n > 0, acc["cls_sum"] / n).otherwise(F.lit(-1.0)).alias("mean"),
+                        weighted.alias("weighted"),
+                        F.when(n > 0, acc["best"]["cls"]).otherwise(F.lit(-1)).cast("int").alias("main"),
+                        sentiment_label(weighted).alias("sentiment"))
+
+    return F.aggregate(per, init, step, finish)
