@@ -41,8 +41,9 @@ def profile_rows(profile_files: DataFrame) -> DataFrame:
 
 def sample_grams(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per gram occurrence of each row's prepared text: ``(*keep, n, gram)``."""
-    grams = char_ngrams(ngram_text(text_col))
-    return df.select(*keep, F.explode(grams).alias("g")).select(*keep, "g.n", "g.gram")
+    prepared = df.select(*keep, ngram_text(text_col).alias("_prepared"))
+    return (prepared.select(*keep, F.explode(char_ngrams("_prepared")).alias("g"))
+            .select(*keep, "g.n", "g.gram"))
 
 
 def clean_labels(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:

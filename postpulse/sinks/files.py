@@ -41,21 +41,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 # --- archive ---------------------------------------------------------------
 
-def archive_output(rows: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """What one archive batch writes: typed rows, or one text line per record."""
+def archive_output(rows: DataFrame, fmt: str = "parquet", spread: int = 1) -> DataFrame:
+    """What one archive batch writes: typed rows, or one text line per record.
+
+    Rows are clustered by ``batch_time`` so each batch folder gets ``spread``
+    files per write instead of one per task; raise ``spread`` when a single
+    5 s batch is too large for one task.
+    """
+    if spread > 1:
+        rows = rows.repartition(F.col("batch_time"), F.pmod(F.xxhash64("tweet_Id"), F.lit(spread)))
+    else:
+        rows = rows.repartition(F.col("batch_time"))
     if fmt == "text":
         return rows.select(F.col("line").alias("value"), "batch_time")
     return rows
 
 
-def write_archive(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_archive(rows: DataFrame, path: str, fmt: str = "parquet", spread: int = 1) -> None:
     """Writes archive rows into one folder per ``batch_time``.
 
     ``fmt`` is ``parquet`` (default), ``csv`` (quoted, so separators, quotes and
     line breaks survive) or ``text`` (the unescaped pipe-delimited record; the
     rows must carry a ``line`` column).  Rewriting a batch replaces its folder.
     """
-    out = archive_output(rows, fmt)
+    out = archive_output(rows, fmt, spread)
+    if fmt != "text" and "line" in out.columns:
+        out = out.drop("line")
     writer = _dynamic_overwrite(out, ["batch_time"])
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
@@ -131,11 +142,12 @@ def read_index_documents(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "index_name string, doc_id string, source string")
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
-    pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
-                        lambda i: F.struct(F.element_at(lines, (i * 2 + 1).cast("int")).alias("action"),
-                                           F.element_at(lines, (i * 2 + 2).cast("int")).alias("source")))
     extra = [c for c in files.columns if c != "value"]
-    exploded = files.select(*extra, F.explode(F.when(F.size(lines) >= 2, pairs)).alias("p"))
+    split_lines = files.select(*extra, lines.alias("lines"))
+    actions = F.filter("lines", lambda x, i: i % 2 == 0)
+    sources = F.filter("lines", lambda x, i: i % 2 == 1)
+    pairs = F.zip_with(actions, sources, lambda a, b: F.struct(a.alias("action"), b.alias("source")))
+    exploded = split_lines.select(*extra, F.explode(pairs).alias("p")).where(F.col("p.source").isNotNull())
     action_type = "struct<index:struct<_index:string,_id:string>>"
     action = F.from_json("p.action", action_type)
     return exploded.select(action["index"]["_index"].alias("index_name"),

@@ -66,13 +66,15 @@ def report_lines(trends: DataFrame) -> DataFrame:
 def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                  lengths: Sequence[int] = (30, 10), slide: int = 2, k: int = 10, delay: int = 10,
                  terms: Sequence[str] = (), print_reports: bool = True,
-                 header_lengths: Sequence[int] = (), available_now: bool = False,
-                 interval: str | None = None) -> StreamingQuery:
+                 header_lengths: Sequence[int] = (), by_window: bool = False,
+                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Top-k hashtags over sliding arrival windows, refreshed as windows close.
 
     Posts are filtered by the tracked terms before tags are extracted.  Closed
-    windows are ranked per micro-batch and written to ``<out_dir>/trends`` by
-    window (a replayed batch rewrites the same windows); report lines go to
+    windows are ranked per micro-batch and appended to ``<out_dir>/trends`` in
+    a folder per batch id (a replayed batch rewrites its own folder); with
+    ``by_window``, they are also saved by window through
+    :func:`postpulse.sinks.files.write_trends`; report lines go to
     ``<out_dir>/reports`` and, when asked, to the console; the header line of
     windows whose length is in ``header_lengths`` is published as a message.
     """
@@ -81,7 +83,9 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         trends = rank_closed_windows(batch, k).persist()
-        files.write_trends(trends, f"{out_dir}/trends")
+        trends.write.mode("overwrite").parquet(f"{out_dir}/trends/batch_id={batch_id}")
+        if by_window:
+            files.write_trends(trends, f"{out_dir}/trends_by_window")
         lines = report_lines(trends).persist()
         lines.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
         if print_reports:
@@ -135,7 +139,7 @@ def archive_stream(posts: DataFrame, terms: Sequence[str] = post_ops.HEALTH_TERM
 
 def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                   terms: Sequence[str] = post_ops.HEALTH_TERMS, fmt: str = "parquet",
-                  preview: bool = True, available_now: bool = False,
+                  preview: bool = True, spread: int = 1, available_now: bool = False,
                   interval: str | None = None) -> list[StreamingQuery]:
     """Archives matching posts into ``<out_dir>/archive``, one folder per 5 s batch.
 
@@ -145,7 +149,7 @@ def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
     10 records of each batch.
     """
     rows = archive_stream(read_posts_stream(spark, posts_path), terms)
-    out = files.archive_output(rows, fmt)
+    out = files.archive_output(rows, fmt, spread)
     if fmt != "text":
         out = out.drop("line")
     writer = (out.writeStream.outputMode("append").format("csv" if fmt == "csv" else fmt)
