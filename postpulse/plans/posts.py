@@ -180,7 +180,7 @@ latest AS (
 
 AUTHOR_ACTIVITY_SQL = "WITH " + _LATEST_CTE + """
 SELECT author.id AS author_id,
-       arg_max(author.screen_name, (arrived_at, author.screen_name)) AS screen_name,
+       arg_max_null(author.screen_name, (arrived_at, author.screen_name)) AS screen_name,
        count(*) AS posts, count(retweeted_status) AS retweets, count(in_reply_to_user_id) AS replies,
        min(created_at) AS first_created, max(created_at) AS last_created
 FROM latest GROUP BY author.id

@@ -192,6 +192,15 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_or_empty(spark, f"{run}/posts", schema).drop("batch_id")
 
 
+def latest_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-posts table after upserting every delivery from the stream."""
+    run = new_run_dir(spark, "current_posts")
+    q = jobs.start_current_posts(spark, table_path(data_dir, "posts"), f"{run}/current",
+                                 f"{run}/_checkpoints/current", available_now=True)
+    q.awaitTermination()
+    return jobs.read_current_posts(spark, f"{run}/current")
+
+
 def fan_out_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stream feeding trend lengths, listings and messages; returns each
     output's folder and row count."""

@@ -303,3 +303,37 @@ def start_preview(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
+
+
+# --- current posts -----------------------------------------------------------
+
+def start_current_posts(spark: SparkSession, posts_path: str, table_dir: str, checkpoint: str,
+                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Upserts the latest delivery of each post id into a current-posts table.
+
+    The table is merged on read: each batch writes its own latest deliveries
+    to ``<table_dir>/batch_id=N`` (a replay rewrites that folder), and
+    :func:`read_current_posts` keeps, per id, the delivery with the greatest
+    arrival time and retweet count.  A replayed or older delivery therefore
+    changes nothing.  :func:`compact_current_posts` folds the batches into one
+    folder when they pile up.
+    """
+    posts = read_posts_stream(spark, posts_path)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        post_ops.latest_versions(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    writer = posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-posts table: one row per id, its latest delivery."""
+    from postpulse.schema import POSTS_SCHEMA
+    rows = files.read_or_empty(spark, table_dir, POSTS_SCHEMA)
+    return post_ops.latest_versions(rows.select(*POSTS_SCHEMA.fieldNames()))
+
+
+def compact_current_posts(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Writes the merged current posts to ``target_dir`` as one folder."""
+    read_current_posts(spark, table_dir).write.mode("overwrite").parquet(f"{target_dir}/batch_id=0")
