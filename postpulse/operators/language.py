@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import char_ngrams, ngram_text
+from postpulse.functions.text import ngram_text
 from postpulse.session import checked_broadcast
 
 # Smoothing of a gram's relative frequency: its weight is ln(1 + p / SMOOTHING).
@@ -39,11 +39,28 @@ def profile_rows(profile_files: DataFrame) -> DataFrame:
                     F.try_element_at("n_words", n).alias("total")))
 
 
-def sample_grams(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def gram_array(prepared, max_n: int = 3):
+    """All overlapping 1- to ``max_n``-character grams of a prepared text, in
+    one array, without grams made only of spaces.  A lookahead regex emits
+    every overlapping match, which stays in generated code.  Prepared text
+    never holds two spaces in a row, so the only all-space gram is one space."""
+    p = F.col(prepared) if isinstance(prepared, str) else prepared
+    parts = [F.regexp_extract_all(p, F.lit("(?=(" + "." * n + "))"), 1) for n in range(1, max_n + 1)]
+    return F.array_remove(F.concat(*parts), " ")
+
+
+def sample_grams(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (), max_n: int = 3) -> DataFrame:
     """One row per gram occurrence of each row's prepared text: ``(*keep, n, gram)``."""
-    prepared = df.select(*keep, ngram_text(text_col).alias("_prepared"))
-    return (prepared.select(*keep, F.explode(char_ngrams("_prepared")).alias("g"))
-            .select(*keep, "g.n", "g.gram"))
+    prepared = df.select(*keep, ngram_text(text_col).alias("_p"))
+    grams = prepared.select(*keep, F.explode(gram_array("_p", max_n)).alias("gram"))
+    return grams.select(*keep, F.length("gram").alias("n"), "gram")
+
+
+def text_key(text) -> list:
+    """A 96-bit key of a text (two independent hashes), so gram rows and joins
+    carry 12 bytes instead of the text."""
+    c = F.col(text) if isinstance(text, str) else text
+    return [F.xxhash64(c).alias("_k1"), F.hash(c).alias("_k2")]
 
 
 def clean_labels(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -88,13 +105,33 @@ def profile_weights(profiles: DataFrame) -> DataFrame:
             .where(F.col("w").isNotNull()))
 
 
-def text_languages(texts: DataFrame, weights: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(_text, _language)`` for distinct texts having at least one known gram."""
-    grams = sample_grams(texts.withColumnRenamed(text_col, "_text"), "_text", keep=("_text",))
-    scored = (grams.join(checked_broadcast(weights), "gram")
-              .groupBy("_text", "lang").agg(F.sum("w").alias("score")))
-    return scored.groupBy("_text").agg(
-        F.min_by("lang", F.struct(-F.round("score", 6), F.col("lang"))).alias("_language"))
+def language_codes(profiles: DataFrame) -> list[str]:
+    """The profile's language codes, sorted: a short list, one per language model."""
+    return sorted(r["lang"] for r in profiles.select("lang").distinct().collect())
+
+
+def weight_vectors(weights: DataFrame, codes: list[str]) -> DataFrame:
+    """``(gram, wv)``: one row per gram with its weight for every language, in
+    ``codes`` order (0 where a language lacks the gram)."""
+    return weights.groupBy("gram").agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("lang") == c, F.col("w"))), F.lit(0.0)) for c in codes]).alias("wv"))
+
+
+def text_languages(texts: DataFrame, weights: DataFrame, codes: list[str], text_col: str = "text") -> DataFrame:
+    """``(_k1, _k2, _language)`` per distinct text key having at least one known gram.
+
+    Each gram occurrence joins one weight vector (a 1:1 broadcast join), and a
+    single map-side combined aggregate per text sums every language at once;
+    the best rounded score wins, ties to the smallest code.
+    """
+    keyed = texts.select(*text_key(text_col), F.col(text_col).alias("_text"))
+    grams = sample_grams(keyed, "_text", keep=("_k1", "_k2"))
+    joined = grams.join(checked_broadcast(weight_vectors(weights, codes)), "gram")
+    scores = joined.groupBy("_k1", "_k2").agg(
+        F.array(*[F.sum(F.col("wv")[i]) for i in range(len(codes))]).alias("scores"))
+    best = F.array_max(F.transform("scores", lambda s, i: F.struct(F.round(s, 6).alias("s"), (-i).alias("i"))))
+    return scores.select("_k1", "_k2", F.element_at(F.array(*[F.lit(c) for c in codes]), -best["i"] + 1)
+                         .alias("_language"))
 
 
 def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text",
@@ -102,15 +139,21 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text",
     """Adds the likeliest language of each row's text; ``unknown`` when no gram
     of the text is in any profile, or the text is NULL or empty.
 
-    Each distinct text is scored once and joined back, so repeated texts cost
-    nothing extra; a text repeated by a large share of rows is split across
-    tasks by adaptive skew-join handling.
+    Each distinct text is scored once and joined back by its key, so repeated
+    texts cost nothing extra; a text repeated by a large share of rows is split
+    across tasks by adaptive skew-join handling.
     """
+    codes = language_codes(profiles)
+    if not codes:
+        return df.withColumn(out_col, F.lit(UNKNOWN))
     texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    langs = text_languages(texts, profile_weights(profiles), "_t")
-    joined = df.join(langs, df[text_col] == langs["_text"], "left")
-    return (joined.withColumn(out_col, F.coalesce(F.col("_language"), F.lit(UNKNOWN)))
-            .drop("_text", "_language"))
+    langs = text_languages(texts, profile_weights(profiles), codes, "_t")
+    keyed = df.select("*", *text_key(F.col(text_col)))
+    joined = keyed.join(langs, ["_k1", "_k2"], "left")
+    return (joined.withColumn(out_col, F.when(F.col(text_col).isNotNull(),
+                                              F.coalesce(F.col("_language"), F.lit(UNKNOWN)))
+                              .otherwise(F.lit(UNKNOWN)))
+            .drop("_k1", "_k2", "_language"))
 
 
 def detection_accuracy(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",

@@ -60,10 +60,9 @@ def windowed_tag_counts(tags: DataFrame, length: int = 60, slide: int = 2,
     # kept when they are multiples of slide.
     k_max = length // slot - 1
     slide_us = slide * _MICROS
-    starts = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(k_max)), lambda k: F.col("slot_us") - k * F.lit(slot * _MICROS)),
-        lambda s: F.pmod(s, F.lit(slide_us)) == 0)
-    spread = counts.select(F.explode(starts).alias("start_us"), "tag", "c")
+    spread = (counts.select(F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k"), "slot_us", "tag", "c")
+              .select((F.col("slot_us") - F.col("k") * F.lit(slot * _MICROS)).alias("start_us"), "tag", "c")
+              .where(F.pmod("start_us", F.lit(slide_us)) == 0))
     return (spread.groupBy("start_us", "tag")
             .agg(F.sum("c").alias("n"))
             .select(F.timestamp_micros("start_us").alias("window_start"),
