@@ -105,18 +105,3 @@ def ngram_text(text) -> Column:
     t = F.regexp_replace(t, r"[^\p{L}\p{M}]+", " ")
     t = F.trim(t)
     return F.when(t == "", F.lit("")).otherwise(F.concat(F.lit(" "), t, F.lit(" ")))
-
-
-def _grams_of_length(p: Column, length: Column, n: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(length - F.lit(n - 1), F.lit(1)))
-    grams = F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), p.substr(i, F.lit(n)).alias("gram")))
-    return F.filter(grams, lambda g: (F.length(g["gram"]) == F.lit(n)) & (F.trim(g["gram"]) != ""))
-
-
-def char_ngrams(prepared, max_n: int = 3) -> Column:
-    """Every substring of 1 to ``max_n`` characters of ``prepared`` that is not
-    only spaces, one element per occurrence, as ``struct(n, gram)``."""
-    p = _col(prepared)
-    length = F.length(p)
-    per_n = [_grams_of_length(p, length, n) for n in range(1, max_n + 1)]
-    return F.when(length > 0, F.concat(*per_n)).otherwise(F.array().cast("array<struct<n:int,gram:string>>"))

@@ -150,3 +150,24 @@ UNION ALL
 SELECT window_end, rank AS line_no, tag || ' (' || n || ' tweets)' AS line
 FROM ranked WHERE rank <= 5
 """)
+
+
+def _closed_windows_sql(lengths, k: int, delay_s: int = 10, with_length: bool = True) -> str:
+    """Top-k rows of the windows a stream emits: those ending at most ``delay_s``
+    before the last arrival."""
+    parts = []
+    for length in lengths:
+        head = f"{length} AS window_length, " if with_length else ""
+        parts.append(f"""
+SELECT {head}window_start, window_end, rank, tag, n, total_topics FROM ({_top_sql(length, k)}) t
+WHERE epoch_us(window_end) <= (SELECT max(epoch_us(arrived_at)) FROM posts) - {delay_s} * 1000000""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRENDING_TOPICS_SQL = _closed_windows_sql((30, 10), 10)
+
+TOPIC_MONITOR_SQL = _closed_windows_sql((60, 10), 5)
+
+SLIDING_TRENDS_STREAM_SQL = _closed_windows_sql((60,), 5, with_length=False)
+
+WRITE_TRENDS_SQL = TRENDING_TOPICS_SQL

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from postpulse.operators import language as L
-from postpulse.functions.text import char_ngrams, ngram_text
+from postpulse.functions.text import ngram_text
 
 
 def test_grams_of_prepared_text(spark):
     df = spark.createDataFrame([("Ab, c! http://x.y/z",)], "text string")
-    row = df.select(ngram_text("text").alias("p")).select("p", char_ngrams("p").alias("g")).first()
+    row = df.select(ngram_text("text").alias("p")).select("p", L.gram_array("p").alias("g")).first()
     assert row.p == " ab c "
-    grams = sorted(g.gram for g in row.g)
+    grams = sorted(row.g)
     assert grams == sorted(["a", "b", "c", " a", "ab", "b ", " c", "c ", " ab", "ab ", "b c", " c "])
 
 

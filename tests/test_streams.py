@@ -17,7 +17,13 @@ from postpulse.streaming import jobs
 
 
 def land(spark, posts, folder, name):
-    posts.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+    """Writes one parquet file and places it directly in the watched folder."""
+    staging = tempfile.mkdtemp(prefix="staging-")
+    posts.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
+    os.makedirs(folder, exist_ok=True)
+    for f in os.listdir(os.path.join(staging, "out")):
+        if f.endswith(".parquet"):
+            os.replace(os.path.join(staging, "out", f), os.path.join(folder, f"{name}.parquet"))
 
 
 def test_trend_stream_survives_restart(spark, sf001):
