@@ -25,11 +25,16 @@ def nested_json(c) -> Column:
 def plain_double(c) -> Column:
     """A double as a plain decimal with at least one digit after the point and
     no exponent: the shortest text that reads back to the same value."""
-    s = _col(c).cast("string")
-    expanded = _col(c).cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(expanded, r"(\.\d*?)0+$", "$1")
-    expanded = F.regexp_replace(expanded, r"\.$", ".0")
-    return F.when(s.contains("E"), expanded).otherwise(s)
+    x = _col(c)
+    s = x.cast("string")
+    magnitude = F.abs(x)
+    exact = (F.when(magnitude < 1, x.try_cast("decimal(38,37)").cast("string"))
+             .when(magnitude < 1e19, x.try_cast("decimal(38,18)").cast("string"))
+             .otherwise(x.try_cast("decimal(38,0)").cast("string")))
+    exact = F.regexp_replace(exact, r"(\.\d*?)0+$", "$1")
+    exact = F.regexp_replace(exact, r"\.$", ".0")
+    exact = F.when(exact.contains("."), exact).otherwise(F.concat(exact, F.lit(".0")))
+    return F.when(s.contains("E") & exact.isNotNull(), exact).otherwise(s)
 
 
 def geo_string(geo="geo") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import ngram_text
-from postpulse.session import checked_broadcast
+from postpulse.session import BROADCAST_ROW_LIMIT, checked_broadcast
 
 # Smoothing of a gram's relative frequency: its weight is ln(1 + p / SMOOTHING).
 SMOOTHING = 5e-5
@@ -110,6 +110,13 @@ def language_codes(profiles: DataFrame) -> list[str]:
     return sorted(r["lang"] for r in profiles.select("lang").distinct().collect())
 
 
+def model_summary(profiles: DataFrame) -> tuple[list[str], int]:
+    """Language codes and the number of distinct grams, in one small job."""
+    row = profiles.agg(F.sort_array(F.collect_set("lang")).alias("codes"),
+                       F.count_distinct("gram").alias("grams")).first()
+    return list(row["codes"] or []), int(row["grams"] or 0)
+
+
 def weight_vectors(weights: DataFrame, codes: list[str]) -> DataFrame:
     """``(gram, wv)``: one row per gram with its weight for every language, in
     ``codes`` order (0 where a language lacks the gram)."""
@@ -117,7 +124,8 @@ def weight_vectors(weights: DataFrame, codes: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("lang") == c, F.col("w"))), F.lit(0.0)) for c in codes]).alias("wv"))
 
 
-def text_languages(texts: DataFrame, weights: DataFrame, codes: list[str], text_col: str = "text") -> DataFrame:
+def text_languages(texts: DataFrame, weights: DataFrame, codes: list[str], text_col: str = "text",
+                   grams_in_model: int | None = None) -> DataFrame:
     """``(_k1, _k2, _language)`` per distinct text key having at least one known gram.
 
     Each gram occurrence joins one weight vector (a 1:1 broadcast join), and a
@@ -126,7 +134,12 @@ def text_languages(texts: DataFrame, weights: DataFrame, codes: list[str], text_
     """
     keyed = texts.select(*text_key(text_col), F.col(text_col).alias("_text"))
     grams = sample_grams(keyed, "_text", keep=("_k1", "_k2"))
-    joined = grams.join(checked_broadcast(weight_vectors(weights, codes)), "gram")
+    vectors = weight_vectors(weights, codes)
+    if grams_in_model is None:
+        vectors = checked_broadcast(vectors)
+    elif grams_in_model <= BROADCAST_ROW_LIMIT:
+        vectors = F.broadcast(vectors)
+    joined = grams.join(vectors, "gram")
     scores = joined.groupBy("_k1", "_k2").agg(
         F.array(*[F.sum(F.col("wv")[i]) for i in range(len(codes))]).alias("scores"))
     best = F.array_max(F.transform("scores", lambda s, i: F.struct(F.round(s, 6).alias("s"), (-i).alias("i"))))
@@ -143,11 +156,11 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text",
     texts cost nothing extra; a text repeated by a large share of rows is split
     across tasks by adaptive skew-join handling.
     """
-    codes = language_codes(profiles)
+    codes, grams_in_model = model_summary(profiles)
     if not codes:
         return df.withColumn(out_col, F.lit(UNKNOWN))
     texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    langs = text_languages(texts, profile_weights(profiles), codes, "_t")
+    langs = text_languages(texts, profile_weights(profiles), codes, "_t", grams_in_model)
     keyed = df.select("*", *text_key(F.col(text_col)))
     joined = keyed.join(langs, ["_k1", "_k2"], "left")
     return (joined.withColumn(out_col, F.when(F.col(text_col).isNotNull(),
