@@ -76,3 +76,32 @@ def test_profile_files_round_trip(spark, sf001):
     back = read_language_profiles(spark, os.path.join(work, "p"), fmt="json")
     assert back.exceptAll(fitted.select(*back.columns)).count() == 0
     assert fitted.select(*back.columns).exceptAll(back).count() == 0
+
+
+def invented(spark, rows):
+    """Posts made up for the test: (id, seconds after 12:00, text)."""
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+    data = [(i, base + dt.timedelta(seconds=s), base + dt.timedelta(seconds=s), t, None, 0, None, None, None,
+             None, None, None, None) for i, s, t in rows]
+    return spark.createDataFrame(data, POSTS_SCHEMA)
+
+
+def test_late_row_does_not_reopen_windows(spark):
+    work = tempfile.mkdtemp(prefix="late-")
+    landing, out, ck = (os.path.join(work, p) for p in ("landing", "out", "ck"))
+    early = invented(spark, [(i, i * 2, "#a #b" if i % 3 else "#b") for i in range(50)])
+    land(spark, early, landing, "part1")
+    jobs.start_trends(spark, landing, out, ck, lengths=(10,), k=5, print_reports=False,
+                      available_now=True).awaitTermination()
+    first = files.read_trends(spark, os.path.join(out, "trends"))
+    before = first.count()
+    land(spark, invented(spark, [(100, 5, "#late"), (101, 300, "#z")]), landing, "part2")
+    jobs.start_trends(spark, landing, out, ck, lengths=(10,), k=5, print_reports=False,
+                      available_now=True).awaitTermination()
+    after = files.read_trends(spark, os.path.join(out, "trends"))
+    assert after.where("tag = '#late'").count() == 0
+    assert after.groupBy("window_length", "window_start", "rank").count().where("count > 1").count() == 0
+    assert after.where(F.col("window_end") <= dt.datetime(2026, 3, 2, 12, 1, 28)).count() == before
+    expected = T.trends(early, 10, 2, 5).where(F.col("window_end") <= dt.datetime(2026, 3, 2, 12, 1, 28))
+    assert first.drop("window_length").exceptAll(expected).count() == 0
+    assert expected.exceptAll(first.drop("window_length")).count() == 0
