@@ -112,6 +112,27 @@ def trend_report(top: DataFrame, length: int) -> DataFrame:
     return header.unionByName(body)
 
 
+def trend_spikes(tags: DataFrame, minutes: int = 1, min_n: int = 5, factor: float = 2.0,
+                 time_col: str = "arrived_at") -> DataFrame:
+    """Hashtags bursting from one period to the next.
+
+    Occurrences per tag per epoch-aligned period of ``minutes``; a tag spikes
+    in a period when it has at least ``min_n`` occurrences and at least
+    ``factor`` times those of the previous period (a missing period counts 0,
+    and is treated as 1 for the ratio).  Counts join their own previous period
+    on ``(period, tag)``, so a hot tag spreads over its periods.
+    """
+    seconds = minutes * 60
+    us = F.unix_micros(F.col(time_col))
+    counts = (tags.select((us - F.pmod(us, F.lit(seconds * _MICROS))).alias("start_us"), "tag")
+              .groupBy("start_us", "tag").agg(F.count(F.lit(1)).alias("n")))
+    previous = counts.select((F.col("start_us") + F.lit(seconds * _MICROS)).alias("start_us"), "tag",
+                             F.col("n").alias("prev_n"))
+    joined = counts.join(previous, ["start_us", "tag"], "left").fillna(0, subset=["prev_n"])
+    return (joined.where((F.col("n") >= min_n) & (F.col("n") >= F.lit(factor) * F.greatest("prev_n", F.lit(1))))
+            .select(F.timestamp_micros("start_us").alias("period_start"), "tag", "n", "prev_n"))
+
+
 def trends(posts: DataFrame, length: int = 60, slide: int = 2, k: int = 5,
            time_col: str = "arrived_at") -> DataFrame:
     """Top ``k`` tags per sliding window of ``posts``, as trend rows."""

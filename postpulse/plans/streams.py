@@ -159,12 +159,17 @@ def preview_batches(spark: SparkSession, data_dir: str, rows: int = 10) -> DataF
     return files.read_or_empty(spark, f"{run}/preview", POSTS_SCHEMA)
 
 
-def write_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend rows saved by window, written twice to show a rewrite leaves one copy."""
+def write_trends(spark: SparkSession, data_dir: str, replay_seconds: int = 60) -> DataFrame:
+    """Trend rows saved by window; the windows of the last ``replay_seconds``
+    are then written again, as a replayed micro-batch would, and the folder
+    still holds one copy of each."""
     trends = trending_topics(spark, data_dir).persist()
     run = new_run_dir(spark, "write_trends")
     files.write_trends(trends, f"{run}/trends")
-    files.write_trends(trends, f"{run}/trends")
+    last_end = trends.agg(F.max("window_end")).first()[0]
+    if last_end is not None:
+        replay = trends.where(F.col("window_end") > F.lit(last_end) - F.expr(f"INTERVAL {replay_seconds} SECONDS"))
+        files.write_trends(replay, f"{run}/trends")
     return files.read_trends(spark, f"{run}/trends")
 
 

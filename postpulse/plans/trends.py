@@ -51,6 +51,13 @@ def trends_by_created_at(spark: SparkSession, data_dir: str, length: int = 60, k
     return ops.trends(_posts(spark, data_dir), length, 2, k, time_col="created_at")
 
 
+def trend_spikes(spark: SparkSession, data_dir: str, minutes: int = 1, min_n: int = 5,
+                 factor: float = 2.0) -> DataFrame:
+    """Hashtags whose count per minute of arrival at least doubles from the
+    previous minute, with at least 5 occurrences."""
+    return ops.trend_spikes(ops.hashtag_tokens(_posts(spark, data_dir)), minutes, min_n, factor)
+
+
 def approx_topic_totals(spark: SparkSession, data_dir: str, length: int = 60,
                         rsd: float = 0.01) -> DataFrame:
     """Approximate distinct tags per sliding window with HyperLogLog++ sketches.
@@ -96,6 +103,16 @@ tags AS (SELECT * FROM tok WHERE starts_with(tag, '#'))
 
 HASHTAG_TOKENS_SQL = "WITH " + _TOKENS_CTE + "SELECT id, arrived_at, pos, tag FROM tags"
 
+TREND_SPIKES_SQL = "WITH " + _TOKENS_CTE + """,
+c AS (
+  SELECT epoch_us(arrived_at) - (epoch_us(arrived_at) % 60000000) AS start_us, tag, count(*) AS n
+  FROM tags GROUP BY ALL
+)
+SELECT make_timestamp(c.start_us) AS period_start, c.tag, c.n, coalesce(p.n, 0) AS prev_n
+FROM c LEFT JOIN c p ON p.tag = c.tag AND p.start_us = c.start_us - 60000000
+WHERE c.n >= 5 AND c.n >= 2 * greatest(coalesce(p.n, 0), 1)
+"""
+
 
 def _counts_sql(length: int, time_col: str = "arrived_at") -> str:
     return "WITH " + _TOKENS_CTE + f""",

@@ -41,30 +41,30 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 # --- archive ---------------------------------------------------------------
 
-def archive_output(rows: DataFrame, fmt: str = "parquet", spread: int = 1) -> DataFrame:
+def archive_output(rows: DataFrame, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
     """What one archive batch writes: typed rows, or one text line per record.
 
-    Rows are clustered by ``batch_time`` so each batch folder gets ``spread``
-    files per write instead of one per task; raise ``spread`` when a single
-    5 s batch is too large for one task.
+    Rows are range-partitioned on ``(batch_time, tweet_Id)``: each task takes
+    a contiguous run of batches, so a batch folder gets one file in the usual
+    case while tasks write in parallel, and a very large batch still spreads
+    over several tasks.  ``partitions`` defaults to the session's shuffle
+    partitions; being explicit, it is not coalesced away.
     """
-    if spread > 1:
-        rows = rows.repartition(F.col("batch_time"), F.pmod(F.xxhash64("tweet_Id"), F.lit(spread)))
-    else:
-        rows = rows.repartition(F.col("batch_time"))
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(n, "batch_time", "tweet_Id")
     if fmt == "text":
         return rows.select(F.col("line").alias("value"), "batch_time")
     return rows
 
 
-def write_archive(rows: DataFrame, path: str, fmt: str = "parquet", spread: int = 1) -> None:
+def write_archive(rows: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = None) -> None:
     """Writes archive rows into one folder per ``batch_time``.
 
     ``fmt`` is ``parquet`` (default), ``csv`` (quoted, so separators, quotes and
     line breaks survive) or ``text`` (the unescaped pipe-delimited record; the
     rows must carry a ``line`` column).  Rewriting a batch replaces its folder.
     """
-    out = archive_output(rows, fmt, spread)
+    out = archive_output(rows, fmt, partitions)
     if fmt != "text" and "line" in out.columns:
         out = out.drop("line")
     writer = _dynamic_overwrite(out, ["batch_time"])
@@ -184,11 +184,15 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "text", schema: T.S
 
 # --- trends ------------------------------------------------------------------
 
-def write_trends(trends: DataFrame, path: str) -> None:
+def write_trends(trends: DataFrame, path: str, partitions: int | None = None) -> None:
     """Trend rows into folders by ``window_length`` and ``window_end``; writing a
-    window again replaces it, so replays leave one copy."""
+    window again replaces it, so replays leave one copy.  Rows are
+    range-partitioned on the window so each task writes a contiguous run of
+    window folders, one file each."""
     cols = [f.name for f in TREND_SCHEMA.fields]
-    _dynamic_overwrite(trends.select(*cols), ["window_length", "window_end"]).parquet(path)
+    n = partitions or int(trends.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = trends.select(*cols).repartitionByRange(n, "window_length", "window_end")
+    _dynamic_overwrite(ranged, ["window_length", "window_end"]).parquet(path)
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:

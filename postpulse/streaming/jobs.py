@@ -139,7 +139,7 @@ def archive_stream(posts: DataFrame, terms: Sequence[str] = post_ops.HEALTH_TERM
 
 def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                   terms: Sequence[str] = post_ops.HEALTH_TERMS, fmt: str = "parquet",
-                  preview: bool = True, spread: int = 1, available_now: bool = False,
+                  preview: bool = True, partitions: int | None = None, available_now: bool = False,
                   interval: str | None = None) -> list[StreamingQuery]:
     """Archives matching posts into ``<out_dir>/archive``, one folder per 5 s batch.
 
@@ -149,7 +149,7 @@ def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
     10 records of each batch.
     """
     rows = archive_stream(read_posts_stream(spark, posts_path), terms)
-    out = files.archive_output(rows, fmt, spread)
+    out = files.archive_output(rows, fmt, partitions)
     if fmt != "text":
         out = out.drop("line")
     writer = (out.writeStream.outputMode("append").format("csv" if fmt == "csv" else fmt)
