@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.posts import latest_versions
 from postpulse.session import checked_broadcast
 
 # Sentences end at '.', '!' or '?' followed by whitespace.
