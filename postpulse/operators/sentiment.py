@@ -1,7 +1,9 @@
 """Sentence sentiment from a word lexicon, and roll-ups to a per-post label.
 
 Each post's latest text is cut into sentences.  A sentence's words are looked
-up in a lexicon of polarities from -2 to 2 (a broadcast, size-checked join);
+up in a lexicon of polarities from -2 to 2: a lexicon of at most
+``INLINE_LEXICON_LIMIT`` words is inlined as a map and every text is scored
+by expressions alone, a larger one is joined word by word;
 ``very`` or ``really`` just before a word doubles it, and each negator (``not``,
 ``without``, any word ending in ``n't``) flips the words after it up to ``but``
 or the sentence end.  The mean matched polarity m gives the class: m <= -3 is 0,
@@ -104,7 +106,20 @@ def sentence_class(mean_polarity: Column) -> Column:
 
 
 def score_sentences(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Adds ``score``, the class 0..4 of each sentence of ``(id, pos, sentence, size)``."""
+    """Adds ``score``, the class 0..4 of each sentence of ``(id, pos, sentence, size)``.
+
+    A lexicon that passes the size check is inlined and each sentence is
+    scored by expressions; a larger one is joined word by word.
+    """
+    lex = inline_lexicon(lexicon)
+    if lex is not None:
+        return sentences.withColumn("score", sentence_class_expr(F.col("sentence"), lex).cast("int"))
+    return score_sentences_by_join(sentences, lexicon)
+
+
+def score_sentences_by_join(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sentence classes through a (size-checked broadcast) join of every word
+    with the lexicon, for lexicons of any size."""
     lex = checked_broadcast(normalize_lexicon(lexicon))
     keys = ["id", "pos", "sentence", "size"]
     words = sentences.select(*keys, F.explode_outer(word_context(F.col("sentence"))).alias("w"))
@@ -155,8 +170,17 @@ def rollup_scores(scores: DataFrame, dedupe: bool = True) -> DataFrame:
 def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct id, from its latest text: ``(id, mean, weighted, main, sentiment)``.
     Ids without a sentence get -1 roll-ups and ``NOT_UNDERSTOOD``."""
+    lex = inline_lexicon(lexicon)
+    if lex is None:
+        return post_sentiment_by_join(posts, lexicon)
     texts = latest_texts(posts)
-    scores = score_sentences(split_sentences(texts), lexicon)
+    return texts.select("id", text_sentiment_expr(F.col("text"), lex).alias("s")).select("id", "s.*")
+
+
+def post_sentiment_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """:func:`post_sentiment` through sentence rows and a word join."""
+    texts = latest_texts(posts)
+    scores = score_sentences_by_join(split_sentences(texts), lexicon)
     rolled = rollup_scores(scores, dedupe=False)
     return (texts.select("id").join(rolled, "id", "left")
             .select("id",
@@ -178,6 +202,14 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 INLINE_LEXICON_LIMIT = 5_000
 
 
+def inline_lexicon(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column | None:
+    """The lexicon as a map literal when it has at most ``limit`` words, else None."""
+    try:
+        return lexicon_map(lexicon, limit)
+    except ValueError:
+        return None
+
+
 def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column:
     """The normalized lexicon as a literal ``map<word, polarity>``.
 

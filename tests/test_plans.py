@@ -11,12 +11,18 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [language.detect_language, sentiment.score_sentences, enrich.enrich_posts])
+@pytest.mark.parametrize("query", [language.detect_language, enrich.enrich_posts])
 def test_model_tables_are_broadcast(spark, sf001, query):
     plan = plan_text(query(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_small_lexicon_scores_without_join(spark, sf001):
+    plan = plan_text(sentiment.score_sentences(spark, sf001))
+    assert "Join" not in plan
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("query", [trends.top_topics, posts.tag_cooccurrence, language.detect_language,
                                    sentiment.detect_sentiment, enrich.enrich_posts, posts.author_activity])
 def test_no_python_evaluation(spark, sf001, query):

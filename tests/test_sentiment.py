@@ -42,6 +42,14 @@ def test_labels_of_example_texts(spark, lexicon):
     assert [got[i] for i in range(len(CASES))] == [e for _, e in CASES]
 
 
+def test_sentence_scorers_agree(spark, lexicon, sf001):
+    posts = spark.read.parquet(f"{sf001}/posts.parquet").select("id", "arrived_at", "retweet_count", "text")
+    sentences = S.split_sentences(S.latest_texts(posts))
+    a = S.score_sentences(sentences, lexicon)
+    b = S.score_sentences_by_join(sentences, lexicon)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_sentence_classes(spark, lexicon):
     texts = ["Not good.", "Really awful. It is bad.", "not not good", "not bad but good", "fine"]
     sentences = S.split_sentences(S.latest_texts(posts_of(spark, texts)))
@@ -104,7 +112,7 @@ def test_expression_scorer_equals_join_scorer(spark, lexicon, sf001):
     lex = S.lexicon_map(lexicon)
     by_expr = (S.latest_texts(posts).select("id", S.text_sentiment_expr(F.col("text"), lex).alias("s"))
                .select("id", "s.*"))
-    by_join = S.post_sentiment(posts, lexicon)
+    by_join = S.post_sentiment_by_join(posts, lexicon)
     assert by_expr.exceptAll(by_join).count() == 0
     assert by_join.exceptAll(by_expr).count() == 0
 
