@@ -197,9 +197,10 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return posts.join(per_id, "id", "left")
 
 
-# Lexicons up to this many words can also be inlined as a map literal, which
-# lets a stream score each row with expressions alone (no join, no grouping).
-INLINE_LEXICON_LIMIT = 5_000
+# Lexicons up to this many words are inlined as a map literal, which lets
+# every text be scored with expressions alone (no join, no grouping).  A map
+# literal is searched key by key, so larger lexicons go through the join.
+INLINE_LEXICON_LIMIT = 256
 
 
 def inline_lexicon(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column | None:

@@ -16,6 +16,7 @@ from postpulse.operators import feed as feed_ops
 from postpulse.operators import posts as post_ops
 from postpulse.operators import sentiment as sent_ops
 from postpulse.operators.trends import hashtag_tokens, top_topics
+from postpulse.schema import POSTS_SCHEMA
 from postpulse.sinks import files
 from postpulse.sources.posts import read_posts_stream, stream_reader
 
@@ -258,8 +259,7 @@ def start_ingest(spark: SparkSession, messages_path: str, out_dir: str, checkpoi
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Parses raw messages into ``<out_dir>/posts`` and quarantines the rest in
     ``<out_dir>/quarantine`` with their reason, per batch id."""
-    from pyspark.sql.types import _parse_datatype_string
-    messages = stream_reader(spark, messages_path, _parse_datatype_string(MESSAGES_SCHEMA))
+    messages = stream_reader(spark, messages_path, MESSAGES_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         classified = feed_ops.classify_messages(batch).persist()
@@ -292,9 +292,10 @@ def start_preview(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
     posts = read_posts_stream(spark, posts_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.limit(rows)
+        first = batch.limit(rows).persist()
         first.show(rows, truncate=80)
         first.write.mode("overwrite").parquet(f"{out_dir}/preview/batch_id={batch_id}")
+        first.unpersist()
 
     writer = posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -329,7 +330,6 @@ def start_current_posts(spark: SparkSession, posts_path: str, table_dir: str, ch
 
 def read_current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-posts table: one row per id, its latest delivery."""
-    from postpulse.schema import POSTS_SCHEMA
     rows = files.read_or_empty(spark, table_dir, POSTS_SCHEMA)
     return post_ops.latest_versions(rows.select(*POSTS_SCHEMA.fieldNames()))
 
