@@ -112,3 +112,23 @@ def test_delimited_record_shape(spark):
     assert lines[0].startswith("7|s||0|0||||2|Mon Mar 02 06:00:01 CST 2026||9|")
     assert lines[0].count("|") == 18 and lines[0].endswith("|")
     assert '"latitude":37.5,"longitude":-0.25' in lines[1]
+
+
+def test_archive_folder_read_back_as_typed_table(spark):
+    """Writes archive text files laid out as the archive job does, with
+    records made up for the test, and reads them back as a typed view."""
+    from postpulse.sources.archive import read_archive as read_archive_folder
+    root = tempfile.mkdtemp(prefix="archive-files-")
+    folder = os.path.join(root, "posts.txt-1772452810000.data")
+    os.makedirs(folder)
+    good = ("7|sam|1|2|3|en|Town|Sam|42|Mon Mar 02 06:00:05 CST 2026||-1||0||src||hello\nworld|\n")
+    shifted = "8|a|1|2|3|en|Lake|side|Al|43|Mon Mar 02 06:00:06 CST 2026||-1||0||src||text|\n"
+    with open(os.path.join(folder, "part-00000"), "w") as fh:
+        fh.write(good + shifted)
+    with open(os.path.join(folder, "_SUCCESS"), "w") as fh:
+        fh.write("")
+    records = read_archive_folder(spark, root, view="archive_records")
+    rows = spark.sql("SELECT clean, tweet_Id, tweet_Text, tweet_CreatedAt FROM archive_records ORDER BY rec_no").collect()
+    assert [(r.clean, r.tweet_Id, r.tweet_Text) for r in rows] == [(True, 42, "hello\nworld"), (False, None, None)]
+    assert rows[0].tweet_CreatedAt == dt.datetime(2026, 3, 2, 12, 0, 5)
+    assert records.select("batch_time").distinct().first()[0] == dt.datetime(2026, 3, 2, 12, 0, 10)
