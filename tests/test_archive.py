@@ -118,6 +118,7 @@ def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
     from postpulse.sources.archive import read_archive as read_archive_folder
+    from postpulse.sources.archive import read_archive_files
     root = tempfile.mkdtemp(prefix="archive-files-")
     folder = os.path.join(root, "posts.txt-1772452810000.data")
     os.makedirs(folder)
@@ -131,4 +132,6 @@ def test_archive_folder_read_back_as_typed_table(spark):
     rows = spark.sql("SELECT clean, tweet_Id, tweet_Text, tweet_CreatedAt FROM archive_records ORDER BY rec_no").collect()
     assert [(r.clean, r.tweet_Id, r.tweet_Text) for r in rows] == [(True, 42, "hello\nworld"), (False, None, None)]
     assert rows[0].tweet_CreatedAt == dt.datetime(2026, 3, 2, 12, 0, 5)
-    assert records.select("batch_time").distinct().first()[0] == dt.datetime(2026, 3, 2, 12, 0, 10)
+    assert records.count() == 2
+    times = {r.batch_time for r in read_archive_files(spark, root).collect()}
+    assert times == {dt.datetime(2026, 3, 2, 12, 0, 10)}
