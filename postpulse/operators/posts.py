@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import formats, text as tx
@@ -101,7 +101,6 @@ def retweet_leaders(posts: DataFrame, top: int = 100) -> DataFrame:
               .agg(F.max("author_id").alias("original_author_id"),
                    F.count_distinct("id").alias("retweets")))
     best = counts.orderBy(F.col("retweets").desc(), F.col("original_id").asc()).limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("retweets").desc(), F.col("original_id").asc())
     return best.select(F.row_number().over(w).alias("rank"), "original_id", "original_author_id", "retweets")
 
@@ -160,15 +159,22 @@ def approx_distinct_authors(posts: DataFrame, minutes: int = 10, rsd: float = 0.
             .agg(F.approx_count_distinct("author.id", rsd).cast("double").alias("approx_authors")))
 
 
-def heavy_hitter_tags(tags: DataFrame, share: float = 0.01) -> DataFrame:
-    """Tags holding at least ``share`` of all occurrences.
+def heavy_hitter_tags(tags: DataFrame, share: float = 0.01, max_tracked: int = 10_000) -> DataFrame:
+    """Tags holding at least ``share`` of all occurrences, from a frequent-items
+    sketch in bounded memory.
 
-    Counts are combined map-side per task and the aggregate spills, so memory
-    per task stays bounded; the total is a one-row aggregate used as a scalar.
+    One pass computes the total and a mergeable sketch tracking at most
+    ``max_tracked`` tags per task, so its count error stays below about
+    ``3.5 / max_tracked`` of all occurrences.  Tags whose estimate reaches
+    three quarters of the share are kept: every tag at the share is in, and
+    none below half of it.
     """
-    total = tags.agg(F.count(F.lit(1)).alias("N")).first()["N"]
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_n"))
-    return counts.where(F.col("approx_n") >= F.lit(share * total))
+    k = int(2 / share) + 1
+    summary = tags.agg(F.count(F.lit(1)).alias("N"),
+                       F.expr(f"approx_top_k(tag, {k}, {max_tracked})").alias("top"))
+    hits = summary.select("N", F.explode("top").alias("t"))
+    return (hits.where(F.col("t.count") >= F.lit(0.75 * share) * F.col("N"))
+            .select(F.col("t.item").alias("tag"), F.col("t.count").cast("bigint").alias("approx_n")))
 
 
 def iso_created(posts: DataFrame) -> DataFrame:
