@@ -119,6 +119,13 @@ WHERE text IS NOT NULL AND list_has_any({_WORDS},
       ['food', 'nutrition', 'diet', 'healthy', 'diseasefree', 'physician'])
 """
 
+ONLY_WORDS_SQL = """
+SELECT id, CASE WHEN text IS NULL THEN NULL
+       ELSE array_to_string(list_filter(string_split(text, ' '), lambda x: regexp_full_match(x, '[a-zA-Z0-9]+')), ' ')
+       END AS words
+FROM posts
+"""
+
 AUTHOR_LISTING_SQL = """
 SELECT id, author.id AS author_id, author.screen_name, author.name, author.location, author.lang,
        author.friends_count, author.favourites_count, author.followers_count
@@ -213,6 +220,12 @@ GROUP BY ALL
 # Text fallback for posts whose feed entities are NULL.
 _FALLBACK = r"""regexp_extract_all(coalesce(text, ''), '(?:^|[^\p{L}\p{M}\p{N}_&/])#([\p{L}\p{M}\p{N}_]*\p{L}[\p{L}\p{M}\p{N}_]*)', 1)"""
 
+HASHTAG_ENTITIES_SQL = f"""
+SELECT id, CASE WHEN hashtag_entities IS NOT NULL THEN list_transform(hashtag_entities, lambda e: e.text)
+                ELSE {_FALLBACK} END AS hashtags
+FROM posts
+"""
+
 TAG_COOCCURRENCE_SQL = "WITH " + _LATEST_CTE + f""",
 tags AS (
   SELECT id, list_distinct(list_transform(
