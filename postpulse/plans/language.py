@@ -81,15 +81,27 @@ WHERE i + n - 1 <= length(p) AND trim(substr(p, i, n)) <> ''
 """
 
 
-DETECT_LANGUAGE_SQL = f"""
-WITH prof AS ({LOAD_LANGUAGE_PROFILES_SQL}),
+_DETECTED_CTE = f"""
+prof AS ({LOAD_LANGUAGE_PROFILES_SQL}),
 w AS (SELECT gram, lang, ln(1 + (freq::DOUBLE / total) / 5e-5) AS w FROM prof),
 texts AS (SELECT DISTINCT text FROM posts WHERE text IS NOT NULL),
 g AS ({_grams_sql('texts', 'text', 'text')}),
 scores AS (SELECT text, lang, round(sum(w), 6) AS score FROM g JOIN w USING (gram) GROUP BY ALL),
-best AS (SELECT text, arg_min(lang, (-score, lang)) AS language FROM scores GROUP BY text)
-SELECT p.id, coalesce(b.language, 'unknown') AS language
-FROM posts p LEFT JOIN best b ON p.text = b.text
+best AS (SELECT text, arg_min(lang, (-score, lang)) AS language FROM scores GROUP BY text),
+detected AS (
+  SELECT p.id, p.arrived_at, coalesce(b.language, 'unknown') AS language
+  FROM posts p LEFT JOIN best b ON p.text = b.text
+)
+"""
+
+DETECT_LANGUAGE_SQL = "WITH " + _DETECTED_CTE + "SELECT id, language FROM detected"
+
+LANGUAGE_CODE_SQL = "WITH " + _DETECTED_CTE + "SELECT id, language AS code FROM detected"
+
+LANGUAGE_MIX_SQL = "WITH " + _DETECTED_CTE + """
+SELECT make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 60000000)) AS minute_start, language,
+       count(DISTINCT id) AS posts
+FROM detected GROUP BY ALL
 """
 
 FIT_LANGUAGE_PROFILES_SQL = f"""
