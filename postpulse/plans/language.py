@@ -113,3 +113,31 @@ g AS ({_grams_sql('s', 'sample_id, label', 'text')}),
 c AS (SELECT label AS lang, n::INTEGER AS n, gram, count(*) AS freq FROM g GROUP BY ALL)
 SELECT lang, n, gram, freq, sum(freq) OVER (PARTITION BY lang, n) AS total FROM c
 """
+
+LANGUAGE_DETECTION_EVAL_SQL = f"""
+WITH s AS (
+  SELECT sample_id, lower(trim(lang)) AS label, text FROM lang_samples
+  WHERE lang IS NOT NULL AND trim(lang) <> '' AND text IS NOT NULL AND text <> ''
+),
+train AS (SELECT * FROM s WHERE ((sample_id % 2) + 2) % 2 = 0),
+test AS (SELECT * FROM s WHERE ((sample_id % 2) + 2) % 2 = 1),
+tg AS ({_grams_sql('train', 'sample_id, label', 'text')}),
+c AS (SELECT label AS lang, n, gram, count(*) AS freq FROM tg GROUP BY ALL),
+prof AS (SELECT lang, n, gram, freq, sum(freq) OVER (PARTITION BY lang, n) AS total FROM c),
+w AS (SELECT gram, lang, ln(1 + (freq::DOUBLE / total) / 5e-5) AS w FROM prof),
+texts AS (SELECT DISTINCT text FROM test),
+g AS ({_grams_sql('texts', 'text', 'text')}),
+scores AS (SELECT text, lang, round(sum(w), 6) AS score FROM g JOIN w USING (gram) GROUP BY ALL),
+best AS (SELECT text, arg_min(lang, (-score, lang)) AS language FROM scores GROUP BY text),
+pred AS (
+  SELECT t.label, coalesce(b.language, 'unknown') AS language FROM test t LEFT JOIN best b ON t.text = b.text
+),
+per AS (
+  SELECT label AS lang, count(*) AS samples,
+         sum(CASE WHEN language = label THEN 1 ELSE 0 END)::BIGINT AS correct
+  FROM pred GROUP BY label
+  UNION ALL
+  SELECT 'all', count(*), sum(CASE WHEN language = label THEN 1 ELSE 0 END)::BIGINT FROM pred
+)
+SELECT lang, samples, correct, correct::DOUBLE / samples AS accuracy FROM per
+"""
