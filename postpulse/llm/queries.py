@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import embeddings, lines, mixing, packing, simhash, warc
+from postpulse.llm import embeddings, language, lines, mixing, packing, simhash, warc
 from postpulse.llm.tokens import tokenizer_path
 from postpulse.session import read_table
 
@@ -54,3 +54,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of several lines that an earlier document holds."""
     return lines.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    tagger = language.fit_tagger(language.sample_stretches(docs.where(~held_out)))
+    return language.identify(docs, tagger).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score", "shares", "switches")

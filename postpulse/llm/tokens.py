@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import lru_cache
 from itertools import count
@@ -16,21 +17,30 @@ PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 _WIDE_SPACE = r"[\s\x0b\x85\p{Z}]{2}|[\s\x0b\x85\p{Z}]$"
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte sequences by rank, and added tokens, of a ``.tiktoken`` rank file or a ``tokenizer.json``."""
+    if path.endswith(".tiktoken"):
+        with open(path, "rb") as lines:
+            return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, {}
+    from tokenizers import Tokenizer
+
+    source = Tokenizer.from_file(path)
+    added = {t.content: i for i, t in source.get_added_tokens_decoder().items()}
+    # The file writes bytes as characters: printable ones as themselves, the rest from 256 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = count(256)
+    byte_of = {chr(b if b in printable else next(spare)): b for b in range(256)}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in source.get_vocab(with_added_tokens=True).items()
+            if t not in added}, added
+
+
 class ByteLevelTokenizer:
-    """The ids that a byte-level BPE ``tokenizer.json`` gives, computed once per distinct word of a batch."""
+    """The ids that a byte-level BPE tokenizer file gives, computed once per distinct word of a batch."""
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
-
-        source = Tokenizer.from_file(path)
-        added = {t.content: i for i, t in source.get_added_tokens_decoder().items()}
-        # Vocabularies write bytes as characters: printable ones as themselves, the rest from 256 on.
-        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        spare = count(256)
-        byte_of = {chr(b if b in printable else next(spare)): b for b in range(256)}
-        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in source.get_vocab(with_added_tokens=True).items()
-                 if t not in added}
+
+        ranks, added = read_vocabulary(path)
         self._added = list(added)
         self._bpe = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self._width = np.zeros(max(ranks.values()) + 1, np.int64)

@@ -25,6 +25,8 @@ from postpulse.llm.storage import saved
 from postpulse.session import new_run_dir
 
 FRAME_BYTES = 1 << 20
+# Frames read by one task: their rows are small, but each opens to FRAME_BYTES.
+FRAMES_PER_TASK = 32
 LEVEL = 3
 # Values of the Zstandard seekable format.
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -192,7 +194,7 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     frames = index.select("bundle", "frame_start", "frame_size").distinct()
-    return frames.mapInArrow(read, RECORDS)
+    return frames.repartition(frames.count() // FRAMES_PER_TASK + 1).mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame, date: str, min_bytes: int = 0) -> tuple[DataFrame, str]:
