@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import embeddings, language, lines, mixing, packing, simhash, warc
+from postpulse.llm import embeddings, language, lines, mixing, packing, scoring, search, simhash, warc
 from postpulse.llm.tokens import tokenizer_path
 from postpulse.session import read_table
 
@@ -63,3 +63,18 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = language.fit_tagger(language.sample_stretches(docs.where(~held_out)))
     return language.identify(docs, tagger).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score", "shares", "switches")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, under models learned from nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return scoring.score_texts(docs, ~held_out).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 10 == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every twentieth document's distinctive words."""
+    docs = read_table(spark, data_dir, "documents")
+    asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_documents(docs, asked)

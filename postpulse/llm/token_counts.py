@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.tokens import load_tokenizer
+from postpulse.llm.tokens import load_tokenizer, small_batches
 
 GROUP = ["source", "lang", "tokenizer"]
 
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizers: dict[str, str], text_col: str = "t
     schema = rest.withColumns({"tokenizer": F.lit(""), "n_tokens": F.lit(0).cast("bigint")}).schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, place):
             columns = [c for k, c in enumerate(batch.columns) if k != place]
             for name, path in tokenizers.items():
                 sizes = np.fromiter(map(len, load_tokenizer(path).encode(batch.column(place))), np.int64, len(batch))

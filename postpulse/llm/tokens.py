@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -89,6 +90,16 @@ class ByteLevelTokenizer:
         return np.split(gathered, placed[bounds[1:-1]])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``most_bytes`` of text in ``column``."""
+    for batch in batches:
+        sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64))
+        bounds = np.flatnonzero(np.diff(sizes // most_bytes, prepend=0)).tolist()
+        for start, end in zip([0, *bounds], [*bounds, len(batch)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> ByteLevelTokenizer:
     """The tokenizer of ``path``, loaded once per Python worker."""
