@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.tokens import load_tokenizer
+from postpulse.llm.tokens import load_tokenizer, small_batches
 
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 65_536
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
             return pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(offsets, values)],
                                               schema=_PIECES_ARROW)
 
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             windows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 held[serial] = doc_id, np.append(ids, np.int32(END_ID))
