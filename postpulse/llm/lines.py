@@ -107,7 +107,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     places = (found.join(repeated, "digest").groupBy("doc")
               .agg(F.first("id").alias("id"), F.collect_list(F.struct("start", "length", "digest")).alias("places")))
     texts = named.select(F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
-    bodies = saved(texts.join(places, "doc").select("doc", F.explode(_bodies(F.col("text"), F.col("places"))).alias("c"))
+    bodies = saved(texts.join(places.hint("merge"), "doc").select("doc", F.explode(_bodies(F.col("text"), F.col("places"))).alias("c"))
                    .select("doc", "c.*"), "line-bodies")
     firsts = saved(bodies.join(repeated, "digest").where("doc = first.doc and start = first.start")
                    .select("digest", "first", F.col("body").alias("first_body")).distinct(), "line-firsts")
@@ -115,6 +115,6 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                .select("doc", "start", "length").distinct()
                .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("__removed")))
     removed = saved(removed.withColumnRenamed("doc", "__doc"), "line-removals")
-    joined = named.join(removed, "__doc", "left")
+    joined = named.join(removed.hint("merge"), "__doc", "left")
     return joined.select(*[_without(F.col(text_col), F.col("__removed")).alias(c) if c == text_col else F.col(c) for c in docs.columns],
                          F.greatest(F.size("__removed"), F.lit(0)).alias("removed_chunks"))
