@@ -27,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--once", action="store_true")
+        s.add_argument("--max-files", type=int, default=None, help="landed files per micro-batch")
         s.add_argument("--interval", default=None, help="micro-batch interval, e.g. '2 seconds'")
         if job == "ingest":
             s.add_argument("--messages", required=True)
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"postpulse-{args.job}").getOrCreate()
-    common = dict(available_now=args.once, interval=args.interval)
+    common = dict(available_now=args.once, interval=args.interval, max_files=args.max_files)
     if args.job == "trends":
         queries = [jobs.start_trends(spark, args.posts, args.out, args.checkpoint, lengths=(30, 10), k=10,
                                      terms=args.terms, **common)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -61,8 +62,7 @@ def keyword_words(text) -> Column:
 def term_words(term: str) -> list[str]:
     """Words of a tracked term, by the same rule as the text (evaluated in Python
     once per term, since terms are job parameters)."""
-    import regex
-    return [w for w in regex.split(r"[^\p{L}\p{N}_]+", term.lower()) if w]
+    return [w for w in re.split(r"\W+", term.lower()) if w]
 
 
 def term_matches(words: Column, term: str) -> Column:

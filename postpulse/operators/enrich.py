@@ -11,21 +11,19 @@ from postpulse.functions.text import post_hashtags
 from postpulse.functions.time import iso_instant
 from postpulse.operators import language as lang_ops
 from postpulse.operators import sentiment as sent_ops
-from postpulse.operators.posts import latest_versions
 from postpulse.schema import DOC_COLUMNS
 
 
 def id_enrichment(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(id, language, sentiment)`` per distinct id, from its latest text, so
-    every delivery of a post gets the same values."""
-    latest = latest_versions(posts.select("id", "arrived_at", "retweet_count", "text"))
-    langs = lang_ops.detect_language(latest, profiles).select("id", "language")
-    labels = sent_ops.post_sentiment(latest, lexicon).select("id", "sentiment")
-    return langs.join(labels, "id")
+    every delivery of a post gets the same values.  Deliveries are grouped once."""
+    label = sent_ops.text_sentiment_expr(F.col("text"), sent_ops.lexicon_map(lexicon))["sentiment"]
+    latest = sent_ops.latest_texts(posts).withColumn("sentiment", label)
+    return lang_ops.detect_language(latest, profiles).select("id", "language", "sentiment")
 
 
-def enrich_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One document per post row (repeated rows kept)."""
+def enrich_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One document per post row (repeated rows kept), followed by the post's ``keep`` columns."""
     per_id = id_enrichment(posts, profiles, lexicon)
     docs = posts.select(
         "id",
@@ -34,8 +32,8 @@ def enrich_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame) -> D
         formats.geo_string().alias("location"),
         "text",
         post_hashtags().alias("hashtags"),
-        F.col("retweet_count").alias("retweet"))
-    return docs.join(per_id, "id", "left").select(*DOC_COLUMNS)
+        F.col("retweet_count").alias("retweet"), *keep)
+    return docs.join(per_id, "id", "left").select(*DOC_COLUMNS, *keep)
 
 
 def enrichment_messages(docs: DataFrame) -> DataFrame:
@@ -44,10 +42,13 @@ def enrichment_messages(docs: DataFrame) -> DataFrame:
                                                         F.col("sentiment")).alias("value"))
 
 
-def bulk_pairs(docs: DataFrame, index: str) -> DataFrame:
+def bulk_pairs(docs: DataFrame, index: str, version: str | None = None) -> DataFrame:
     """``(action, source)`` bulk-load lines per document; ``_id`` is the post id,
-    which makes re-indexing a post idempotent."""
-    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
-                                         F.col("id").cast("string").alias("_id")).alias("index")))
+    which makes re-indexing a post idempotent.  The timestamp column ``version``
+    becomes an external version in microseconds: the index then keeps the newest."""
+    target = [F.lit(index).alias("_index"), F.col("id").cast("string").alias("_id")]
+    if version:
+        target += [F.unix_micros(version).alias("version"), F.lit("external_gte").alias("version_type")]
+    action = F.to_json(F.struct(F.struct(*target).alias("index")))
     body = F.to_json(F.struct(*[c for c in DOC_COLUMNS if c != "id"]), {"ignoreNullFields": "false"})
     return docs.select(action.alias("action"), body.alias("source"))

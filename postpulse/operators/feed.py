@@ -63,8 +63,15 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     created = feed_time(F.col("msg.created_at"))
     rt_text = F.col("msg.retweeted_status.created_at")
     rt_created = feed_time(rt_text)
-    is_object = F.col("keys").isNotNull() & F.col("body").rlike(r"\}\s*\z")
-    fits = (F.col(f"msg.{_CORRUPT}").isNull() & F.col("msg.id").isNotNull() & created.isNotNull()
+    # As the only element of an array, text after the object makes the array invalid or longer.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    is_object = (F.col("keys").isNotNull() & whole.isNotNull()
+                 & F.try_variant_get(whole, "$[1]", "variant").isNull())
+    texts_fit = F.lit(True)
+    for name in ("text", "source", "in_reply_to_screen_name"):
+        kind = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{name}", "variant"))
+        texts_fit = texts_fit & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    fits = (texts_fit & F.col(f"msg.{_CORRUPT}").isNull() & F.col("msg.id").isNotNull() & created.isNotNull()
             & (rt_text.isNull() | rt_created.isNotNull()))
 
     def has(key: str) -> Column:

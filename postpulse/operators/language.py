@@ -42,10 +42,10 @@ def profile_rows(profile_files: DataFrame) -> DataFrame:
 def gram_array(prepared, max_n: int = 3):
     """All overlapping 1- to ``max_n``-character grams of a prepared text, in
     one array, without grams made only of spaces.  A lookahead regex emits
-    every overlapping match, which stays in generated code.  Prepared text
+    every overlapping match, one per whole character, in generated code.  Prepared text
     never holds two spaces in a row, so the only all-space gram is one space."""
     p = F.col(prepared) if isinstance(prepared, str) else prepared
-    parts = [F.regexp_extract_all(p, F.lit("(?=(" + "." * n + "))"), 1) for n in range(1, max_n + 1)]
+    parts = [F.regexp_extract_all(p, F.lit("(?=(" + "." * n + "))."), 1) for n in range(1, max_n + 1)]
     return F.array_remove(F.concat(*parts), " ")
 
 

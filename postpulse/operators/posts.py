@@ -81,13 +81,15 @@ def late_arrivals(posts: DataFrame, max_delay: float = 10.0) -> DataFrame:
 
 def author_activity(posts: DataFrame) -> DataFrame:
     """Per author, over the latest delivery of each post id."""
-    latest = latest_versions(posts)
-    return (latest.groupBy(F.col("author.id").alias("author_id"))
-            .agg(F.max_by(F.col("author.screen_name"),
-                          F.struct("arrived_at", F.col("author.screen_name"))).alias("screen_name"),
+    latest = latest_versions(posts.select(
+        "id", "arrived_at", "retweet_count", "created_at", F.col("author.id").alias("author_id"),
+        F.col("author.screen_name").alias("screen_name"), F.isnotnull("retweeted_status").alias("is_retweet"),
+        F.isnotnull("in_reply_to_user_id").alias("is_reply")))
+    return (latest.groupBy("author_id")
+            .agg(F.max_by("screen_name", F.struct("arrived_at", "screen_name")).alias("screen_name"),
                  F.count(F.lit(1)).alias("posts"),
-                 F.count("retweeted_status").alias("retweets"),
-                 F.count("in_reply_to_user_id").alias("replies"),
+                 F.count_if("is_retweet").alias("retweets"),
+                 F.count_if("is_reply").alias("replies"),
                  F.min("created_at").alias("first_created"),
                  F.max("created_at").alias("last_created")))
 
@@ -130,7 +132,7 @@ def tag_cooccurrence(posts: DataFrame) -> DataFrame:
     Pairs are made inside each post's own tag list (bounded by its text), and
     counted with a map-side combined aggregate, so a hot pair does not load one task.
     """
-    tagged = post_tag_set(latest_versions(posts))
+    tagged = post_tag_set(latest_versions(posts.select("id", "arrived_at", "retweet_count", "text", "hashtag_entities")))
     n = F.size("tags")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),

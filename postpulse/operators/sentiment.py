@@ -1,9 +1,8 @@
 """Sentence sentiment from a word lexicon, and roll-ups to a per-post label.
 
 Each post's latest text is cut into sentences.  A sentence's words are looked
-up in a lexicon of polarities from -2 to 2: a lexicon of at most
-``INLINE_LEXICON_LIMIT`` words is inlined as a map and every text is scored
-by expressions alone, a larger one is joined word by word;
+up in a lexicon of polarities from -2 to 2, which is inlined as a hash table, so
+every text is scored by expressions alone, in tables and in streams;
 ``very`` or ``really`` just before a word doubles it, and each negator (``not``,
 ``without``, any word ending in ``n't``) flips the words after it up to ``but``
 or the sentence end.  The mean matched polarity m gives the class: m <= -3 is 0,
@@ -16,6 +15,8 @@ the longest sentence.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,13 +109,9 @@ def sentence_class(mean_polarity: Column) -> Column:
 def score_sentences(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds ``score``, the class 0..4 of each sentence of ``(id, pos, sentence, size)``.
 
-    A lexicon that passes the size check is inlined and each sentence is
-    scored by expressions; a larger one is joined word by word.
+    :func:`score_sentences_by_join` gives the same classes by a join.
     """
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        return sentences.withColumn("score", sentence_class_expr(F.col("sentence"), lex).cast("int"))
-    return score_sentences_by_join(sentences, lexicon)
+    return sentences.withColumn("score", sentence_class_expr(F.col("sentence"), lexicon_map(lexicon)).cast("int"))
 
 
 def score_sentences_by_join(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -170,9 +167,7 @@ def rollup_scores(scores: DataFrame, dedupe: bool = True) -> DataFrame:
 def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct id, from its latest text: ``(id, mean, weighted, main, sentiment)``.
     Ids without a sentence get -1 roll-ups and ``NOT_UNDERSTOOD``."""
-    lex = inline_lexicon(lexicon)
-    if lex is None:
-        return post_sentiment_by_join(posts, lexicon)
+    lex = lexicon_map(lexicon)
     texts = latest_texts(posts)
     return texts.select("id", text_sentiment_expr(F.col("text"), lex).alias("s")).select("id", "s.*")
 
@@ -197,42 +192,33 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return posts.join(per_id, "id", "left")
 
 
-# Lexicons up to this many words are inlined as a map literal, which lets
-# every text be scored with expressions alone (no join, no grouping).  A map
-# literal is searched key by key, so larger lexicons go through the join.
-INLINE_LEXICON_LIMIT = 256
-
+# Words per bucket of the inlined lexicon; a bucket is searched key by key.
+BUCKET_WORDS = 8
 
-def inline_lexicon(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column | None:
-    """The lexicon as a map literal when it has at most ``limit`` words, else None."""
-    try:
-        return lexicon_map(lexicon, limit)
-    except ValueError:
-        return None
 
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """The normalized lexicon as a literal hash table: an array of maps from word to
+    polarity, in which a word's hash names its map.  A lexicon is a model table of a
+    language's words, so it is small enough to travel with the plan."""
+    words = normalize_lexicon(lexicon).persist()
+    size = words.count() // BUCKET_WORDS + 1
+    buckets: list[dict[str, int]] = [{} for _ in range(size)]
+    for row in words.select("word", "polarity", F.pmod(F.xxhash64("word"), F.lit(size)).alias("bucket")).collect():
+        buckets[row["bucket"]][row["word"]] = int(row["polarity"])
+    words.unpersist()
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
-def lexicon_map(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> Column:
-    """The normalized lexicon as a literal ``map<word, polarity>``.
 
-    The lexicon is a small model table; its size is checked before its rows
-    are read, and a larger one must be scored with :func:`score_sentences`.
-    """
-    words = normalize_lexicon(lexicon)
-    rows = words.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lexicon has more than {limit} words; score it with a join instead")
-    keys = [r["word"] for r in rows]
-    values = [int(r["polarity"]) for r in rows]
-    if not keys:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values).cast("array<int>"))
+def polarity(lex: Column, word: Column) -> Column:
+    """The word's polarity in a :func:`lexicon_map`, or NULL."""
+    return F.try_element_at(F.element_at(lex, (F.pmod(F.xxhash64(word), F.size(lex)) + 1).cast("int")), word)
 
 
 def sentence_class_expr(sentence: Column, lex: Column) -> Column:
     """The class 0..4 of one sentence, as an expression over a lexicon map."""
     pols = F.filter(
         F.transform(word_context(sentence),
-                    lambda c: F.try_element_at(lex, c["word"]) * c["boost"] * c["flip"]),
+                    lambda c: polarity(lex, c["word"]) * c["boost"] * c["flip"]),
         lambda p: p.isNotNull())
     init = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("hits"))
     return F.aggregate(

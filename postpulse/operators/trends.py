@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.formats import report_header, report_line
@@ -102,14 +102,19 @@ def top_topics(counts: DataFrame, k: int = 5, partition_cols=("window_start",))
     return ranked.where(F.col("rank") <= k)
 
 
+def window_lines(length: Column) -> Column:
+    """The report lines ``(line_no, line)`` of one trend row; rank 1 brings the header along."""
+    def line(number: Column, text: Column) -> Column:
+        return F.struct(number.cast("int").alias("line_no"), text.alias("line"))
+
+    own = line(F.col("rank"), report_line(F.col("tag"), F.col("n")))
+    header = line(F.lit(0), report_header(length, F.col("total_topics")))
+    return F.when(F.col("rank") == 1, F.array(header, own)).otherwise(F.array(own))
+
+
 def trend_report(top: DataFrame, length: int) -> DataFrame:
     """Printed report lines per window: line 0 is the header, line r the tag of rank r."""
-    header = (top.where(F.col("rank") == 1)
-              .select("window_end", F.lit(0).alias("line_no"),
-                      report_header(F.lit(length), F.col("total_topics")).alias("line")))
-    body = top.select("window_end", F.col("rank").alias("line_no"),
-                      report_line(F.col("tag"), F.col("n")).alias("line"))
-    return header.unionByName(body)
+    return top.select("window_end", F.explode(window_lines(F.lit(length))).alias("l")).select("window_end", "l.*")
 
 
 def trend_spikes(tags: DataFrame, minutes: int = 1, min_n: int = 5, factor: float = 2.0,

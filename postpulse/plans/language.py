@@ -9,7 +9,8 @@ from postpulse.functions.formats import language_code as code_of
 from postpulse.functions.time import floor_time
 from postpulse.operators import language as ops
 from postpulse.schema import POSTS_SCHEMA
-from postpulse.session import read_table
+from postpulse.session import new_run_dir, read_table
+from postpulse.sources.profiles import read_language_profiles, save_language_profiles
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,10 @@ def load_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Character n-gram profiles fitted on every labelled sample."""
-    return ops.fit_profiles(read_table(spark, data_dir, "lang_samples"))
+    """Character n-gram profiles fitted on every labelled sample, saved one file per language and read back."""
+    folder = new_run_dir(spark, "language_profiles")
+    save_language_profiles(ops.fit_profiles(read_table(spark, data_dir, "lang_samples")), folder)
+    return read_language_profiles(spark, folder)
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:

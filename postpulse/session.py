@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,12 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local
-    test session) is a private temporary folder created and registered.
+    Read from ``spark.checkpoint.dir``.  A local session without one gets a private
+    temporary folder; on a cluster the machines would not share it, so that is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not conf_dir:
         conf_dir = tempfile.mkdtemp(prefix="postpulse-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
@@ -49,10 +52,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
-    if not path_exists(spark, path):
-        return False
-    listed = spark.read.format("binaryFile").load(path).inputFiles()
-    return len(listed) == 1 and listed[0].rstrip("/").endswith(path.rstrip("/"))
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isFile()
 
 
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

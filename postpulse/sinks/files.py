@@ -125,34 +125,35 @@ def write_snapshot(docs: DataFrame, path: str) -> None:
 
 # --- bulk-load lines ---------------------------------------------------------
 
-def write_index_documents(docs: DataFrame, path: str, index: str, batch_id: int | None = None) -> None:
+BULK_START = '{"index":'
+
+
+def write_index_documents(docs: DataFrame, path: str, index: str, batch_id: int | None = None,
+                          version: str | None = None) -> None:
     """Bulk-load text: an action line ``{"index":{"_index":..,"_id":..}}`` before
     each document line.  Each pair is one record, so the two lines stay together."""
     from postpulse.operators.enrich import bulk_pairs
-    pairs = bulk_pairs(docs, index)
+    pairs = bulk_pairs(docs, index, version)
     lines = pairs.select(F.concat_ws("\n", "action", "source").alias("value"))
     target = path if batch_id is None else f"{path}/batch_id={batch_id}"
     lines.write.mode("overwrite").text(target)
 
 
 def read_index_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``(index_name, doc_id, source)`` per pair of bulk lines, plus ``batch_id``
-    when the folder holds per-batch output."""
+    """``(index_name, doc_id, source, version)`` per pair of bulk lines, plus
+    ``batch_id`` when the folder holds per-batch output.
+
+    Every action line begins with ``{"index":``, which no document does, so files are
+    read record by record from there.
+    """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "index_name string, doc_id string, source string")
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
-    extra = [c for c in files.columns if c != "value"]
-    split_lines = files.select(*extra, lines.alias("lines"))
-    actions = F.filter("lines", lambda x, i: i % 2 == 0)
-    sources = F.filter("lines", lambda x, i: i % 2 == 1)
-    pairs = F.zip_with(actions, sources, lambda a, b: F.struct(a.alias("action"), b.alias("source")))
-    exploded = split_lines.select(*extra, F.explode(pairs).alias("p")).where(F.col("p.source").isNotNull())
-    action_type = "struct<index:struct<_index:string,_id:string>>"
-    action = F.from_json("p.action", action_type)
-    return exploded.select(action["index"]["_index"].alias("index_name"),
-                           action["index"]["_id"].alias("doc_id"),
-                           F.col("p.source").alias("source"), *extra)
+        return spark.createDataFrame([], "index_name string, doc_id string, source string, version bigint")
+    records = spark.read.option("lineSep", BULK_START).text(path).where("value != ''")
+    extra = [c for c in records.columns if c != "value"]
+    lines = F.split("value", "\n", 3)
+    action = F.from_json(F.concat(F.lit(BULK_START), lines[0]), "struct<index:struct<_index:string,_id:string,version:bigint>>")
+    return records.select(action["index"]["_index"].alias("index_name"), action["index"]["_id"].alias("doc_id"),
+                          lines[1].alias("source"), action["index"]["version"].alias("version"), *extra)
 
 
 # --- messages ----------------------------------------------------------------

@@ -1,5 +1,9 @@
 """The streaming jobs: trends, topic monitor, archive, enrichment, sentiment per
-minute, feed ingestion, record listing and fan-out."""
+minute, feed ingestion, record listing and fan-out.
+
+``max_files`` bounds the landed files that one micro-batch takes, so a backlog is
+worked off in several batches.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from postpulse.operators import enrich as enrich_ops
 from postpulse.operators import feed as feed_ops
 from postpulse.operators import posts as post_ops
 from postpulse.operators import sentiment as sent_ops
-from postpulse.operators.trends import hashtag_tokens, top_topics
+from postpulse.operators.trends import hashtag_tokens, top_topics, window_lines
 from postpulse.schema import POSTS_SCHEMA
 from postpulse.sinks import files
 from postpulse.sources.posts import read_posts_stream, stream_reader
@@ -34,8 +38,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def windowed_counts_stream(posts: DataFrame, lengths: Sequence[int], slide: int = 2,
                            delay: int = 10, time_col: str = "arrived_at") -> DataFrame:
     """Streaming tag counts per window for several window lengths, in append
-    mode: a window is emitted once, after the watermark passes its end."""
-    tags = hashtag_tokens(posts, time_col).withWatermark(time_col, f"{delay} seconds")
+    mode: a window is emitted once, after the watermark passes its end.  Every post
+    moves the watermark, also one without a tag."""
+    tags = hashtag_tokens(posts.withWatermark(time_col, f"{delay} seconds"), time_col)
     parts = []
     for length in lengths:
         counts = (tags.groupBy(F.window(time_col, f"{length} seconds", f"{slide} seconds"), "tag")
@@ -56,19 +61,15 @@ def rank_closed_windows(counts: DataFrame, k: int) -> DataFrame:
 
 def report_lines(trends: DataFrame) -> DataFrame:
     """``(window_length, window_end, line_no, line)`` report lines of trend rows."""
-    header = (trends.where(F.col("rank") == 1)
-              .select("window_length", "window_end", F.lit(0).alias("line_no"),
-                      formats.report_header(F.col("window_length"), F.col("total_topics")).alias("line")))
-    body = trends.select("window_length", "window_end", F.col("rank").alias("line_no"),
-                         formats.report_line(F.col("tag"), F.col("n")).alias("line"))
-    return header.unionByName(body)
+    return trends.select("window_length", "window_end", F.explode(window_lines(F.col("window_length"))).alias("l")).select(
+        "window_length", "window_end", "l.*")
 
 
 def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                  lengths: Sequence[int] = (30, 10), slide: int = 2, k: int = 10, delay: int = 10,
                  terms: Sequence[str] = (), print_reports: bool = True,
                  header_lengths: Sequence[int] = (), by_window: bool = False,
-                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                 max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Top-k hashtags over sliding arrival windows, refreshed as windows close.
 
     Posts are filtered by the tracked terms before tags are extracted.  Closed
@@ -79,7 +80,7 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
     ``<out_dir>/reports`` and, when asked, to the console; the header line of
     windows whose length is in ``header_lengths`` is published as a message.
     """
-    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path), terms)
+    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
     counts = windowed_counts_stream(posts, lengths, slide, delay)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +92,7 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
         lines.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
         if print_reports:
             lines.orderBy("window_length", "window_end", "line_no").select("line").show(
-                truncate=False, n=max(20, k + 1))
+                truncate=False, n=max(1, lines.count()))
         if header_lengths:
             headers = lines.where(F.col("line_no") == 0).where(F.col("window_length").isin(*header_lengths))
             files.publish_messages(headers.select(F.col("line").alias("value")),
@@ -106,11 +107,11 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
 
 def start_listings(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                    terms: Sequence[str] = (), messages: bool = False, profiles: DataFrame | None = None,
-                   lexicon: DataFrame | None = None, available_now: bool = False,
+                   lexicon: DataFrame | None = None, max_files: int | None = None, available_now: bool = False,
                    interval: str | None = None) -> StreamingQuery:
     """Stateless outputs of every post, from one read: the JSON record, the
     author line and the position; with ``messages``, the enrichment message."""
-    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path), terms)
+    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -140,7 +141,7 @@ def archive_stream(posts: DataFrame, terms: Sequence[str] = post_ops.HEALTH_TERM
 
 def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                   terms: Sequence[str] = post_ops.HEALTH_TERMS, fmt: str = "parquet",
-                  preview: bool = True, partitions: int | None = None, available_now: bool = False,
+                  preview: bool = True, partitions: int | None = None, max_files: int | None = None, available_now: bool = False,
                   interval: str | None = None) -> list[StreamingQuery]:
     """Archives matching posts into ``<out_dir>/archive``, one folder per 5 s batch.
 
@@ -149,7 +150,7 @@ def start_archive(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
     loses nor repeats one.  With ``preview``, a console query shows the first
     10 records of each batch.
     """
-    rows = archive_stream(read_posts_stream(spark, posts_path), terms)
+    rows = archive_stream(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
     out = files.archive_output(rows, fmt, partitions)
     if fmt != "text":
         out = out.drop("line")
@@ -177,44 +178,44 @@ def load_models(profiles: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, Dat
 
 def start_index(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                 profiles: DataFrame, lexicon: DataFrame, index: str = "posts",
-                terms: Sequence[str] = (), available_now: bool = False,
+                terms: Sequence[str] = (), max_files: int | None = None, available_now: bool = False,
                 interval: str | None = None) -> StreamingQuery:
     """Enriches posts and writes bulk-load lines per batch, keyed by post id.
 
     Each batch keeps one document per id (its latest delivery) and writes to
-    ``<out_dir>/bulk/batch_id=N``; a replayed batch rewrites the same folder,
-    and re-indexing an id replaces its document, so replays change nothing.
+    ``<out_dir>/bulk/batch_id=N``; a replayed batch rewrites the same folder.  The
+    action lines carry the delivery time as an external version, so neither a
+    replay nor an older delivery that lands late replaces a newer document.
     """
     profiles, lexicon = load_models(profiles, lexicon)
-    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path), terms)
+    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         latest = post_ops.latest_versions(batch)
-        docs = enrich_ops.enrich_posts(latest, profiles, lexicon)
-        files.write_index_documents(docs, f"{out_dir}/bulk", index, batch_id)
+        docs = enrich_ops.enrich_posts(latest, profiles, lexicon, keep=("arrived_at",))
+        files.write_index_documents(docs, f"{out_dir}/bulk", index, batch_id, version="arrived_at")
 
     writer = posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_index(spark: SparkSession, bulk_dir: str) -> DataFrame:
-    """The index's content after applying every batch's bulk lines in order:
-    per id, the document of the last batch that indexed it."""
+    """The index's content after applying every batch's bulk lines, in any order:
+    per id, the document with the greatest version, then the most retweets."""
     pairs = files.read_index_documents(spark, bulk_dir)
-    if "batch_id" not in pairs.columns:
-        pairs = pairs.withColumn("batch_id", F.lit(0))
+    order = F.struct("version", F.get_json_object("source", "$.retweet").cast("bigint"))
     return (pairs.groupBy("doc_id")
-            .agg(F.max_by(F.struct("index_name", "source"), "batch_id").alias("d"))
+            .agg(F.max_by(F.struct("index_name", "source"), order).alias("d"))
             .select(F.col("d.index_name").alias("index_name"), "doc_id", F.col("d.source").alias("source")))
 
 
 def start_sentiment_feed(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                          profiles: DataFrame, lexicon: DataFrame, terms: Sequence[str] = (),
-                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                         max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Enriches posts, publishes one message per post and overwrites a snapshot
     of the batch's documents as JSON lines."""
     profiles, lexicon = load_models(profiles, lexicon)
-    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path), terms)
+    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         docs = enrich_ops.enrich_posts(batch, profiles, lexicon).persist()
@@ -242,9 +243,9 @@ def sentiment_minutes_stream(posts: DataFrame, lexicon: DataFrame, delay: int =
 
 
 def start_sentiment_minutes(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
-                            lexicon: DataFrame, delay: int = 10, available_now: bool = False,
+                            lexicon: DataFrame, delay: int = 10, max_files: int | None = None, available_now: bool = False,
                             interval: str | None = None) -> StreamingQuery:
-    counts = sentiment_minutes_stream(read_posts_stream(spark, posts_path), lexicon, delay)
+    counts = sentiment_minutes_stream(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), lexicon, delay)
     writer = (counts.writeStream.outputMode("append").format("parquet")
               .option("path", f"{out_dir}/minutes").option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
@@ -256,10 +257,10 @@ MESSAGES_SCHEMA = "msg_offset bigint, received_at timestamp, value string"
 
 
 def start_ingest(spark: SparkSession, messages_path: str, out_dir: str, checkpoint: str,
-                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                 max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Parses raw messages into ``<out_dir>/posts`` and quarantines the rest in
     ``<out_dir>/quarantine`` with their reason, per batch id."""
-    messages = stream_reader(spark, messages_path, MESSAGES_SCHEMA)
+    messages = stream_reader(spark, messages_path, MESSAGES_SCHEMA, max_files_per_trigger=max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         classified = feed_ops.classify_messages(batch).persist()
@@ -276,20 +277,20 @@ def start_ingest(spark: SparkSession, messages_path: str, out_dir: str, checkpoi
 # --- records -----------------------------------------------------------------
 
 def start_records(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
-                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                  max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Appends every post as a JSON record; the file sink's log keeps a restart
     from repeating a record."""
-    posts = read_posts_stream(spark, posts_path)
+    posts = read_posts_stream(spark, posts_path, max_files_per_trigger=max_files)
     writer = (posts.writeStream.format("json").option("timestampFormat", files.JSON_TIME)
               .option("path", f"{out_dir}/records").option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def start_preview(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str, rows: int = 10,
-                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                  max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Shows the first ``rows`` posts of each micro-batch on the console and keeps
     them in ``<out_dir>/preview/batch_id=N``."""
-    posts = read_posts_stream(spark, posts_path)
+    posts = read_posts_stream(spark, posts_path, max_files_per_trigger=max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         first = batch.limit(rows).persist()
@@ -309,7 +310,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 # --- current posts -----------------------------------------------------------
 
 def start_current_posts(spark: SparkSession, posts_path: str, table_dir: str, checkpoint: str,
-                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                        max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Upserts the latest delivery of each post id into a current-posts table.
 
     The table is merged on read: each batch writes its own latest deliveries
@@ -319,7 +320,7 @@ def start_current_posts(spark: SparkSession, posts_path: str, table_dir: str, ch
     changes nothing.  :func:`compact_current_posts` folds the batches into one
     folder when they pile up.
     """
-    posts = read_posts_stream(spark, posts_path)
+    posts = read_posts_stream(spark, posts_path, max_files_per_trigger=max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         post_ops.latest_versions(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
