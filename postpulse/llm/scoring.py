@@ -30,12 +30,12 @@ from postpulse.llm.tokens import small_batches
 DEPTH = 5
 # The rarest nodes, and rarest words, beyond these numbers are left out of what tasks hold in
 # memory.  Left-out words are looked up by a join instead.
-MODEL_NODES = 1 << 22
+MODEL_NODES = 1 << 21
 MODEL_WORDS = 1 << 20
 SMOOTHING = 0.1
 END = b"\n"
-_CACHE_BITS = 22
-_SLICE_BYTES = 8 << 20
+_CACHE_BITS = 21
+_SLICE_BYTES = 3 << 20
 
 TALLY = "kind int, key bigint, n bigint"
 WORD, GRAM = 0, 1
