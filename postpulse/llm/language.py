@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.llm.storage import short_batches
+
 UNKNOWN = "und"
 ORDERS = 4
 SLOTS = 1 << 17
@@ -178,7 +180,11 @@ def fit_tagger(samples: list[tuple[str, str]], steps: int = FIT_STEPS) -> WordTa
 
 def sample_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      rows_per_language: int = ROWS_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """One stretch of ``FIT_WORDS`` words from each of a few rows per language, at a pseudorandom place of the text."""
+    """One stretch of ``FIT_WORDS`` words from each of at most ``rows_per_language`` rows
+    per language, at a pseudorandom place of the text.
+
+    The chosen ids are as few, so they are broadcast and the texts stay where they are.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     chosen = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
@@ -187,7 +193,8 @@ def sample_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     words = F.split(F.trim(F.col("text")), r"\s+")
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.size("words") - FIT_WORDS, F.lit(0)) + 1) + 1
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-            .join(chosen, "id").withColumn("words", words)
+            .join(F.broadcast(chosen), "id").withColumn("n", F.row_number().over(order.orderBy(F.xxhash64("id"), "id", "text")))
+            .where(F.col("n") <= rows_per_language).withColumn("words", words)
             .select("id", "lang", F.array_join(F.slice("words", start.cast("int"), FIT_WORDS), " ").alias("part"))
             .where(F.length("part") < 100 * FIT_WORDS))
     return [(r.lang, r.part) for r in sorted(rows.collect())]
@@ -223,7 +230,7 @@ def identify(docs: DataFrame, tagger: WordTagger, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
 
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), text_col).mapInArrow(label, RESULT).withColumnRenamed("id", id_col)
+    return short_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), text_col).mapInArrow(label, RESULT).withColumnRenamed("id", id_col)
 
 
 def keep_identified(docs: DataFrame, tagger: WordTagger, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -235,4 +242,4 @@ def keep_identified(docs: DataFrame, tagger: WordTagger, min_score: float = 0.5,
             found = _label(tagger, batch.column(place).to_pylist())
             yield batch.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score, _, _ in found], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return short_batches(docs).mapInArrow(keep, docs.schema)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, short_batches
 
 # A chunk ends where the rolling hash of this many line hashes is a multiple of DIVISOR.
 WINDOW_LINES = 2
@@ -99,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     chunks.  Null texts stay null; a text of which nothing is left is empty.  Other
     columns stay as they are.
     """
-    named = docs.withColumn("__doc", F.xxhash64(id_col, text_col))
+    named = short_batches(docs).withColumn("__doc", F.xxhash64(id_col, text_col))
     found = saved(named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.explode(_chunks(F.col(text_col))).alias("c"))
                   .select("id", "doc", "c.*").distinct(), "line-chunks")
     repeated = saved(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "doc", "start")).alias("first"))

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.storage import short_batches
 from postpulse.llm.tokens import load_tokenizer, small_batches
 
 TIERS = (1024, 512, 256, 128)
@@ -127,4 +128,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
             held = {k: held[k] for _, k, _ in packer.waiting}
         yield rows(list(packer.pack(final=True)))
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(packed, PIECES)
+    return short_batches(docs).select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(packed, PIECES)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, short_batches
 
 RADIUS = 2
 SHINGLE_WORDS = 3
@@ -113,25 +113,29 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows and ids stay as they are.  Null ids never name a component: its id is
     null only if all its ids are.  Other columns are not read.
     """
-    prints = saved(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("fp")),
+    prints = saved(short_batches(docs).select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("fp")),
                    "simhash-fingerprints")
+    return prints.join(_fingerprint_groups(prints), "fp").select(F.col("id").alias(id_col), "fp", "root", "component_id")
+
+
+def _fingerprint_groups(prints: DataFrame) -> DataFrame:
+    """``fp, root, component_id`` for each distinct fingerprint of ``prints (id, fp)``."""
     distinct = saved(prints.groupBy("fp").agg(F.min("id").alias("first")), "simhash-distinct")
     roots = connected_components(fingerprint_links(distinct.select("fp")))
     placed = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
               .select("fp", "first", F.coalesce("root", "fp").alias("root")))
     placed = saved(placed, "simhash-roots")
     named = saved(placed.groupBy("root").agg(F.min("first").alias("component_id")), "simhash-names")
-    groups = saved(placed.join(named, "root").select("fp", "root", "component_id"), "simhash-groups")
-    return prints.join(groups, "fp").select(F.col("id").alias(id_col), "fp", "root", "component_id")
+    return saved(placed.join(named, "root").select("fp", "root", "component_id"), "simhash-groups")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near-copies: that with the
     smallest id (of equal ids or null ids, one row)."""
-    kept = (simhash_groups(docs, id_col, text_col, shingle_words)
-            .where(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min("fp").alias("__fp"), F.first("component_id").alias("__id")).drop("root"))
-    hashed = docs.withColumn("__fp", simhash(F.col(text_col), shingle_words))
-    return (hashed.join(kept, (hashed["__fp"] == kept["__fp"]) & hashed[id_col].eqNullSafe(kept["__id"]), "left_semi")
-            .dropDuplicates(["__fp", id_col]).select(*[hashed[c] for c in docs.columns]))
+    rows = saved(short_batches(docs).withColumn("__fp", simhash(F.col(text_col), shingle_words))
+                 .withColumn("__row", F.monotonically_increasing_id()), "simhash-documents")
+    prints = rows.select(F.col(id_col).alias("id"), F.col("__fp").alias("fp"), F.col("__row").alias("row"))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row"))
+    kept = prints.join(_fingerprint_groups(prints), "fp").groupBy("root").agg(first["row"].alias("__row"))
+    return rows.join(kept.hint("merge"), "__row", "left_semi").select(*docs.columns)
