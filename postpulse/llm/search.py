@@ -15,16 +15,19 @@ from itertools import chain, count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, short_batches
 from postpulse.llm.tokens import small_batches
 
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
+# Blocks that are scored to learn what the others must reach.
+FIRST_BLOCKS = 8
 SHARD_BYTES = 64 << 20
 QUERY_TERMS = 24
 # Queries that are sent to all shards at a time.
@@ -34,32 +37,57 @@ INDEX = "shard bigint, term bigint, docs array<bigint>, counts array<int>"
 FOUND = "query_id bigint, doc_id bigint, score double"
 
 
+_INDEX_ARROW = pa.schema([("shard", pa.int64()), ("term", pa.int64()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+
+
+def _count_terms(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and lengths of a batch's documents; and term, document and count for each term of each one."""
+    words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in batch.column(1).to_pylist()]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+    terms = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+    width = max(1, len(terms))
+    pairs, n = np.unique(np.repeat(np.arange(len(words)), lengths) * width + np.asarray(coded.indices, np.int64), return_counts=True)
+    return batch.column(0).cast(pa.int64()), lengths, terms[pairs % width], pairs // width, n
+
+
+def _posting_lists(shard: int, counted: list[tuple]) -> pa.RecordBatch:
+    """A shard's index rows, from its batches' terms."""
+    ids, lengths, terms, places, n = zip(*counted)
+    firsts = np.cumsum([0, *map(len, ids)])
+    ids, lengths, terms, n = pa.concat_arrays(ids), np.concatenate(lengths), np.concatenate(terms), np.concatenate(n)
+    order = np.asarray(pc.array_sort_indices(ids), np.int64)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    places = place[np.concatenate([p + first for p, first in zip(places, firsts)])]
+    by_term = np.lexsort((places, terms))
+    terms, places, n = terms[by_term], places[by_term], n[by_term]
+    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
+    ends = pa.array(np.concatenate([starts, [len(terms), len(terms) + len(ids)]]).astype(np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(len(starts) + 1, shard)), pa.concat_arrays([pa.array(terms[starts]), pa.nulls(1, pa.int64())]),
+        pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array(places), ids.take(pa.array(order))])),
+        pa.ListArray.from_arrays(ends, pa.array(np.concatenate([n, lengths[order]]).astype(np.int32)))], schema=_INDEX_ARROW)
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Posting lists ``shard, term, docs, counts``; ``docs`` are places in the shard.
 
     A shard's row with null ``term`` lists its documents' ids and lengths, in order of
     id.  Terms are hashes of words; A-Z is lower-cased.  A null text has no terms.
     """
-    schema = pa.schema([("shard", pa.int64()), ("term", pa.int64()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
-
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 24
-        for shard, batch in zip(count(first), small_batches(batches, 1, SHARD_BYTES)):
-            batch = batch.sort_by(batch.schema.names[0])
-            words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in batch.column(1).to_pylist()]
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
-            coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
-            terms = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
-            pairs, n = np.unique(np.asarray(coded.indices, np.int64) * len(words) + np.repeat(np.arange(len(words)), sizes), return_counts=True)
-            bounds = np.searchsorted(pairs, np.arange(len(terms) + 1) * len(words)).astype(np.int32)
-            ends = pa.array(np.append(bounds, bounds[-1] + len(words)).astype(np.int32))
-            postings = pa.concat_arrays([pa.array(pairs % max(1, len(words))), batch.column(0).cast(pa.int64())])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(terms) + 1, shard)), pa.concat_arrays([pa.array(terms), pa.nulls(1, pa.int64())]),
-                pa.ListArray.from_arrays(ends, postings),
-                pa.ListArray.from_arrays(ends, pa.array(np.concatenate([n, sizes]).astype(np.int32)))], schema=schema)
-
-    return saved(docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(invert, INDEX), "search-index")
+        shards, counted, size = count(TaskContext.get().partitionId() << 24), [], 0
+        for batch in small_batches(batches, 1):
+            counted.append(_count_terms(batch))
+            size += batch.nbytes
+            if size >= SHARD_BYTES:
+                yield _posting_lists(next(shards), counted)
+                counted, size = [], 0
+        if counted:
+            yield _posting_lists(next(shards), counted)
+
+    return saved(short_batches(docs).select(F.col(id_col).cast("bigint"), text_col).mapInArrow(invert, INDEX), "search-index")
 
 
 def distinctive_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int, most: int = QUERY_TERMS) -> DataFrame:
@@ -99,20 +127,25 @@ class Shard:
             return self.ids[:0], np.zeros(0)
         bounds = np.bincount(np.concatenate([x[2] for x in lists]), np.concatenate([x[3] * x[4] for x in lists]), self.blocks)
         docs, parts = np.concatenate([x[0] for x in lists]), np.concatenate([x[1] * x[4] for x in lists])
-        order = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds)]
-        found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order):
-            chosen = np.zeros(self.blocks, bool)
-            chosen[order[at:at + step]] = True
-            inside = chosen[docs // BLOCK_DOCS]
-            near, place = np.unique(docs[inside], return_inverse=True)
-            found, scores = np.append(found, near), np.append(scores, np.bincount(place, parts[inside], len(near)))
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            at, step = at + step, step * 4
-            if len(found) == k and at < len(order) and bounds[order[at]] * (1 + 1e-12) < scores[-1]:
-                break
-        return self.ids[found], scores
+        blocks = docs // BLOCK_DOCS
+
+        def scored(chosen: np.ndarray) -> np.ndarray:
+            inside = chosen[blocks]
+            return np.bincount(docs[inside], parts[inside], len(self.ids))
+
+        chosen = np.zeros(self.blocks, bool)
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        scores = scored(chosen)
+        # What the best blocks' k-th score leaves possible; a tie may still win by its id.
+        scores += scored(~chosen & (bounds > 0) & (bounds * (1 + 1e-12) >= _kth(scores, k)))
+        found = np.flatnonzero((scores > 0) & (scores >= _kth(scores, k)))
+        found = found[np.lexsort((found, -scores[found]))[:k]]
+        return self.ids[found], scores[found]
+
+
+def _kth(scores: np.ndarray, k: int) -> float:
+    """The ``k``-th greatest score; 0 if there are fewer."""
+    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
 
 
 def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
