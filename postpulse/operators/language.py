@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import ngram_text
-from postpulse.session import BROADCAST_ROW_LIMIT, checked_broadcast
+from postpulse.session import checked_broadcast
 
 # Smoothing of a gram's relative frequency: its weight is ln(1 + p / SMOOTHING).
 SMOOTHING = 5e-5
@@ -134,11 +134,7 @@ def text_languages(texts: DataFrame, weights: DataFrame, codes: list[str], text_
     """
     keyed = texts.select(*text_key(text_col), F.col(text_col).alias("_text"))
     grams = sample_grams(keyed, "_text", keep=("_k1", "_k2"))
-    vectors = weight_vectors(weights, codes)
-    if grams_in_model is None:
-        vectors = checked_broadcast(vectors)
-    elif grams_in_model <= BROADCAST_ROW_LIMIT:
-        vectors = F.broadcast(vectors)
+    vectors = checked_broadcast(weight_vectors(weights, codes), 64 + 8 * len(codes), grams_in_model)
     joined = grams.join(vectors, "gram")
     scores = joined.groupBy("_k1", "_k2").agg(
         F.array(*[F.sum(F.col("wv")[i]) for i in range(len(codes))]).alias("scores"))

@@ -22,6 +22,8 @@ from postpulse.functions.formats import report_header, report_line
 from postpulse.functions.text import space_pieces
 
 _MICROS = 1_000_000
+# Parts in which a window's tags are ranked before the best of each part meet.
+_RANK_PARTS = 32
 
 
 def hashtag_tokens(posts: DataFrame, time_col: str = "arrived_at") -> DataFrame:
@@ -90,16 +92,21 @@ def rank_topics(counts: DataFrame, partition_cols=("window_start",)) -> DataFram
 def top_topics(counts: DataFrame, k: int = 5, partition_cols=("window_start",)) -> DataFrame:
     """Tags of rank 1..k per window with the window's distinct-tag total.
 
-    Rank and total come from one window partitioning, so the counts are
-    shuffled once by window; the total needs every row of the window, the
-    rank filter keeps only ``k`` of them.
+    A window's tags are first ranked in parts, by a hash of the tag, so that no task
+    sorts them all.  Each part hands on its ``k`` best, the first with the part's
+    number of tags, and only those few are ranked per window.
     """
-    ordered = _by_window(partition_cols).orderBy(F.col("n").desc(), F.col("tag").asc())
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.select(*counts.columns,
-                           F.row_number().over(ordered).alias("rank"),
-                           F.count(F.lit(1)).over(whole).alias("total_topics"))
-    return ranked.where(F.col("rank") <= k)
+    best_first = (F.col("n").desc(), F.col("tag").asc())
+    part = Window.partitionBy(*partition_cols, "_part").orderBy(*best_first)
+    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_parts = (counts.withColumn("_part", F.pmod(F.xxhash64("tag"), F.lit(_RANK_PARTS)))
+                .withColumns({"_rank": F.row_number().over(part), "_tags": F.count(F.lit(1)).over(whole_part)})
+                .where(F.col("_rank") <= k))
+    window = _by_window(partition_cols).orderBy(*best_first)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (in_parts.select(*counts.columns, F.row_number().over(window).alias("rank"),
+                            F.sum(F.when(F.col("_rank") == 1, F.col("_tags"))).over(whole).alias("total_topics"))
+            .where(F.col("rank") <= k))
 
 
 def window_lines(length: Column) -> Column:

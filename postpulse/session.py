@@ -10,9 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Model tables (profiles, lexicons) are broadcast only below this many rows;
-# larger ones fall back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Model tables (profiles, lexicons) are broadcast only up to this size; larger
+# ones fall back to a shuffled join.
+BROADCAST_BYTES = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,15 +57,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isFile()
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a model table after checking that its row count is bounded.
+def checked_broadcast(df: DataFrame, row_bytes: int = 64, rows: int | None = None) -> DataFrame:
+    """Broadcast a model table of ``rows`` rows of about ``row_bytes`` each if it fits.
 
-    The count is one cheap action on a small table.  Above ``limit`` the table
-    is returned as is and Spark plans a shuffled join instead.
+    Unknown ``rows`` are counted, one cheap action on a small table.  Above
+    ``BROADCAST_BYTES`` the table is returned as is and Spark plans a shuffled join.
     """
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    rows = df.count() if rows is None else rows
+    return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

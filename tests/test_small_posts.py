@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators import archive, enrich, feed, language, sentiment
+from postpulse.operators import archive, enrich, feed, language, sentiment, trends
 from postpulse.schema import POSTS_SCHEMA
+from postpulse.session import checked_broadcast
 from postpulse.streaming import jobs
 
 START = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -100,3 +101,16 @@ def test_large_archive_file_loads_in_one_pass(spark):
     content = "".join(record.format(k) for k in range(40_000))
     records = spark.createDataFrame([(content,)], "content string").select(F.explode(archive.record_texts(F.col("content"))))
     assert records.count() == 40_000
+
+
+def test_top_tags_of_a_window_with_many_tags(spark):
+    counts = spark.range(500).select(F.lit(START).alias("window_start"), F.concat(F.lit("#"), F.lpad("id", 3, "0")).alias("tag"),
+                                     (F.col("id") % 100).alias("n"))
+    rows = trends.top_topics(counts, k=7).orderBy("rank").select("rank", "tag", "n", "total_topics").collect()
+    assert [tuple(r) for r in rows] == [(1, "#099", 99, 500), (2, "#199", 99, 500), (3, "#299", 99, 500), (4, "#399", 99, 500),
+                                        (5, "#499", 99, 500), (6, "#098", 98, 500), (7, "#198", 98, 500)]
+
+
+def test_models_are_broadcast_by_size(spark):
+    assert "broadcast" in checked_broadcast(spark.range(3))._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in checked_broadcast(spark.range(3), 8 * 53, 2_000_000)._jdf.queryExecution().logical().toString()
