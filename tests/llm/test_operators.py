@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from postpulse.llm import (components, embeddings, language, lines, mixing, packing, scoring, search, simhash,
-                           token_counts, tokens, warc)
+                           storage, token_counts, tokens, warc)
 
 # Made-up words; the last columns clash with names that the operators use inside.
 DOCS = "doc_id bigint, text string, lang string, source string, row string, size string, id string"
@@ -79,6 +79,23 @@ def test_near_copies_keep_one_document(spark, texts):
     assert simhash.drop_near_copies(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_with_null_and_repeated_ids_keep_one_row(spark):
+    rows = [(None, "one two three four"), (7, "one two three four"), (7, "one two three four"), (None, "five"), (None, "five")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(7, "one two three four"), (None, "five")]
+
+
+def test_batch_size_of_the_session_stays(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.newSession()
+    own.conf.set(key, "77")
+    storage.short_batches(own.range(1))
+    assert own.conf.get(key) == "77"
+    fresh = spark.newSession()
+    storage.short_batches(fresh.range(1))
+    assert fresh.conf.get(key) == str(storage.BATCH_ROWS)
+
+
 def test_vectors_link_by_cosine(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.01], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1), (5, [0.0, 1.0], 0),
             (6, None, 0), (7, [0.0, 0.0], 0), (8, [1.0, None], 0), (9, [float("nan"), 1.0], 0), (10, [1.0, 0.0], None), (11, [1.0], 0)]
