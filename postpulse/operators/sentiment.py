@@ -192,6 +192,24 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return posts.join(per_id, "id", "left")
 
 
+def usable_labels(labelled: DataFrame) -> DataFrame:
+    """The rows that have a class 0..4 as ``label`` and a sentence that is not blank."""
+    return labelled.where(F.col("label").between(0, 4) & (_strip(F.col("sentence")) != ""))
+
+
+def class_accuracy(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(label, sentences, correct, accuracy)`` of the lexicon's classes against
+    readers' labels: one row per label and one for ``all``; none without usable rows.
+
+    A value counts as one sentence, whatever breaks it holds, and each time it occurs.
+    """
+    hit = sentence_class_expr(F.col("sentence"), lexicon_map(lexicon)) == F.col("label")
+    counted = (usable_labels(labelled).select("label", hit.cast("bigint").alias("hit")).rollup("label")
+               .agg(F.count(F.lit(1)).alias("sentences"), F.sum("hit").alias("correct")))
+    return counted.select(F.coalesce(F.col("label").cast("string"), F.lit("all")).alias("label"),
+                          "sentences", "correct", (F.col("correct") / F.col("sentences")).alias("accuracy"))
+
+
 # Words per bucket of the inlined lexicon; a bucket is searched key by key.
 BUCKET_WORDS = 8
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.functions import formats, text as tx
+from postpulse.operators import influence, search
 from postpulse.operators import posts as ops
 from postpulse.operators.trends import hashtag_tokens
 from postpulse.schema import POSTS_SCHEMA
@@ -113,6 +114,42 @@ def heavy_hitter_tags(spark: SparkSession, data_dir: str, share: float = 0.01) -
 # Keyword words: lower-cased text split on anything but letters, digits and '_'.
 _WORDS = r"regexp_split_to_array(lower(text), '[^\p{L}\p{N}_]+')"
 
+def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors scored by the retweets and answers they get, weighted by who gives them."""
+    return influence.influence_scores(_posts(spark, data_dir))
+
+
+def search_posts(spark: SparkSession, data_dir: str, queries: Sequence[str] = search.PHRASES, k: int = 10) -> DataFrame:
+    """The best matching posts for each search phrase."""
+    return search.search_posts(_posts(spark, data_dir), queries, k)
+
+
+SEARCH_POSTS_SQL = r"""
+WITH latest AS (
+  SELECT id, text FROM posts
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, retweet_count DESC, text DESC NULLS LAST) = 1
+),
+docs AS (
+  SELECT id, text, list_filter(string_split_regex(lower(coalesce(text, '')), '[^\p{L}\p{N}_]+'), lambda w: w <> '') AS words
+  FROM latest
+),
+size AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM docs),
+terms AS (SELECT unnest(['food', 'nutrition', 'diet', 'healthy', 'diseasefree', 'physician']) AS word),
+queries AS (SELECT word AS query, word FROM terms
+            UNION ALL SELECT 'food nutrition diet healthy diseasefree physician', word FROM terms),
+hits AS (
+  SELECT id, len(words) AS length, t.word, len(list_filter(words, lambda w: w = t.word)) AS f
+  FROM docs, terms t WHERE list_contains(words, t.word)
+),
+weights AS (SELECT word, ln(1 + (n - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM hits, size GROUP BY word, n),
+scores AS (
+  SELECT query, id, round(sum(idf * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+  FROM hits JOIN weights USING (word) JOIN queries USING (word), size GROUP BY query, id
+)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, id DESC)::INTEGER AS rank, id, score, text
+FROM scores JOIN docs USING (id) QUALIFY rank <= 10
+"""
+
 TRACK_KEYWORDS_SQL = f"""
 SELECT * FROM posts
 WHERE text IS NOT NULL AND list_has_any({_WORDS},

@@ -9,6 +9,7 @@ with Spark.  Output and checkpoints go to a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import enrich as enrich_ops
 from postpulse.operators import posts as post_ops
 from postpulse.operators.language import profile_rows
-from postpulse.schema import ARCHIVE_COLUMNS, DOC_COLUMNS, POSTS_SCHEMA
+from postpulse.schema import ARCHIVE_COLUMNS, POSTS_SCHEMA
 from postpulse.session import new_run_dir, read_table, table_path
 from postpulse.sinks import files
 from postpulse.streaming import jobs
@@ -85,17 +86,29 @@ def write_archive(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> D
 def index_posts(spark: SparkSession, data_dir: str, terms: Sequence[str] = (), index: str = "posts") -> DataFrame:
     """Final content of the search index after the enrichment stream: one
     document per post id."""
+    bulk = _index_run(spark, data_dir, "index_posts", index, terms)
+    return jobs.read_index(spark, bulk).select(F.col("doc_id").cast("bigint").alias("id"), *files.source_fields())
+
+
+def _index_run(spark: SparkSession, data_dir: str, name: str, index: str, terms: Sequence[str],
+               every_delivery: bool = False) -> str:
+    """Runs the enrichment stream and returns its folder of bulk-load lines."""
     profiles, lexicon = _models(spark, data_dir)
-    run = new_run_dir(spark, "index_posts")
-    q = jobs.start_index(spark, table_path(data_dir, "posts"), run, f"{run}/_checkpoints/index",
-                         profiles, lexicon, index=index, terms=terms, available_now=True)
+    run = new_run_dir(spark, name)
+    q = jobs.start_index(spark, table_path(data_dir, "posts"), run, f"{run}/_checkpoints/index", profiles, lexicon,
+                         index=index, terms=terms, every_delivery=every_delivery, available_now=True)
     q.awaitTermination()
-    content = jobs.read_index(spark, f"{run}/bulk")
-    doc_type = "struct<user:string,created_at:string,location:string,text:string,hashtags:array<string>," \
-               "retweet:bigint,language:string,sentiment:string>"
-    doc = F.from_json("source", doc_type)
-    return content.select(F.col("doc_id").cast("bigint").alias("id"),
-                          *[doc[c].alias(c) for c in DOC_COLUMNS if c != "id"])
+    return f"{run}/bulk"
+
+
+def index_posts_with_versions(spark: SparkSession, data_dir: str, terms: Sequence[str] = (),
+                              index: str = "posts") -> DataFrame:
+    """The bulk-load lines of every delivery, versioned by delivery time in microseconds.
+
+    Loaded in any order and any number of times, the greatest version of an id stays.
+    """
+    bulk = _index_run(spark, data_dir, "index_posts_with_versions", index, terms, every_delivery=True)
+    return files.read_index_documents(spark, bulk).select("doc_id", "version", *files.source_fields())
 
 
 def sentiment_feed(spark: SparkSession, data_dir: str, terms: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +176,7 @@ def write_trends(spark: SparkSession, data_dir: str, replay_seconds: int = 60) -
     """Trend rows saved by window; the windows of the last ``replay_seconds``
     are then written again, as a replayed micro-batch would, and the folder
     still holds one copy of each."""
-    trends = trending_topics(spark, data_dir).persist()
+    trends = trending_topics(spark, data_dir)
     run = new_run_dir(spark, "write_trends")
     files.write_trends(trends, f"{run}/trends")
     last_end = trends.agg(F.max("window_end")).first()[0]
@@ -173,6 +186,15 @@ def write_trends(spark: SparkSession, data_dir: str, replay_seconds: int = 60) -
     return files.read_trends(spark, f"{run}/trends")
 
 
+def trends_by_window_table(spark: SparkSession, data_dir: str,
+                           start: dt.datetime | None = dt.datetime(2026, 3, 2, 12, 15, tzinfo=dt.timezone.utc),
+                           end: dt.datetime | None = dt.datetime(2026, 3, 2, 12, 45, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The trend table saved by window, read back for windows that end in ``[start, end)``."""
+    run = new_run_dir(spark, "trends_by_window")
+    files.write_trends(trending_topics(spark, data_dir), f"{run}/trends")
+    return files.read_trends(spark, f"{run}/trends", start, end)
+
+
 def sentiment_by_minute_stream(spark: SparkSession, data_dir: str, delay: int = 10) -> DataFrame:
     """Label counts per closed minute of arrival, from the stream."""
     _, lexicon = _models(spark, data_dir)

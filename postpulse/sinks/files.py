@@ -3,12 +3,14 @@ window, so a replayed micro-batch never doubles its output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.formats import delimited_record
-from postpulse.schema import ARCHIVE_BATCH_SCHEMA, POSTS_SCHEMA, TREND_SCHEMA
+from postpulse.schema import ARCHIVE_BATCH_SCHEMA, DOC_COLUMNS, POSTS_SCHEMA, TREND_SCHEMA
 from postpulse.session import path_exists
 
 # Timestamps in JSON output keep their microseconds.
@@ -156,6 +158,16 @@ def read_index_documents(spark: SparkSession, path: str) -> DataFrame:
                           lines[1].alias("source"), action["index"]["version"].alias("version"), *extra)
 
 
+SOURCE_TYPE = ("struct<user:string,created_at:string,location:string,text:string,hashtags:array<string>,"
+               "retweet:bigint,language:string,sentiment:string>")
+
+
+def source_fields(source: str = "source") -> list[Column]:
+    """The typed fields of a document line, in document order, without the id."""
+    doc = F.from_json(source, SOURCE_TYPE)
+    return [doc[c].alias(c) for c in DOC_COLUMNS if c != "id"]
+
+
 # --- messages ----------------------------------------------------------------
 
 def publish_messages(messages: DataFrame, path: str, fmt: str = "text", batch_id: int | None = None,
@@ -196,6 +208,12 @@ def write_trends(trends: DataFrame, path: str, partitions: int | None = None) ->
     _dynamic_overwrite(ranged, ["window_length", "window_end"]).parquet(path)
 
 
-def read_trends(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.name for f in TREND_SCHEMA.fields]
-    return read_or_empty(spark, path, TREND_SCHEMA, "parquet").select(*cols)
+def read_trends(spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Saved trend rows with ``start <= window_end < end``; a missing bound leaves that
+    side open.  Of a table that is foldered by window, only those folders are read."""
+    trends = read_or_empty(spark, path, TREND_SCHEMA, "parquet").select(*TREND_SCHEMA.fieldNames())
+    if start is not None:
+        trends = trends.where(F.col("window_end") >= F.lit(start))
+    if end is not None:
+        trends = trends.where(F.col("window_end") < F.lit(end))
+    return trends

@@ -178,11 +178,12 @@ def load_models(profiles: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, Dat
 
 def start_index(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                 profiles: DataFrame, lexicon: DataFrame, index: str = "posts",
-                terms: Sequence[str] = (), max_files: int | None = None, available_now: bool = False,
-                interval: str | None = None) -> StreamingQuery:
+                terms: Sequence[str] = (), every_delivery: bool = False, max_files: int | None = None,
+                available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Enriches posts and writes bulk-load lines per batch, keyed by post id.
 
-    Each batch keeps one document per id (its latest delivery) and writes to
+    Each batch keeps one document per id (its latest delivery), or with
+    ``every_delivery`` one per row, and writes to
     ``<out_dir>/bulk/batch_id=N``; a replayed batch rewrites the same folder.  The
     action lines carry the delivery time as an external version, so neither a
     replay nor an older delivery that lands late replaces a newer document.
@@ -191,8 +192,10 @@ def start_index(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
     posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = post_ops.latest_versions(batch)
-        docs = enrich_ops.enrich_posts(latest, profiles, lexicon, keep=("arrived_at",))
+        if every_delivery:
+            docs = enrich_ops.enrich_deliveries(batch, profiles, lexicon, keep=("arrived_at",))
+        else:
+            docs = enrich_ops.enrich_posts(post_ops.latest_versions(batch), profiles, lexicon, keep=("arrived_at",))
         files.write_index_documents(docs, f"{out_dir}/bulk", index, batch_id, version="arrived_at")
 
     writer = posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
