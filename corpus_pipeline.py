@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import language, lines, mixing, packing, simhash
-from postpulse.llm.storage import saved
 from postpulse.llm.tokens import tokenizer_path
-from postpulse.session import read_table
+from postpulse.session import read_table, saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

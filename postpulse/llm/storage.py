@@ -1,12 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""How texts are handed to Python."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from postpulse.session import new_run_dir
-
-
 BATCH_ROWS = 1_000
 
 
@@ -20,15 +17,3 @@ def short_batches(df: DataFrame) -> DataFrame:
     if conf.get(key, None) is None:
         conf.set(key, str(BATCH_ROWS))
     return df
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    The written table cuts the lineage: a lost executor costs a re-read of
-    files, not the jobs before it, and several readers share one computation.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import saved
-from postpulse.session import new_run_dir
+from postpulse.session import new_run_dir, saved
 
 FRAME_BYTES = 1 << 20
 # Frames read by one task: their rows are small, but each opens to FRAME_BYTES.
