@@ -26,9 +26,9 @@ from postpulse.llm.tokens import small_batches
 from postpulse.session import saved
 
 K1, B = 1.2, 0.75
-BLOCK_DOCS = 64
+BLOCK_DOCS = 32
 # Blocks that are scored to learn what the others must reach.
-FIRST_BLOCKS = 8
+FIRST_BLOCKS = 32
 SHARD_BYTES = 64 << 20
 QUERY_TERMS = 24
 # Queries that are sent to all shards at a time.
@@ -107,41 +107,60 @@ def distinctive_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int, m
 
 
 class Shard:
-    """One shard's posting lists for the terms that are asked for."""
+    """One shard's posting lists for the terms that are asked for, cut into blocks of documents.
+
+    All lists lie end to end; an entry is the part of one list that falls in one block,
+    and ``most`` is the greatest score that it can add, before its term's weight.
+    """
 
     def __init__(self, rows: pd.DataFrame, mean_length: float):
-        head = rows[rows["head"]].iloc[0]
+        head, lists = rows[rows["head"]].iloc[0], rows[~rows["head"]]
         self.ids, lengths = np.asarray(head["docs"]), np.asarray(head["counts"])
-        self.norms = K1 * (1 - B + B * lengths / mean_length)
         self.blocks = len(self.ids) // BLOCK_DOCS + 1
-        self.lists = {}
-        for term, docs, counts in rows.loc[~rows["head"], ["term", "docs", "counts"]].itertuples(index=False):
-            docs, block = np.asarray(docs), np.asarray(docs) // BLOCK_DOCS
-            starts = np.flatnonzero(np.diff(block, prepend=-1))
-            most, least = np.maximum.reduceat(counts, starts), np.minimum.reduceat(self.norms[docs], starts)
-            self.lists[int(term)] = docs, counts * (K1 + 1) / (counts + self.norms[docs]), block[starts], most * (K1 + 1) / (most + least)
+        sizes = lists["docs"].map(len).to_numpy(np.int64)
+        self.docs = np.concatenate([np.zeros(0, np.int64), *lists["docs"]])
+        counts = np.concatenate([np.zeros(0, np.int32), *lists["counts"]])
+        self.parts = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[self.docs])
+        blocks = np.repeat(np.arange(len(sizes)), sizes) * self.blocks + self.docs // BLOCK_DOCS
+        self.starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        self.sizes = np.diff(self.starts, append=len(blocks))
+        self.block = blocks[self.starts] % self.blocks
+        self.most = np.maximum.reduceat(self.parts, self.starts) if len(blocks) else self.parts
+        ends = np.searchsorted(self.starts, np.cumsum(sizes))
+        self.entries = dict(zip(lists["term"].tolist(), zip([0, *ends[:-1].tolist()], ends.tolist())))
 
     def top(self, terms: list[tuple[int, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents; ties go to the smaller id."""
-        lists = [(*self.lists[t], idf) for t, idf in terms if t in self.lists]
+        lists = [(*self.entries[t], idf) for t, idf in terms if t in self.entries]
         if not lists:
             return self.ids[:0], np.zeros(0)
-        bounds = np.bincount(np.concatenate([x[2] for x in lists]), np.concatenate([x[3] * x[4] for x in lists]), self.blocks)
-        docs, parts = np.concatenate([x[0] for x in lists]), np.concatenate([x[1] * x[4] for x in lists])
-        blocks = docs // BLOCK_DOCS
-
-        def scored(chosen: np.ndarray) -> np.ndarray:
-            inside = chosen[blocks]
-            return np.bincount(docs[inside], parts[inside], len(self.ids))
+        entries = np.concatenate([np.arange(first, end) for first, end, _ in lists])
+        weights = np.repeat([idf for _, _, idf in lists], [end - first for first, end, _ in lists])
+        blocks = np.concatenate([self.block[first:end] for first, end, _ in lists])
+        bounds = np.bincount(blocks, np.concatenate([self.most[first:end] * idf for first, end, idf in lists]), self.blocks)
 
-        chosen = np.zeros(self.blocks, bool)
-        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        scores = scored(chosen)
+        best = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        docs, scores = self._scored(best, entries, weights, blocks)
         # What the best blocks' k-th score leaves possible; a tie may still win by its id.
-        scores += scored(~chosen & (bounds > 0) & (bounds * (1 + 1e-12) >= _kth(scores, k)))
-        found = np.flatnonzero((scores > 0) & (scores >= _kth(scores, k)))
-        found = found[np.lexsort((found, -scores[found]))[:k]]
-        return self.ids[found], scores[found]
+        possible = (bounds > 0) & (bounds * (1 + 1e-12) >= _kth(scores, k))
+        possible[best] = False
+        more_docs, more_scores = self._scored(np.flatnonzero(possible), entries, weights, blocks)
+        docs, scores = np.concatenate([docs, more_docs]), np.concatenate([scores, more_scores])
+        found = np.lexsort((docs, -scores))[:k]
+        return self.ids[docs[found]], scores[found]
+
+    def _scored(self, chosen: np.ndarray, entries: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the documents of the ``chosen`` blocks that hold any of the terms."""
+        rank = np.full(self.blocks, -1)
+        rank[chosen] = np.arange(len(chosen))
+        inside = rank[blocks] >= 0
+        entries, weights, rank = entries[inside], weights[inside], rank[blocks[inside]]
+        sizes = self.sizes[entries]
+        places = np.repeat(self.starts[entries] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        slots = np.repeat(rank, sizes) * BLOCK_DOCS + self.docs[places] % BLOCK_DOCS
+        scores = np.bincount(slots, self.parts[places] * np.repeat(weights, sizes))
+        held = np.flatnonzero(scores)
+        return chosen[held // BLOCK_DOCS] * BLOCK_DOCS + held % BLOCK_DOCS, scores[held]
 
 
 def _kth(scores: np.ndarray, k: int) -> float:
