@@ -1,10 +1,9 @@
 """Exact top-k search by BM25 over a sharded inverted index with block-max pruning.
 
-Each shard holds posting lists in document order and, per block of documents, the
-greatest term frequency and the least document length.  With the corpus's own
-document counts and mean length these bound any document's score in the block, so a
-query scores the most promising blocks first and skips all that cannot reach its
-k-th best.  Scores use global statistics, so shards' results merge exactly.
+Each shard holds posting lists in document order and, per term and block of documents,
+the greatest score that the term adds to one of them.  These bound any document's score
+in the block, so a query scores the most promising blocks first and skips all that
+cannot reach its k-th best.  Scores use global statistics, so shards' results merge exactly.
 """
 
 from __future__ import annotations
