@@ -175,9 +175,6 @@ def detection_accuracy(samples: DataFrame, text_col: str = "text", lang_col: str
     profiles = fit_profiles(train.drop("label"), text_col, lang_col)
     predicted = detect_language(test, profiles, text_col)
     hits = predicted.select("label", (F.col("language") == F.col("label")).cast("int").alias("hit"))
-    per_label = hits.groupBy(F.col("label").alias("lang")).agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("hit").cast("bigint").alias("correct"))
-    overall = hits.agg(F.lit("all").alias("lang"), F.count(F.lit(1)).alias("samples"),
-                       F.sum("hit").cast("bigint").alias("correct"))
-    both = per_label.unionByName(overall)
-    return both.withColumn("accuracy", F.col("correct") / F.col("samples"))
+    counted = hits.rollup("label").agg(F.count(F.lit(1)).alias("samples"), F.sum("hit").cast("bigint").alias("correct"))
+    return counted.select(F.coalesce("label", F.lit("all")).alias("lang"), "samples", "correct",
+                          (F.col("correct") / F.col("samples")).alias("accuracy"))
