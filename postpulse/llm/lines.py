@@ -1,83 +1,140 @@
-"""Line dedup by content-defined chunks of lines.
+"""Dedup of repeated passages of lines.
 
-A text's lines are hashed and a rolling hash over the last lines' hashes decides
-where a chunk ends, so that boundaries depend on nearby lines only and a passage is
-cut alike wherever it stands.  Chunks of several lines that occur more than once in
-the corpus are removed but for their first occurrence, after their bytes have been
-compared with it.
+A text is cut into lines and sentences, long ones further at words chosen by hash, so
+that a passage is cut alike wherever it stands.  From each piece on, and up to each piece,
+the shortest stretch of at least ``PASSAGE_WORDS`` words is hashed.  Any run of pieces with
+as many words consists of such stretches, so no repeated one is missed.  All but the first
+occurrence are removed, after their bytes have been compared with it.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from postpulse.llm.storage import short_batches
 from postpulse.session import saved
 
-# A chunk ends where the rolling hash of this many line hashes is a multiple of DIVISOR.
-WINDOW_LINES = 2
-DIVISOR = 3
-MIN_LINES = 2
-_BASE, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
+# A passage has over 50 words.
+PASSAGE_WORDS = 51
+# Sentences as long as a passage are cut after one word in this many.
+DIVISOR = 8
+
+_STOP = re.compile(r"[.!?。！？\r\n](?:(?<=[。！？\r\n])\s*|\s+)")
+_WORD = re.compile(r"\S+\s*")
+# Scripts without spaces between words; two characters count as a word.
+_UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]")
+
+PLACES = "array<struct<start: int, length: int, first_doc: bigint, first_start: int>>"
+BODIES = PLACES.replace(">>", ", body: string>>")
+
+
+def _pieces(text: str) -> tuple[list[int], list[int]]:
+    """Where each piece of ``text`` starts, then the text's end; and each piece's number of words."""
+    start = len(text) - len(text.lstrip())
+    unspaced = not text.isascii() and _UNSPACED.search(text)
+    starts, words = [], []
+    for end in [*(m.end() for m in _STOP.finditer(text, start)), len(text)]:
+        piece = text[start:end]
+        n = len(piece.split())
+        if n >= PASSAGE_WORDS:
+            at = held = 0
+            for word in _WORD.finditer(piece):
+                held += 1
+                if word.end() == len(piece) or xxhash.xxh32_intdigest(word[0].rstrip().encode("utf-8", "surrogatepass")) % DIVISOR == 0:
+                    starts.append(start + at)
+                    words.append(held)
+                    at, held = word.end(), 0
+        elif n:
+            starts.append(start)
+            words.append(n + len(_UNSPACED.findall(piece)) // 2 if unspaced else n)
+        start = end
+    return [*starts, len(text)], words
+
+
+def shortest_passages(text: str | None) -> list[tuple[int, int, int]]:
+    """``(start, length, digest)`` in characters of the shortest passages from and up to each piece."""
+    starts, words = _pieces(text or "")
+    before = np.cumsum([0, *words])
+    if before[-1] < PASSAGE_WORDS:
+        return []
+    ends = np.searchsorted(before, before + PASSAGE_WORDS).tolist()
+    firsts = (np.searchsorted(before, before - PASSAGE_WORDS, side="right") - 1).tolist()
+    runs = {(k, end) for k, end in enumerate(ends) if end < len(ends)} | {(first, k) for k, first in enumerate(firsts) if first >= 0}
+    out = []
+    for first, end in runs:
+        body = text[starts[first]:starts[end]].rstrip()
+        out.append((starts[first], len(body), xxhash.xxh64_intdigest(body.encode("utf-8", "surrogatepass")) - (1 << 63)))
+    return out
 
-CHUNKS = "array<struct<start: int, length: int, digest: bigint>>"
-BODIES = "array<struct<start: int, length: int, digest: bigint, body: string>>"
 
+def _passages(texts: DataFrame) -> DataFrame:
+    """``id, doc, start, length, digest`` of the shortest passages of ``texts (id, doc, text)``."""
+    schema = StructType([texts.schema["id"], StructField("doc", LongType()), StructField("start", IntegerType()),
+                         StructField("length", IntegerType()), StructField("digest", LongType())])
 
-def _body(text: str, start: int, length: int) -> str:
-    """A chunk without the line ends around it, which differ at the end of a text."""
-    return text[start:start + length].strip("\r\n")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shortest_passages(t) for t in batch.column(2).to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            start, length, digest = np.array([p for f in found for p in f], np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start.astype(np.int32)),
+                 pa.array(length.astype(np.int32)), pa.array(np.ascontiguousarray(digest))], names=schema.names)
 
+    return texts.select("id", "doc", "text").mapInArrow(cut, schema)
 
-def line_chunks(text: str | None, min_lines: int = MIN_LINES) -> list[tuple[int, int, int]]:
-    """``(start, length, digest)`` in characters of the chunks with at least
-    ``min_lines`` lines that are not blank.
 
-    A blank line belongs to the line before it, so it neither makes a chunk nor ends one.
-    """
-    out, start, at, lines, rolling, recent = [], 0, 0, 0, 0, []
-    drop = pow(_BASE, WINDOW_LINES, 1 << 64)
-    pieces = (text or "").splitlines(keepends=True)
-    for k, line in enumerate(pieces):
-        at += len(line)
-        if line.strip():
-            lines += 1
-            recent.append(xxhash.xxh64_intdigest(line.strip().encode("utf-8", "surrogatepass")))
-            rolling = (rolling * _BASE + recent[-1]) & _MASK
-            if len(recent) > WINDOW_LINES:
-                rolling = (rolling - recent.pop(0) * drop) & _MASK
-        last = k + 1 == len(pieces)
-        if last or (pieces[k + 1].strip() and (rolling >> 32) % DIVISOR == 0):
-            if lines >= min_lines:
-                body = _body(text, start, at - start).encode("utf-8", "surrogatepass")
-                out.append((start, at - start, xxhash.xxh64_intdigest(body) - (1 << 63)))
-            start, lines = at, 0
-    return out
+def _joined(places: Column) -> Column:
+    """``places``, those that overlap in both texts made one."""
+    @F.pandas_udf(PLACES)
+    def join(places: pd.Series) -> pd.Series:
+        return places.map(lambda found: [dict(zip(("start", "length", "first_doc", "first_start"), p)) for p in _join_spans(found)])
 
+    return join(places)
 
-def _chunks(text: Column) -> Column:
-    @F.pandas_udf(CHUNKS)
-    def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": s, "length": n, "digest": d} for s, n, d in line_chunks(t)] for t in texts], dtype=object)
 
-    return cut(text)
+def _join_spans(places: list[dict]) -> Iterator[tuple[int, int, int, int]]:
+    aligned = defaultdict(list)
+    for p in places:
+        aligned[p["first_doc"], p["start"] - p["first_start"]].append((p["start"], p["start"] + p["length"]))
+    for (doc, shift), spans in aligned.items():
+        start, end = min(spans)
+        for low, high in sorted(spans):
+            if low > end:
+                yield start, end - start, doc, start - shift
+                start = low
+            end = max(end, high)
+        yield start, end - start, doc, start - shift
 
 
 def _bodies(text: Column, places: Column) -> Column:
     """``places`` with the text found there."""
     @F.pandas_udf(BODIES)
     def read(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([[{**p, "body": _body(t, p["start"], p["length"])} for p in found]
+        return pd.Series([[{**p, "body": t[p["start"]:p["start"] + p["length"]]} for p in found]
                           for t, found in zip(texts, places)], dtype=object)
 
     return read(text, places)
 
 
+def _read(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """A row per place of ``places (doc, places)``, with the text found there."""
+    return (texts.join(places.hint("merge"), "doc").select("doc", F.explode(_bodies(F.col("text"), F.col("places"))).alias("c"))
+            .select("doc", "c.*").distinct())
+
+
 def _without(text: Column, spans: Column) -> Column:
-    """``text`` without its ``spans`` of ``(start, length)`` in characters."""
+    """``text`` without its ``spans`` of ``(start, length)`` in characters and the white space after them."""
     @F.pandas_udf("string")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         out = []
@@ -85,7 +142,9 @@ def _without(text: Column, spans: Column) -> Column:
             kept, at = [], 0
             for span in sorted(spans, key=lambda s: s["start"]) if spans is not None else ():
                 kept.append(t[at:span["start"]])
-                at = span["start"] + span["length"]
+                at = max(at, span["start"] + span["length"])
+                while at < len(t) and t[at].isspace():
+                    at += 1
             out.append(t if t is None else "".join([*kept, t[at:]]))
         return pd.Series(out, dtype=object)
 
@@ -93,26 +152,28 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut from their texts, and ``removed_chunks``.
+    """``docs`` with repeated passages cut from their texts, and ``removed_chunks``, their number.
 
     The occurrence that stays is the first by document id, then by place; null ids
     come first.  Rows equal in id and text count as one document and keep the same
-    chunks.  Null texts stay null; a text of which nothing is left is empty.  Other
+    passages.  Null texts stay null; a text of which nothing is left is empty.  Other
     columns stay as they are.
     """
     named = short_batches(docs).withColumn("__doc", F.xxhash64(id_col, text_col))
-    found = saved(named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.explode(_chunks(F.col(text_col))).alias("c"))
-                  .select("id", "doc", "c.*").distinct(), "line-chunks")
-    repeated = saved(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "doc", "start")).alias("first"))
-                     .where("n > 1").drop("n"), "line-repeats")
-    places = (found.join(repeated, "digest").groupBy("doc")
-              .agg(F.first("id").alias("id"), F.collect_list(F.struct("start", "length", "digest")).alias("places")))
-    texts = named.select(F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
-    bodies = saved(texts.join(places.hint("merge"), "doc").select("doc", F.explode(_bodies(F.col("text"), F.col("places"))).alias("c"))
-                   .select("doc", "c.*"), "line-bodies")
-    firsts = saved(bodies.join(repeated, "digest").where("doc = first.doc and start = first.start")
-                   .select("digest", "first", F.col("body").alias("first_body")).distinct(), "line-firsts")
-    removed = (bodies.join(firsts, "digest").where("body = first_body and (doc != first.doc or start != first.start)")
+    texts = named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
+    found = saved(_passages(texts), "line-passages")
+    first = F.min(F.struct("id", "doc", "start"))
+    repeated = saved(found.groupBy("digest").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
+                     .select("digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start")), "line-repeats")
+    place = F.struct("start", "length", "first_doc", "first_start")
+    places = (found.join(repeated, "digest").where("doc != first_doc or start != first_start")
+              .groupBy("doc").agg(F.collect_set(place).alias("places")).select("doc", _joined(F.col("places")).alias("places")))
+    bodies = saved(_read(texts, places), "line-bodies")
+    # The same stretches of the texts that hold them first.
+    wanted = bodies.select(F.col("first_doc").alias("doc"), F.col("first_start").alias("start"), "length", "first_doc", "first_start").distinct()
+    firsts = saved(_read(texts, wanted.groupBy("doc").agg(F.collect_list(place).alias("places")))
+                   .select("first_doc", "first_start", "length", F.col("body").alias("first_body")), "line-firsts")
+    removed = (bodies.join(firsts, ["first_doc", "first_start", "length"]).where("body = first_body")
                .select("doc", "start", "length").distinct()
                .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("__removed")))
     removed = saved(removed.withColumnRenamed("doc", "__doc"), "line-removals")

@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of several lines that an earlier document holds."""
+    """Every document without the passages of over 50 words that an earlier document holds."""
     return lines.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
 
 

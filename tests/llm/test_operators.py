@@ -123,10 +123,21 @@ def test_repeated_passages_stay_once(spark):
     docs = documents(spark, [passage + "own end", "own start\n" + passage, None, "", "a single line", "a single line"])
     out = {r.doc_id: r.text for r in lines.remove_repeated_chunks(docs).collect()}
     assert out[0] == passage + "own end"
-    assert out[1].startswith("own start\n") and len(out[1]) < len(passage) / 2
+    assert out[1] == "own start\n"
     assert [out[k] for k in range(2, 6)] == [None, "", "a single line", "a single line"]
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3])
+def test_short_runs_of_long_lines_stay_once(spark, n_lines):
+    draw = random.Random(n_lines)
+    made = lambda n: " ".join("".join(draw.choices("abcdefg", k=6)) for _ in range(n))
+    passages = ["".join(made(60 // n_lines) + "\n" for _ in range(n_lines)) for _ in range(8)]
+    own = [made(9) + "\n" for _ in range(32)]
+    docs = documents(spark, [own[2 * k] + passages[k % 8] + own[2 * k + 1] for k in range(16)])
+    out = {r.doc_id: r.text for r in lines.remove_repeated_chunks(docs).collect()}
+    assert out == {k: own[2 * k] + (passages[k] if k < 8 else "") + own[2 * k + 1] for k in range(16)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://x/\n", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", "é" * 9)],
                                   "page_id bigint, url string, html string")
