@@ -4,7 +4,8 @@ A byte is coded as eight binary decisions.  Each decision has a node in the tree
 preceding bytes at every depth from none to ``DEPTH``; a node estimates its bit from its
 counts (Krichevsky-Trofimov) and is mixed with the deeper nodes by how well each has
 described the training texts.  Counts and weights are summed over all training texts by
-Spark jobs; the model sent to the tasks holds at most ``MODEL_NODES`` nodes.
+Spark jobs, which also work out every distinct byte in context of the scored texts under
+all nodes.  Tasks hold the commonest of these results in memory and join the others.
 
 Texts are scored as their words: A-Z lower-cased, one space between words, one end
 byte.  A smoothed word-frequency model of the same words gives ``base_score``.
@@ -28,15 +29,19 @@ from postpulse.llm.tokens import small_batches
 from postpulse.session import saved
 
 DEPTH = 5
-# The rarest nodes, and rarest words, beyond these numbers are left out of what tasks hold in
-# memory.  Left-out words are looked up by a join instead.
-MODEL_NODES = 1 << 21
+# The rarest bytes in context, and rarest words, beyond these numbers are left out of what
+# tasks hold in memory.  They are looked up by a join instead.
+MODEL_GRAMS = 1 << 21
 MODEL_WORDS = 1 << 20
 SMOOTHING = 0.1
 END = b"\n"
 _CACHE_BITS = 21
 _SLICE_BYTES = 3 << 20
 
+# Nodes of at least this depth are worked with apart by their last bytes; there are few others.
+SPLIT_DEPTH = 2
+SPLITS = 1_024
+
 TALLY = "kind int, key bigint, n bigint"
 WORD, GRAM = 0, 1
 
@@ -139,12 +144,11 @@ def most_frequent(rows: DataFrame, most: int) -> DataFrame:
 
 
 class ContextTree:
-    """The model as sorted arrays, with a cache of the code lengths of bytes in context."""
+    """Nodes of the model as sorted arrays."""
 
     def __init__(self, keys: np.ndarray, stop: np.ndarray, one: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.stop, self.one = keys[order], stop[order].astype(np.float32), one[order].astype(np.float32)
-        self._cache: tuple[np.ndarray, np.ndarray] | None = None
+        self.keys, self.stop, self.one = keys[order], stop[order], one[order]
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each byte after its context.
@@ -166,17 +170,41 @@ class ContextTree:
             total += np.log10(np.where(np.isnan(p), 0.5, p))
         return total
 
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """``log_probability`` through the cache: each distinct byte in context is worked out about once."""
+
+def score_grams(grams: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``key, n, log`` of ``grams (key, n)``: the log10 probability of the byte after its context, under all ``nodes``."""
+    depth, columns = F.col("key").bitwiseAND(7), ["key", "stop", "one"]
+    top = nodes.where(depth < SPLIT_DEPTH).select(columns).toPandas()
+    shared = nodes.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in columns])
+    split = lambda context: F.pmod(F.xxhash64(context.bitwiseAND((1 << 8 * SPLIT_DEPTH) - 1)), F.lit(SPLITS)).alias("split")
+
+    def score(grams: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        tree = ContextTree(*(np.concatenate([own, nodes[c].to_numpy(own.dtype)]) for c, own in zip(columns, shared.value)))
+        return pd.DataFrame({"key": grams["key"], "n": grams["n"], "log": tree.log_probability(grams["key"].to_numpy(np.int64))})
+
+    asked = grams.select(split(F.shiftright("key", 8)), "key", "n").groupBy("split")
+    return asked.cogroup(nodes.where(depth >= SPLIT_DEPTH).select(split(F.shiftright("key", 11)), *columns).groupBy("split")).applyInPandas(
+        score, "key bigint, n bigint, log double")
+
+
+class GramScores:
+    """Log probabilities by byte in context, with a cache of those looked up last."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        self.keys, self.logs = keys, logs
+        self._cache: tuple[np.ndarray, np.ndarray] | None = None
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The log probability of each of ``grams``; NaN if it is not held."""
         if self._cache is None:
             self._cache = np.full(1 << _CACHE_BITS, np.iinfo(np.uint64).max), np.zeros(1 << _CACHE_BITS)
         known, values = self._cache
         slot = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
         out, missing = values[slot], np.flatnonzero(known[slot] != grams)
         if len(missing):
-            new, place = np.unique(grams[missing], return_inverse=True)
-            scores = self.log_probability(new)
-            out[missing] = scores[place]
+            new = grams[missing].astype(np.int64)
+            at = np.minimum(np.searchsorted(self.keys, new), max(0, len(self.keys) - 1))
+            out[missing] = np.where(self.keys[at] == new, self.logs[at], np.nan) if len(self.keys) else np.nan
             known[slot[missing]] = grams[missing]
             values[slot[missing]] = out[missing]
         return out
@@ -195,17 +223,21 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = saved(tally(docs.where(training).select(text_col)), "score-tally")
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    nodes = most_frequent(saved(weigh_contexts(counts.where(F.col("kind") == GRAM)), "score-nodes"), MODEL_NODES)
-    model = nodes.select("key", "stop", "one").toArrow()
+    trained = counts.where(F.col("kind") == GRAM).select("key", "n")
+    others = tally(docs.where(~F.coalesce(training, F.lit(False))).select(text_col)).where(F.col("kind") == GRAM).select("key", "n")
+    asked = trained.unionByName(others).groupBy("key").agg(F.sum("n").alias("n"))
+    grams = saved(score_grams(asked, saved(weigh_contexts(trained), "score-nodes")), "score-grams")
+    model = most_frequent(grams, MODEL_GRAMS).select("key", "log").toArrow().sort_by("key")
     common = most_frequent(words, MODEL_WORDS).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((
-        ContextTree(*(model.column(c).to_numpy() for c in ("key", "stop", "one"))),
+        GramScores(model.column("key").to_numpy(), model.column("log").to_numpy()),
         common.column("key").to_numpy(), common.column("n").to_numpy()))
     schema = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("logs", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+                        ("logs", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64())),
+                        ("rare_grams", pa.list_(pa.int64()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, n = shared.value
+        held, known, n = shared.value
         for batch in small_batches(batches, 2, _SLICE_BYTES):
             documents = _words(batch.column(2).to_pylist())
             keys, codes = _word_keys(documents)
@@ -217,22 +249,29 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             starts = np.cumsum(sizes) - sizes
             rare = ~found[codes]
             grams, n_bytes = _grams(documents)
-            scores = np.add.reduceat(tree.score(grams), np.cumsum(n_bytes) - n_bytes)
+            scores, firsts = held.find(grams), np.cumsum(n_bytes) - n_bytes
+            left = np.isnan(scores)
+            scores = np.add.reduceat(np.where(left, 0, scores), firsts)
+            left_ends = np.cumsum(np.append(0, np.add.reduceat(left, firsts, dtype=np.int64)))
             rare_sizes = np.add.reduceat(rare, starts, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(n_bytes), pa.array(sizes), pa.array(sizes - rare_sizes),
                 pa.array(np.add.reduceat(logs[codes], starts)), pa.array(scores),
-                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare_sizes)]).astype(np.int32), keys[codes[rare]])], schema=schema)
+                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare_sizes)]).astype(np.int32), keys[codes[rare]]),
+                pa.ListArray.from_arrays(left_ends.astype(np.int32), grams[left].view(np.int64))], schema=schema)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("id"), text_col)
     scored = saved(rows.mapInArrow(score, "row bigint, id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, logs double, "
-                                          "score double, rare array<bigint>"), "score-documents")
+                                          "score double, rare array<bigint>, rare_grams array<bigint>"), "score-documents")
     # Words outside the tasks' table: each has a count in training, or none.
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"), F.count("n").alias("rare_known")))
+    rare_grams = (scored.select("row", F.explode("rare_grams").alias("key")).join(grams, "key").groupBy("row")
+                  .agg(F.sum("log").alias("rare_score")))
+    whole = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     room = math.log10(train_tokens + SMOOTHING * (vocabulary + 1))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(rare, "row", "left").join(rare_grams, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * room).alias("base_score"), "score",
-        (-F.col("score") / F.lit(math.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"))
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * room).alias("base_score"), whole.alias("score"),
+        (-whole / F.lit(math.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -196,6 +196,19 @@ def test_scores_are_probabilities(spark, texts):
     assert scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_what_tasks_hold(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    scores = lambda: {r.doc_id: r.score for r in scoring.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    whole = scores()
+    monkeypatch.setattr(scoring, "MODEL_GRAMS", 100)
+    assert scores() == pytest.approx(whole)
+    counts = scoring.tally(docs.where("doc_id % 3 != 0").select("text")).where(F.col("kind") == scoring.GRAM)
+    nodes = scoring.weigh_contexts(counts).toPandas()
+    tree = scoring.ContextTree(*(nodes[c].to_numpy() for c in ("key", "stop", "one")))
+    for k in (0, 1, 3):
+        assert whole[k] == pytest.approx(tree.log_probability(scoring._grams(scoring._words([texts[k]]))[0]).sum())
+
+
 def test_search_equals_scoring_every_document(spark, texts):
     docs = documents(spark, texts)
     asked = docs.where("doc_id = 41 or text is null").select(F.col("doc_id").alias("query_id"), "text")
