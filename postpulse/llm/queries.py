@@ -74,7 +74,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best matches among all documents for every twentieth document's distinctive words."""
+    """The ten best matches among all documents for the whole text of every twentieth document."""
     docs = read_table(spark, data_dir, "documents")
     asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(docs, asked)

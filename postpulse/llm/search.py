@@ -29,9 +29,8 @@ BLOCK_DOCS = 32
 # Blocks that are scored to learn what the others must reach.
 FIRST_BLOCKS = 32
 SHARD_BYTES = 64 << 20
-QUERY_TERMS = 24
-# Queries that are sent to all shards at a time.
-QUERY_BLOCK = 50_000
+# Terms of queries, about, that are sent to all shards at a time.
+QUERY_BLOCK = 1_000_000
 
 INDEX = "shard bigint, term bigint, docs array<bigint>, counts array<int>"
 FOUND = "query_id bigint, doc_id bigint, score double"
@@ -90,19 +89,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return saved(short_batches(docs).select(F.col(id_col).cast("bigint"), text_col).mapInArrow(invert, INDEX), "search-index")
 
 
-def distinctive_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int, most: int = QUERY_TERMS) -> DataFrame:
-    """``query_id, term, idf``: the terms of ``queries (query_id, text)`` with the most weight.
-
-    The whole text is weighed; of equal weights the smaller term hash is taken.
-    """
+def query_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
+    """``query_id, term, idf``: the distinct terms of ``queries (query_id, text)`` that documents hold."""
     index = build_index(queries, "query_id", "text")
     names = index.where("term is null").select("shard", F.posexplode("docs").alias("place", "query_id"))
-    terms = index.where("term is not null").select(
-        "shard", "term", F.explode(F.arrays_zip("docs", "counts")).alias("p")).select("shard", "term", F.col("p.docs").alias("place"), F.col("p.counts").alias("n"))
+    terms = index.where("term is not null").select("shard", "term", F.explode("docs").alias("place"))
     idf = F.log1p((n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("n") * F.col("idf")), "term")
-    return (terms.join(frequencies, "term").withColumn("idf", idf).join(names, ["shard", "place"]).where("query_id is not null")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("query_id", "term", "idf"))
+    return (terms.join(frequencies, "term").join(names, ["shard", "place"]).where("query_id is not null")
+            .select("query_id", "term", idf.alias("idf")).distinct())
 
 
 class Shard:
@@ -171,8 +165,9 @@ def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[pd.Da
     """The search of one shard's rows for all of ``queries``."""
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         shard, out = Shard(rows, mean_length), [pd.DataFrame({"query_id": [], "doc_id": [], "score": []})]
-        for query, wanted in queries.value:
-            ids, scores = shard.top(wanted, k)
+        names, bounds, terms, weights = queries.value
+        for query, first, end in zip(names.tolist(), bounds[:-1], bounds[1:]):
+            ids, scores = shard.top(list(zip(terms[first:end].tolist(), weights[first:end].tolist())), k)
             if len(ids):
                 out.append(pd.DataFrame({"query_id": query, "doc_id": ids, "score": scores}))
         return pd.concat(out[1:] or out)
@@ -183,8 +178,8 @@ def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[pd.Da
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best documents for each of ``queries (query_id, text)``.
 
-    A query is the ``QUERY_TERMS`` most distinctive terms of its text.  Documents
-    that share none of them are no result; queries without terms have no rows.
+    A query is all distinct terms of its text.  Documents that share none of them are
+    no result; queries without terms have no rows.
     Repeated documents are results of their own.  Other columns are not read.
     """
     spark = docs.sparkSession
@@ -192,13 +187,14 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     sizes = index.where("term is null").select(F.explode("counts").alias("n")).agg(F.count("*"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
     n_docs, mean_length = sizes[0], max(float(sizes[1]), 1e-9)
     frequencies = index.where("term is not null").groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
-    terms = saved(distinctive_terms(queries, frequencies, n_docs), "search-queries")
-    blocks = terms.select("query_id").distinct().count() // QUERY_BLOCK + 1
+    terms = saved(query_terms(queries, frequencies, n_docs), "search-queries")
+    blocks = terms.count() // QUERY_BLOCK + 1
     results = None
     for block in range(blocks):
         asked = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        rows = asked.toPandas()
-        shared = spark.sparkContext.broadcast([(int(q), list(zip(g["term"].tolist(), g["idf"].tolist()))) for q, g in rows.groupby("query_id")])
+        rows = asked.toArrow().sort_by([("query_id", "ascending"), ("term", "ascending")])
+        names, firsts = np.unique(rows.column("query_id").to_numpy(), return_index=True)
+        shared = spark.sparkContext.broadcast((names, np.append(firsts, len(rows)), rows.column("term").to_numpy(), rows.column("idf").to_numpy()))
 
         wanted = index.join(asked.select("term").distinct(), "term", "left_semi").unionByName(index.where("term is null"))
         found = (wanted.select("shard", F.isnull("term").alias("head"), F.coalesce("term", F.lit(0)).alias("term"), "docs", "counts")

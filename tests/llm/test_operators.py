@@ -209,7 +209,11 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, texts, monkeypatch):
         assert whole[k] == pytest.approx(tree.log_probability(scoring._grams(scoring._words([texts[k]]))[0]).sum())
 
 
-def test_search_equals_scoring_every_document(spark, texts):
+@pytest.mark.parametrize("distinct", [9, 80])
+def test_search_equals_scoring_every_document(spark, texts, distinct):
+    if distinct > 9:
+        draw = random.Random(distinct)
+        texts = [" ".join(draw.choices([f"w{k}" for k in range(distinct)], k=draw.randint(40, 150))) for _ in range(42)] + [None]
     docs = documents(spark, texts)
     asked = docs.where("doc_id = 41 or text is null").select(F.col("doc_id").alias("query_id"), "text")
     found = [(r.doc_id, round(r.score, 6)) for r in search.top_documents(docs, asked, k=5).orderBy("rank").collect()]
