@@ -200,16 +200,17 @@ def sample_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return [(r.lang, r.part) for r in sorted(rows.collect())]
 
 
-def _label(tagger: WordTagger, texts: list[str | None]) -> list[tuple[str, float, list, int]]:
-    """``(language, score, shares, switches)`` of each text."""
+def _label(tagger: WordTagger, texts: list[str | None]) -> list[tuple[str, float, list, int, float]]:
+    """``(language, score, shares, switches, sureness)`` of each text; the last is the mean
+    probability of each word's own likeliest language."""
     texts, rows = [t or "" for t in texts], []
     for text, found in zip(texts, tagger.tag(texts) if tagger.labels else [()] * len(texts)):
         if not len(found) or not any(map(str.isalpha, text)):
-            rows.append((UNKNOWN, 0.0, [], 0))
+            rows.append((UNKNOWN, 0.0, [], 0, 0.0))
             continue
         shares, best = found.mean(axis=0), found.argmax(axis=1)
         rows.append((tagger.labels[shares.argmax()], min(1.0, float(shares.max())),
-                     list(zip(tagger.labels, shares.tolist())), int((best[1:] != best[:-1]).sum())))
+                     list(zip(tagger.labels, shares.tolist())), int((best[1:] != best[:-1]).sum()), float(found.max(axis=1).mean())))
     return rows
 
 
@@ -226,20 +227,26 @@ def identify(docs: DataFrame, tagger: WordTagger, id_col: str = "doc_id", text_c
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(zip(*_label(tagger, batch.column(1).to_pylist()))) or [()] * 4
+            columns = list(zip(*(row[:4] for row in _label(tagger, batch.column(1).to_pylist())))) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
 
     return short_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), text_col).mapInArrow(label, RESULT).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, tagger: WordTagger, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language with at least ``min_score``; nothing is shuffled."""
+def keep_identified(docs: DataFrame, tagger: WordTagger, min_sureness: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose words have a language each, with a mean probability of at
+    least ``min_sureness``; nothing is shuffled.
+
+    A text may be in several languages.  All rows stay if the tagger knows no language.
+    """
+    if not tagger.labels:
+        return docs
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _label(tagger, batch.column(place).to_pylist())
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= min_score for lang, score, _, _ in found], pa.bool_()))
+            yield batch.filter(pa.array([lang != UNKNOWN and sureness >= min_sureness for lang, *_, sureness in found], pa.bool_()))
 
     return short_batches(docs).mapInArrow(keep, docs.schema)

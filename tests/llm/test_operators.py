@@ -177,6 +177,16 @@ def test_mixed_language_text_is_labelled_by_word(spark):
     assert language.keep_identified(docs, tagger).count() == 3
 
 
+def test_texts_in_three_languages_are_kept(spark):
+    draw = random.Random(5)
+    syllables = {"xx": ["ka", "to", "ri"], "yy": ["blem", "sprot", "gund"], "zz": ["yuv", "wiz", "quj"]}
+    made = lambda lang, n: " ".join("".join(draw.choices(syllables[lang], k=2)) for _ in range(n))
+    tagger = language.fit_tagger([(lang, made(lang, 30)) for lang in syllables for _ in range(40)])
+    docs = documents(spark, [" ".join(made(lang, 40) for lang in syllables), "123 !"])
+    assert [r.doc_id for r in language.keep_identified(docs, tagger).collect()] == [0]
+    assert language.keep_identified(docs, language.fit_tagger([])).count() == 2
+
+
 def test_repeated_batches_count_once(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, tokenizer string, n_tokens bigint")
     folder = str(tmp_path / "totals")
