@@ -25,6 +25,8 @@ SLOTS = 1 << 17
 # The model is fitted on one stretch of words from at most this many rows of each language.
 ROWS_PER_LANGUAGE = 400
 FIT_WORDS = 32
+# Stretches are cut to this many characters: without spaces, a word may be a whole text.
+FIT_CHARS = 100 * FIT_WORDS
 FIT_STEPS = 40
 # Longer texts are labelled in stretches of this many words.
 STRETCH_WORDS = 256
@@ -180,7 +182,7 @@ def fit_tagger(samples: list[tuple[str, str]], steps: int = FIT_STEPS) -> WordTa
 
 def sample_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      rows_per_language: int = ROWS_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """One stretch of ``FIT_WORDS`` words from each of at most ``rows_per_language`` rows
+    """One stretch of ``FIT_WORDS`` words, or ``FIT_CHARS`` characters, from each of at most ``rows_per_language`` rows
     per language, at a pseudorandom place of the text.
 
     The chosen ids are as few, so they are broadcast and the texts stay where they are.
@@ -192,11 +194,12 @@ def sample_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("id").distinct())
     words = F.split(F.trim(F.col("text")), r"\s+")
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.size("words") - FIT_WORDS, F.lit(0)) + 1) + 1
+    place = F.pmod(F.xxhash64("id", F.lit(2)), F.greatest(F.length("part") - FIT_CHARS, F.lit(0)) + 1) + 1
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), "id").withColumn("n", F.row_number().over(order.orderBy(F.xxhash64("id"), "id", "text")))
             .where(F.col("n") <= rows_per_language).withColumn("words", words)
             .select("id", "lang", F.array_join(F.slice("words", start.cast("int"), FIT_WORDS), " ").alias("part"))
-            .where(F.length("part") < 100 * FIT_WORDS))
+            .select("lang", F.substr("part", place.cast("int"), F.lit(FIT_CHARS)).alias("part")))
     return [(r.lang, r.part) for r in sorted(rows.collect())]
 
 

@@ -187,6 +187,18 @@ def test_texts_in_three_languages_are_kept(spark):
     assert language.keep_identified(docs, language.fit_tagger([])).count() == 2
 
 
+def test_language_of_long_texts_without_spaces_is_learned(spark):
+    draw = random.Random(6)
+    made = {"zh": lambda: "".join(draw.choices("的一是不了人我在有他", k=5_000)), "en": lambda: " ".join(draw.choices(["the", "of", "and"], k=50))}
+    texts = [made[lang]() for lang in ("zh", "en") * 20]
+    docs = documents(spark, texts, {k: ("zh", "en")[k % 2] for k in range(38)})
+    samples = language.sample_stretches(docs)
+    assert Counter(lang for lang, _ in samples) == {"zh": 19, "en": 19}
+    assert max(len(part) for _, part in samples) == language.FIT_CHARS
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit_tagger(samples)).collect()}
+    assert (found[38], found[39]) == ("zh", "en")
+
+
 def test_repeated_batches_count_once(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, tokenizer string, n_tokens bigint")
     folder = str(tmp_path / "totals")
