@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.formats import report_header, report_line
 from postpulse.functions.text import space_pieces
+from postpulse.operators.ranking import rank_in_groups
 
 _MICROS = 1_000_000
 # Parts in which a window's tags are ranked before the best of each part meet.
@@ -78,15 +79,11 @@ def window_topic_totals(counts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_topics")))
 
 
-def _by_window(partition_cols):
-    return Window.partitionBy(*partition_cols)
-
-
 def rank_topics(counts: DataFrame, partition_cols=("window_start",)) -> DataFrame:
     """Rank tags within each window: by ``n`` descending, ties by tag ascending
-    (binary order of UTF-8 equals code-point order), ranks 1..m with no gaps."""
-    w = _by_window(partition_cols).orderBy(F.col("n").desc(), F.col("tag").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    (binary order of UTF-8 equals code-point order), ranks 1..m with no gaps.  A window
+    with any number of tags spreads over tasks."""
+    return rank_in_groups(counts, partition_cols, (F.col("n").desc(), F.col("tag").asc()))
 
 
 def top_topics(counts: DataFrame, k: int = 5, partition_cols=("window_start",)) -> DataFrame:
@@ -102,7 +99,7 @@ def top_topics(counts: DataFrame, k: int = 5, partition_cols=("window_start",))
     in_parts = (counts.withColumn("_part", F.pmod(F.xxhash64("tag"), F.lit(_RANK_PARTS)))
                 .withColumns({"_rank": F.row_number().over(part), "_tags": F.count(F.lit(1)).over(whole_part)})
                 .where(F.col("_rank") <= k))
-    window = _by_window(partition_cols).orderBy(*best_first)
+    window = Window.partitionBy(*partition_cols).orderBy(*best_first)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (in_parts.select(*counts.columns, F.row_number().over(window).alias("rank"),
                             F.sum(F.when(F.col("_rank") == 1, F.col("_tags"))).over(whole).alias("total_topics"))
