@@ -9,10 +9,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import embeddings, language, lines, mixing, packing, scoring, search, simhash, warc
+from postpulse.llm import (embeddings, language, licenses, lines, mixing, packing, resampling, scoring, search, simhash,
+                           warc, whitening)
 from postpulse.llm.tokens import tokenizer_path
 from postpulse.session import read_table
 
@@ -78,3 +79,41 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(docs, asked)
+
+
+# Notices that count as named outright when they stand without a spelling mistake.
+PLAIN_NOTICES = ("mit license", "apache license", "general public license")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names: outright, and by any notice, spelling mistakes included."""
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    found = licenses.find_notices(read_table(spark, data_dir, "documents"))
+    found = found.withColumn("plain", F.filter("notices", lambda n: (n["edits"] == 0) & n["notice"].isin(*PLAIN_NOTICES)))
+    starts = F.col("plain")["first_word"]
+    return found.select(
+        "doc_id", "n_words", F.size("plain").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("plain")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["similarity"]), F.lit(0.0)).alias("score"), "notices")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 strongest components, each of variance one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+                    F.col("deviation").cast("bigint").alias("deviation"), "whitened", F.get(explained, "at").alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.draw_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
