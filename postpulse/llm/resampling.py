@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.storage import short_batches
 from postpulse.llm.tokens import small_batches
 from postpulse.operators.ranking import with_position
+from postpulse.session import saved
 
 BUCKETS = 10_000
 # Words of lower-cased UTF-8: digits, a to z, and characters outside ASCII, whose bytes are all 0x80 or more.
@@ -116,7 +117,9 @@ def draw_documents(docs: DataFrame, target: DataFrame, percent: int = 10, id_col
     weighed = (rows.mapInArrow(weigh, f"{types}, n_words bigint, n_features bigint, weight bigint")
                .withColumn("score", F.col("weight") + gumbel_noise(F.col("id"), seed))
                .withColumn("open", F.col("n_words") >= least_words))
-    placed = with_position(weighed, [F.col("open").desc(), F.col("score").desc(), F.col("id").asc_nulls_first()], "place")
+    # Sorting reads the rows twice, first for the bounds of its ranges.
+    placed = with_position(saved(weighed, "weighed-documents"),
+                           [F.col("open").desc(), F.col("score").desc(), F.col("id").asc_nulls_first()], "place")
     drawn = placed.agg(F.count_if("open")).first()[0] * percent // 100
     return placed.select(F.col("id").alias(id_col), "n_features", "weight", "score",
                          F.when(F.col("place") <= drawn, F.col("place")).alias("rank"), *(["kept"] if keep else []))
