@@ -10,6 +10,9 @@ limit notice without an id) or ``invalid``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +55,25 @@ def feed_time(text: Column) -> Column:
             .when(text.rlike(FEED_DATE), old))
 
 
+def _kinds_fit(value: Column, path: str, declared: T.DataType) -> Column:
+    """True where what ``value`` holds at ``path`` has the JSON types of ``declared``, or is missing.
+
+    The typed parse refuses wrong numbers and shapes itself, but turns any value into text and
+    the text "NaN" into a number.
+    """
+    found = F.try_variant_get(value, path, "variant")
+    if isinstance(declared, T.StructType):
+        return reduce(and_, [_kinds_fit(value, f"{path}.{f.name}", f.dataType) for f in declared.fields])
+    if isinstance(declared, T.ArrayType):
+        elements = F.try_variant_get(value, path, "array<variant>")
+        return F.coalesce(F.forall(elements, lambda e: _kinds_fit(e, "$", declared.elementType)), F.lit(True))
+    if isinstance(declared, T.StringType):
+        return F.coalesce(F.schema_of_variant(found).isin("STRING", "VOID"), F.lit(True))
+    if isinstance(declared, T.DoubleType):
+        return F.coalesce(F.schema_of_variant(found) != "STRING", F.lit(True))
+    return F.lit(True)
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Adds ``body`` (the text without a leading byte-order mark), ``msg`` (the
     parsed struct), ``created`` and ``reason`` (NULL for posts)."""
@@ -64,15 +86,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     rt_text = F.col("msg.retweeted_status.created_at")
     rt_created = feed_time(rt_text)
     # As the only element of an array, text after the object makes the array invalid or longer.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    is_object = (F.col("keys").isNotNull() & whole.isNotNull()
-                 & F.try_variant_get(whole, "$[1]", "variant").isNull())
-    texts_fit = F.lit(True)
-    for name in ("text", "source", "in_reply_to_screen_name"):
-        kind = F.schema_of_variant(F.try_variant_get(whole, f"$[0].{name}", "variant"))
-        texts_fit = texts_fit & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
-    fits = (texts_fit & F.col(f"msg.{_CORRUPT}").isNull() & F.col("msg.id").isNotNull() & created.isNotNull()
-            & (rt_text.isNull() | rt_created.isNotNull()))
+    df = df.withColumn("json", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    json = F.col("json")
+    is_object = F.col("keys").isNotNull() & json.isNotNull() & F.try_variant_get(json, "$[1]", "variant").isNull()
+    fits = (F.col(f"msg.{_CORRUPT}").isNull() & F.col("msg.id").isNotNull() & created.isNotNull()
+            & (rt_text.isNull() | rt_created.isNotNull()) & _kinds_fit(json, "$[0]", MESSAGE_SCHEMA))
 
     def has(key: str) -> Column:
         return F.array_contains(F.col("keys"), F.lit(key))
@@ -81,7 +99,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
               .when(~is_object, F.lit("malformed"))
               .when(~has("id") & (has("delete") | has("limit")), F.lit("notice"))
               .when(~fits, F.lit("invalid")))
-    return df.withColumn("created", created).withColumn("rt_created", rt_created).withColumn("reason", reason)
+    return df.withColumns({"created": created, "rt_created": rt_created, "reason": reason}).drop("json")
 
 
 def parse_posts(classified: DataFrame) -> DataFrame:

@@ -27,9 +27,12 @@ def influence_scores(posts: DataFrame, tolerance: float = 4e-4) -> DataFrame:
     basic amount, it is set to 1 and scaled at the end.  Each step passes on only what
     the last one brought and is written as a table, so no step repeats an earlier one.
 
-    If a step brings every author between ``low`` and ``high`` times what the one before it did,
-    so does each later step.  All later steps together then lie between two multiples of the
-    last one.  Their middle is added once it is within ``tolerance`` of every score.
+    Two people who answer each other pass the same score to and fro, so a step is compared with
+    the one two before it.  If it brings every author between ``low`` and ``high`` times
+    as much, so do all later ones, and the rest lies between two multiples of the last two
+    steps.  Its middle is added once it is within ``tolerance`` of every score.  Gains
+    in larger circles can swing for longer; but every step passes on ``DAMPING`` of the one
+    before at most, and once all that can still come is below the tolerance, it is left out.
     """
     people = posts.select(F.explode(F.array("author.id", "retweeted_status.author_id", "in_reply_to_user_id")).alias("author_id"))
     weights = saved(attention(posts), "influence-weights")
@@ -37,20 +40,26 @@ def influence_scores(posts: DataFrame, tolerance: float = 4e-4) -> DataFrame:
     links = saved(weights.join(totals, "author_id").select(
         "author_id", "target_id", (F.lit(DAMPING) * F.col("weight") / F.col("total")).alias("share")), "influence-links")
     scores = saved(people.where("author_id IS NOT NULL").distinct().select(
-        "author_id", F.lit(1.0).alias("score"), F.lit(1.0).alias("gain")), "influence-step")
-    ratio = F.when(F.col("before") > 0, F.col("gain") / F.col("before"))
+        "author_id", *[F.lit(1.0).alias(c) for c in ("score", "gain", "last")]), "influence-step")
+    step = 0
     while True:
+        step += 1
         received = (links.join(scores.where("gain > 0"), "author_id").groupBy(F.col("target_id").alias("author_id"))
                     .agg(F.sum(F.col("share") * F.col("gain")).alias("received")))
         gain = F.coalesce("received", F.lit(0.0))
         scores = saved(scores.join(received, "author_id", "left").select(
-            "author_id", (F.col("score") + gain).alias("score"), gain.alias("gain"), F.col("gain").alias("before")), "influence-step")
-        low, high, part = scores.agg(F.coalesce(F.min(ratio), F.lit(0.0)), F.coalesce(F.max(ratio), F.lit(0.0)),
-                                     F.coalesce(F.max(F.col("gain") / F.col("score")), F.lit(0.0))).first()
-        if high < 1:
+            "author_id", (F.col("score") + gain).alias("score"), gain.alias("gain"), F.col("gain").alias("last"),
+            F.col("last").alias("earlier")), "influence-step")
+        ratio = F.when(F.col("earlier") > 0, F.col("gain") / F.col("earlier"))
+        low, high, part, total, least_score = [x or 0.0 for x in scores.agg(
+            F.min(ratio), F.max(ratio), F.max((F.col("gain") + F.col("last")) / F.col("score")), F.sum("gain"), F.min("score")).first()]
+        if step > 1 and high < 1:
             least, most = low / (1 - low), high / (1 - high)
             if part * (most - least) / 2 <= tolerance:
                 break
-    final = F.col("score") + F.col("gain") * F.lit((least + most) / 2)
+        if total * DAMPING / (1 - DAMPING) <= tolerance * least_score:
+            least = most = 0.0
+            break
+    final = F.col("score") + (F.col("gain") + F.col("last")) * F.lit((least + most) / 2)
     everyone = scores.agg(F.sum(final)).first()[0] or 1.0
     return scores.select("author_id", (final / F.lit(everyone)).alias("score"))

@@ -118,7 +118,7 @@ def sentiment_feed(spark: SparkSession, data_dir: str, terms: Sequence[str] = ()
     q = jobs.start_sentiment_feed(spark, table_path(data_dir, "posts"), run, f"{run}/_checkpoints/feed",
                                   profiles, lexicon, terms=terms, available_now=True)
     q.awaitTermination()
-    return files.read_messages(spark, f"{run}/messages", fmt="json",
+    return files.read_messages(spark, f"{run}/messages",
                                schema="id bigint, value string").select("id", "value")
 
 
@@ -144,14 +144,14 @@ def write_index_documents(spark: SparkSession, data_dir: str, index: str = "post
     return files.read_index_documents(spark, f"{run}/bulk").select("index_name", "doc_id", "source")
 
 
-def publish_messages(spark: SparkSession, data_dir: str, fmt: str = "text") -> DataFrame:
+def publish_messages(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:
     """Enrichment messages sent to a file-backed message sink and read back."""
     profiles, lexicon = _models(spark, data_dir)
     posts = read_table(spark, data_dir, "posts", POSTS_SCHEMA)
     messages = enrich_ops.enrichment_messages(enrich_ops.enrich_posts(posts, profiles, lexicon))
     run = new_run_dir(spark, "publish_messages")
     files.publish_messages(messages.select("value"), f"{run}/messages", fmt=fmt)
-    return files.read_messages(spark, f"{run}/messages", fmt=fmt, schema="value string").select("value")
+    return files.read_messages(spark, f"{run}/messages", fmt=fmt).select("value")
 
 
 def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def fan_out_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         ("records", files.read_records(spark, f"{run}/records")),
         ("authors", files.read_or_empty(spark, f"{run}/authors", "id bigint, line string")),
         ("geo", files.read_or_empty(spark, f"{run}/geo", "id bigint, latitude double, longitude double")),
-        ("messages", files.read_messages(spark, f"{run}/messages", fmt="json", schema="id bigint, value string")),
+        ("messages", files.read_messages(spark, f"{run}/messages", schema="id bigint, value string")),
     ]
     counts = None
     for name, df in outputs:

@@ -16,10 +16,6 @@ from postpulse.session import path_exists
 # Timestamps in JSON output keep their microseconds.
 JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Messages may hold newlines, so text message files separate records with the
-# ASCII record separator instead.
-MESSAGE_SEP = "\x1e"
-
 CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": JSON_TIME}
@@ -170,29 +166,20 @@ def source_fields(source: str = "source") -> list[Column]:
 
 # --- messages ----------------------------------------------------------------
 
-def publish_messages(messages: DataFrame, path: str, fmt: str = "text", batch_id: int | None = None,
+def publish_messages(messages: DataFrame, path: str, fmt: str = "json", batch_id: int | None = None,
                      options: dict | None = None) -> None:
-    """One record per message row.  ``text`` writes the ``value`` column with
-    records separated by ``MESSAGE_SEP``; any other format writes all columns."""
+    """One record per message row, with all columns.
+
+    JSON lines keep any text whole.  Another format can be named with its options; one that ends
+    records at line breaks, such as ``text``, suits messages of one line.
+    """
     target = path if batch_id is None else f"{path}/batch_id={batch_id}"
-    opts = dict(options or {})
-    if fmt == "text":
-        opts.setdefault("lineSep", MESSAGE_SEP)
-        writer = messages.select("value").write.mode("overwrite").format("text")
-    else:
-        writer = messages.write.mode("overwrite").format(fmt)
-    for k, v in opts.items():
-        writer = writer.option(k, v)
-    writer.save(target)
+    messages.write.mode("overwrite").format(fmt).options(**options or {}).save(target)
 
 
-def read_messages(spark: SparkSession, path: str, fmt: str = "text", schema: T.StructType | None = None,
+def read_messages(spark: SparkSession, path: str, fmt: str = "json", schema: T.StructType | str = "value string",
                   options: dict | None = None) -> DataFrame:
-    opts = dict(options or {})
-    if fmt == "text":
-        opts.setdefault("lineSep", MESSAGE_SEP)
-        schema = T.StructType([T.StructField("value", T.StringType())])
-    return read_or_empty(spark, path, schema, fmt, opts)
+    return read_or_empty(spark, path, schema, fmt, options)
 
 
 # --- trends ------------------------------------------------------------------

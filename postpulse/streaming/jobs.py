@@ -222,8 +222,7 @@ def start_sentiment_feed(spark: SparkSession, posts_path: str, out_dir: str, che
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         docs = enrich_ops.enrich_posts(batch, profiles, lexicon).persist()
-        files.publish_messages(enrich_ops.enrichment_messages(docs), f"{out_dir}/messages",
-                               fmt="json", batch_id=batch_id)
+        files.publish_messages(enrich_ops.enrichment_messages(docs), f"{out_dir}/messages", batch_id=batch_id)
         files.write_snapshot(docs, f"{out_dir}/snapshot")
         docs.unpersist()
 

@@ -26,6 +26,17 @@ MESSAGES = [
     (12, '{"text":"no id"}', "invalid"),
 ]
 
+# Made-up fields of a wrong JSON type, each in an otherwise valid message.
+WRONG_FIELDS = [
+    '"text":5', '"source":true', '"author":{"screen_name":5}', '"author":{"id":"9"}', '"author":"me"', '"place":{"name":{"a":1}}',
+    '"place":{"id":7}', '"hashtag_entities":[{"text":"ok"},{"text":5}]', '"hashtag_entities":[5]', '"retweeted_status":{"text":1}',
+    '"retweeted_status":{"created_at":"never"}', '"geo":{"latitude":"NaN"}', '"geo":{"latitude":"1.5"}', '"retweet_count":1.5',
+]
+RIGHT_FIELDS = [
+    '"text":null', '"author":{"screen_name":null,"more":5}', '"place":null', '"geo":{"latitude":1,"longitude":null}',
+    '"hashtag_entities":[]', '"hashtag_entities":[{"text":null},null]', '"name":5', '"retweeted_status":{"text":"t","lang":{"a":1}}',
+]
+
 
 def test_reasons_and_posts(spark):
     t = dt.datetime(2026, 3, 2, 12, 0, 5)
@@ -41,6 +52,15 @@ def test_reasons_and_posts(spark):
     assert posts.count() + rejected.count() == len(MESSAGES)
 
 
+def test_every_field_must_have_its_type(spark):
+    t = dt.datetime(2026, 3, 2, 12, 0, 5)
+    rows = [(k, t, '{"id":1,"created_at":"2026-03-02T12:00:01Z",' + field + "}") for k, field in enumerate(WRONG_FIELDS + RIGHT_FIELDS)]
+    df = spark.createDataFrame(rows, "msg_offset bigint, received_at timestamp, value string")
+    posts, rejected = FD.ingest(df)
+    assert {(r.msg_offset, r.reason) for r in rejected.collect()} == {(k, "invalid") for k in range(len(WRONG_FIELDS))}
+    assert posts.count() == len(RIGHT_FIELDS)
+
+
 def test_report_law_on_table(spark, sf001):
     messages = spark.read.parquet(f"{sf001}/feed_messages.parquet")
     posts, _ = FD.ingest(messages)

@@ -87,12 +87,23 @@ def solved(links, people, damping=0.85):
     return scores
 
 
-def test_influence_equals_the_plain_solution(spark):
-    def told(id, author, retweets=None, answers=None):
-        row = post(id, 0, "x") | {"in_reply_to_user_id": answers}
-        row["author"] = {"id": author, "screen_name": "made_up"}
-        return row | ({"retweeted_status": {"id": 1, "author_id": retweets}} if retweets else {})
+def told(id, author, retweets=None, answers=None):
+    row = post(id, 0, "x") | {"in_reply_to_user_id": answers}
+    row["author"] = {"id": author, "screen_name": "made_up"}
+    return row | ({"retweeted_status": {"id": 1, "author_id": retweets}} if retweets else {})
+
+
+@pytest.mark.parametrize("answers", [
+    [(1, 2), (1, 3), (2, 1), (3, 1)],                             # two people who both talk with a third
+    [(1, 2), (1, 3), (2, 1), (3, 1), (4, 5), (5, 6), (6, 4), (7, 4)],  # and a circle of three with a listener
+])
+def test_influence_settles_in_conversations(spark, answers):
+    posts = [told(k, a, answers=b) for k, (a, b) in enumerate(answers)]
+    got = dict(map(tuple, influence.influence_scores(spark.createDataFrame(posts, POSTS_SCHEMA)).collect()))
+    assert got == pytest.approx(solved(dict.fromkeys(answers, 1), sorted({a for pair in answers for a in pair})), rel=1e-3)
 
+
+def test_influence_equals_the_plain_solution(spark):
     posts = [told(1, 1, 2), told(1, 1, 2), told(2, 1, 3, 3), told(3, 1, 3), told(4, 2, 1), told(5, 3, 4), told(6, 5), told(7, 6, 6), told(8, 5, 1, 2)]
     links = {(1, 2): 1, (1, 3): 2, (2, 1): 1, (3, 4): 1, (5, 1): 1, (5, 2): 1}
     got = dict(map(tuple, influence.influence_scores(spark.createDataFrame(posts, POSTS_SCHEMA)).collect()))
