@@ -107,13 +107,14 @@ def top_topics(counts: DataFrame, k: int = 5, partition_cols=("window_start",))
 
 
 def window_lines(length: Column) -> Column:
-    """The report lines ``(line_no, line)`` of one trend row; rank 1 brings the header along."""
+    """The report lines ``(line_no, line)`` of one trend row; rank 1 brings the header along.
+    A row without a tag stands for a window without any and gives the header alone."""
     def line(number: Column, text: Column) -> Column:
         return F.struct(number.cast("int").alias("line_no"), text.alias("line"))
 
     own = line(F.col("rank"), report_line(F.col("tag"), F.col("n")))
     header = line(F.lit(0), report_header(length, F.col("total_topics")))
-    return F.when(F.col("rank") == 1, F.array(header, own)).otherwise(F.array(own))
+    return F.when(F.col("tag").isNull(), F.array(header)).when(F.col("rank") == 1, F.array(header, own)).otherwise(F.array(own))
 
 
 def trend_report(top: DataFrame, length: int) -> DataFrame:

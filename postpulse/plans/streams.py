@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import enrich as enrich_ops
 from postpulse.operators import posts as post_ops
 from postpulse.operators.language import profile_rows
-from postpulse.schema import ARCHIVE_COLUMNS, POSTS_SCHEMA
+from postpulse.schema import ARCHIVE_COLUMNS, POSTS_SCHEMA, REPORT_SCHEMA
 from postpulse.session import new_run_dir, read_table, table_path
 from postpulse.sinks import files
 from postpulse.streaming import jobs
@@ -45,6 +45,14 @@ def trending_topics(spark: SparkSession, data_dir: str, terms: Sequence[str] = (
     return files.read_trends(spark, f"{run}/trends")
 
 
+def live_trend_reports(spark: SparkSession, data_dir: str, terms: Sequence[str] = ()) -> DataFrame:
+    """The lines of the final trend reports over 30 s and 10 s, every 2 s, quiet windows included."""
+    run = new_run_dir(spark, "live_trend_reports")
+    jobs.start_trends(spark, table_path(data_dir, "posts"), run, f"{run}/_checkpoints/trends", terms=terms,
+                      print_reports=False, all_posts_tell_time=True, available_now=True).awaitTermination()
+    return files.read_or_empty(spark, f"{run}/reports", REPORT_SCHEMA).select("window_length", "window_end", "line_no", "line")
+
+
 def sliding_trends_stream(spark: SparkSession, data_dir: str, length: int = 60, slide: int = 2,
                           k: int = 5, delay: int = 10) -> DataFrame:
     """General streaming top-k of hashtags over one sliding window length."""

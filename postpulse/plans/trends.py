@@ -188,3 +188,35 @@ TOPIC_MONITOR_SQL = _closed_windows_sql((60, 10), 5)
 SLIDING_TRENDS_STREAM_SQL = _closed_windows_sql((60,), 5, with_length=False)
 
 WRITE_TRENDS_SQL = TRENDING_TOPICS_SQL
+
+LIVE_TREND_REPORTS_SQL = "WITH " + _TOKENS_CTE + """,
+ends AS (
+  SELECT window_length, end_us
+  FROM (VALUES (30), (10)) AS l(window_length),
+       (SELECT unnest(range((min(epoch_us(arrived_at)) // 2000000 + 1) * 2000000,
+                            max(epoch_us(arrived_at)) - 10000000 + 1, 2000000)) AS end_us FROM posts)
+),
+spread AS (
+  SELECT window_length, (epoch_us(arrived_at) // 2000000 + 1 + k) * 2000000 AS end_us, tag
+  FROM tags, (VALUES (30), (10)) AS l(window_length), range(0, 15) AS r(k)
+  WHERE k < window_length // 2
+),
+counts AS (SELECT window_length, end_us, tag, count(*) AS n FROM spread GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_length, end_us ORDER BY n DESC, tag ASC) AS rank FROM counts
+),
+totals AS (
+  SELECT e.window_length, e.end_us, count(c.tag) AS total
+  FROM ends e LEFT JOIN counts c ON c.window_length = e.window_length AND c.end_us = e.end_us
+  GROUP BY ALL
+),
+lines AS (
+  SELECT window_length, end_us, 0 AS line_no,
+         chr(10) || 'Popular topics in last ' || window_length || ' seconds (' || total || ' total):' AS line
+  FROM totals
+  UNION ALL
+  SELECT window_length, end_us, rank, tag || ' (' || n || ' tweets)'
+  FROM ranked SEMI JOIN ends USING (window_length, end_us) WHERE rank <= 10
+)
+SELECT window_length, make_timestamp(end_us) AS window_end, line_no, line FROM lines
+"""

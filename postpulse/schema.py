@@ -95,6 +95,8 @@ TREND_SCHEMA = T.StructType([
     T.StructField("total_topics", T.LongType()),
 ])
 
+REPORT_SCHEMA = "window_length int, window_end timestamp, line_no int, line string"
+
 PROFILE_FILE_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("freq", T.MapType(T.StringType(), T.LongType())),

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import formats
+from postpulse.functions.text import matches_any_term
 from postpulse.functions.time import slot_end
 from postpulse.operators import enrich as enrich_ops
 from postpulse.operators import feed as feed_ops
 from postpulse.operators import posts as post_ops
 from postpulse.operators import sentiment as sent_ops
-from postpulse.operators.trends import hashtag_tokens, top_topics, window_lines
+from postpulse.operators.trends import window_lines
 from postpulse.schema import POSTS_SCHEMA
 from postpulse.sinks import files
+from postpulse.session import settings
 from postpulse.sources.posts import read_posts_stream, stream_reader
+from postpulse.streaming.rings import STATE_STORE, rank_reports, trend_parts
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -35,30 +38,6 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 # --- trends ------------------------------------------------------------------
 
-def windowed_counts_stream(posts: DataFrame, lengths: Sequence[int], slide: int = 2,
-                           delay: int = 10, time_col: str = "arrived_at") -> DataFrame:
-    """Streaming tag counts per window for several window lengths, in append
-    mode: a window is emitted once, after the watermark passes its end.  Every post
-    moves the watermark, also one without a tag."""
-    tags = hashtag_tokens(posts.withWatermark(time_col, f"{delay} seconds"), time_col)
-    parts = []
-    for length in lengths:
-        counts = (tags.groupBy(F.window(time_col, f"{length} seconds", f"{slide} seconds"), "tag")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        parts.append(counts.select(F.lit(length).cast("int").alias("window_length"),
-                                   F.col("window.start").alias("window_start"),
-                                   F.col("window.end").alias("window_end"), "tag", "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def rank_closed_windows(counts: DataFrame, k: int) -> DataFrame:
-    """Trend rows of windows emitted whole by the stream: rank 1..k and total."""
-    return top_topics(counts, k, partition_cols=("window_length", "window_start"))
-
-
 def report_lines(trends: DataFrame) -> DataFrame:
     """``(window_length, window_end, line_no, line)`` report lines of trend rows."""
     return trends.select("window_length", "window_end", F.explode(window_lines(F.col("window_length"))).alias("l")).select(
@@ -67,42 +46,51 @@ def report_lines(trends: DataFrame) -> DataFrame:
 
 def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
                  lengths: Sequence[int] = (30, 10), slide: int = 2, k: int = 10, delay: int = 10,
-                 terms: Sequence[str] = (), print_reports: bool = True,
+                 terms: Sequence[str] = (), print_reports: bool = True, all_posts_tell_time: bool = False,
                  header_lengths: Sequence[int] = (), by_window: bool = False,
                  max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Top-k hashtags over sliding arrival windows, refreshed as windows close.
-
-    Posts are filtered by the tracked terms before tags are extracted.  Closed
-    windows are ranked per micro-batch and appended to ``<out_dir>/trends`` in
-    a folder per batch id (a replayed batch rewrites its own folder); with
-    ``by_window``, they are also saved by window through
-    :func:`postpulse.sinks.files.write_trends`; report lines go to
-    ``<out_dir>/reports`` and, when asked, to the console; the header line of
-    windows whose length is in ``header_lengths`` is published as a message.
+    """Top-k hashtags over sliding arrival windows.
+
+    Every window is reported as soon as posts reach its end, and finally ``delay``
+    seconds later.  Final trend rows are appended to ``<out_dir>/trends`` in a folder per
+    batch id (a replayed batch rewrites its own folder); with ``by_window``, they are also saved
+    by window through :func:`postpulse.sinks.files.write_trends`.  Report lines, those
+    of windows without hashtags included, go to ``<out_dir>/reports``, those of first reports to
+    ``<out_dir>/first_reports`` and, when asked, to the console; the header line of final windows
+    whose length is in ``header_lengths`` is published as a message.
+
+    Only posts that match the tracked terms give hashtags.  They alone tell how far time
+    has come, too, unless ``all_posts_tell_time``.
     """
-    posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
-    counts = windowed_counts_stream(posts, lengths, slide, delay)
+    posts = read_posts_stream(spark, posts_path, max_files_per_trigger=max_files)
+    if all_posts_tell_time:
+        counts = trend_parts(posts, lengths, slide, delay, k, counted=matches_any_term("text", terms))
+    else:
+        counts = trend_parts(post_ops.track_keywords(posts, terms), lengths, slide, delay, k)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        trends = rank_closed_windows(batch, k).persist()
+        reports = rank_reports(batch, k).persist()
+        final = reports.where("final").drop("final")
+        trends = final.where("tag IS NOT NULL")
         trends.write.mode("overwrite").parquet(f"{out_dir}/trends/batch_id={batch_id}")
         if by_window:
             files.write_trends(trends, f"{out_dir}/trends_by_window")
-        lines = report_lines(trends).persist()
+        lines = report_lines(final)
         lines.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
+        first = report_lines(reports.where("NOT final"))
+        first.write.mode("overwrite").parquet(f"{out_dir}/first_reports/batch_id={batch_id}")
         if print_reports:
-            lines.orderBy("window_length", "window_end", "line_no").select("line").show(
-                truncate=False, n=max(1, lines.count()))
+            for row in first.orderBy("window_end", "window_length", "line_no").toLocalIterator():
+                print(row.line)
         if header_lengths:
             headers = lines.where(F.col("line_no") == 0).where(F.col("window_length").isin(*header_lengths))
-            files.publish_messages(headers.select(F.col("line").alias("value")),
-                                   f"{out_dir}/messages", batch_id=batch_id)
-        lines.unpersist()
-        trends.unpersist()
+            files.publish_messages(headers.select(F.col("line").alias("value")), f"{out_dir}/messages", batch_id=batch_id)
+        reports.unpersist()
 
     writer = (counts.writeStream.outputMode("append").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    with settings(spark, STATE_STORE):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_listings(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,

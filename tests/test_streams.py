@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from postpulse.operators import trends as T
@@ -14,6 +16,7 @@ from postpulse.sinks import files
 from postpulse.sources.profiles import read_language_profiles, save_language_profiles
 from postpulse.operators.language import fit_profiles
 from postpulse.streaming import jobs
+from postpulse.streaming.rings import best_per_window
 
 
 def land(spark, posts, folder, name):
@@ -105,3 +108,45 @@ def test_late_row_does_not_reopen_windows(spark):
     expected = T.trends(early, 10, 2, 5).where(F.col("window_end") <= dt.datetime(2026, 3, 2, 12, 1, 28))
     assert first.drop("window_length").exceptAll(expected).count() == 0
     assert expected.exceptAll(first.drop("window_length")).count() == 0
+
+
+def test_quiet_windows_are_reported_and_first_reports_come_early(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / p) for p in ("landing", "out", "ck"))
+
+    def report(rows, name):
+        land(spark, invented(spark, rows), landing, name)
+        jobs.start_trends(spark, landing, out, ck, lengths=(4,), k=2, terms=["food"], print_reports=False,
+                          all_posts_tell_time=True, available_now=True).awaitTermination()
+
+    def lines(kind):
+        rows = spark.read.parquet(os.path.join(out, kind)).orderBy("window_end", "line_no").collect()
+        return [(r.window_end.minute * 60 + r.window_end.second, r.line.strip()) for r in rows]
+
+    def header(total):
+        return f"Popular topics in last 4 seconds ({total} total):"
+
+    # The last post has no tracked term: its tag does not count, but it tells the time.
+    report([(1, 1, "food #a #b"), (2, 3, "food #a"), (3, 9, "#other")], "part1")
+    early = [(2, header(2)), (2, "#a (1 tweets)"), (2, "#b (1 tweets)"), (4, header(2)), (4, "#a (2 tweets)"), (4, "#b (1 tweets)"),
+             (6, header(1)), (6, "#a (1 tweets)"), (8, header(0))]
+    assert lines("first_reports") == early
+    assert spark.read.parquet(os.path.join(out, "reports")).count() == 0
+    # A late post still counts in the final reports; the restarted stream repeats none.
+    report([(4, 7, "food #late"), (5, 17, "quiet")], "part2")
+    report([(6, 18, None)], "part3")
+    assert lines("reports") == early[:-1] + [(8, header(1)), (8, "#late (1 tweets)")]
+    assert spark.read.parquet(os.path.join(out, "trends")).where("tag IS NULL").count() == 0
+
+
+def test_rings_count_as_windows_do():
+    draw = random.Random(8)
+    rows = [(f"#{draw.randint(0, 12)}", draw.randrange(0, 60, 2), draw.randint(1, 3)) for _ in range(120)]
+    tags, slots, n = (np.array(c) for c in zip(*rows))
+    for k in (None, 1, 3):
+        for end, found, counts, topics in best_per_window(tags, slots, n, range(-4, 90, 2), 10, k):
+            held = {}
+            for tag, slot, some in rows:
+                if end - 10 <= slot < end:
+                    held[tag] = held.get(tag, 0) + some
+            best = sorted(held.items(), key=lambda c: (-c[1], c[0]))[:k]
+            assert (dict(zip(found, counts)), topics) == (dict(best), len(held))
