@@ -143,6 +143,27 @@ def trend_spikes(tags: DataFrame, minutes: int = 1, min_n: int = 5, factor: floa
             .select(F.timestamp_micros("start_us").alias("period_start"), "tag", "n", "prev_n"))
 
 
+def trend_episodes(top: DataFrame, slide: int = 2) -> DataFrame:
+    """When each tag trended: a row for each longest run of windows, ``slide`` seconds apart, that list it.
+
+    Runs are joined within each hour first, then over all hours, so a tag that always
+    trends gives one row per hour to the last step.
+    """
+    def join_runs(runs: DataFrame, *within: str) -> DataFrame:
+        in_time = Window.partitionBy("tag", *within).orderBy("first_window_end")
+        follows = F.col("first_window_end") == F.lag("last_window_end").over(in_time) + F.make_dt_interval(secs=F.lit(slide))
+        return (runs.withColumn("_new", F.when(follows, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(in_time))
+                .groupBy("tag", *within, "_run")
+                .agg(F.min("first_window_end").alias("first_window_end"), F.max("last_window_end").alias("last_window_end"),
+                     F.sum("windows").alias("windows"), F.min("best_rank").alias("best_rank"), F.max("peak_n").alias("peak_n"))
+                .drop("_run"))
+
+    single = top.select("tag", F.col("window_end").alias("first_window_end"), F.col("window_end").alias("last_window_end"),
+                        F.lit(1).cast("bigint").alias("windows"), F.col("rank").alias("best_rank"), F.col("n").alias("peak_n"),
+                        F.date_trunc("hour", "window_end").alias("_hour"))
+    return join_runs(join_runs(single, "_hour").drop("_hour"))
+
+
 def trends(posts: DataFrame, length: int = 60, slide: int = 2, k: int = 5,
            time_col: str = "arrived_at") -> DataFrame:
     """Top ``k`` tags per sliding window of ``posts``, as trend rows."""

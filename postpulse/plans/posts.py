@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.functions import formats, text as tx
 from postpulse.operators import influence, search
 from postpulse.operators import posts as ops
+from postpulse.operators.alerts import match_terms
 from postpulse.operators.trends import hashtag_tokens
 from postpulse.schema import POSTS_SCHEMA
 from postpulse.session import read_table
@@ -90,6 +92,12 @@ def reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reply_edges(_posts(spark, data_dir))
 
 
+def screen_name_alerts(spark: SparkSession, data_dir: str, terms: DataFrame | None = None) -> DataFrame:
+    """Which posts mention which author's screen name, or any other table of terms."""
+    posts = _posts(spark, data_dir)
+    return match_terms(posts, posts.select(F.col("author.screen_name").alias("term")) if terms is None else terms)
+
+
 def keyword_volume(spark: SparkSession, data_dir: str,
                    terms: Sequence[str] = ops.HEALTH_TERMS) -> DataFrame:
     return ops.keyword_volume(_posts(spark, data_dir), terms)
@@ -156,6 +164,13 @@ WHERE text IS NOT NULL AND list_has_any({_WORDS},
       ['food', 'nutrition', 'diet', 'healthy', 'diseasefree', 'physician'])
 """
 
+SCREEN_NAME_ALERTS_SQL = f"""
+WITH terms AS (SELECT DISTINCT lower(author.screen_name) AS text FROM posts),
+needs AS (SELECT text AS term, list_filter({_WORDS}, lambda w: w <> '') AS needs FROM terms),
+texts AS (SELECT DISTINCT id, {_WORDS} AS words FROM posts WHERE text IS NOT NULL)
+SELECT DISTINCT term, id FROM texts, needs WHERE len(needs) > 0 AND list_has_all(words, needs)
+"""
+
 ONLY_WORDS_SQL = """
 SELECT id, CASE WHEN text IS NULL THEN NULL
        ELSE array_to_string(list_filter(string_split(text, ' '), lambda x: regexp_full_match(x, '[a-zA-Z0-9]+')), ' ')

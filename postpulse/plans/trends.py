@@ -41,6 +41,11 @@ def top_topics(spark: SparkSession, data_dir: str, length: int = 60, k: int = 5)
     return ops.trends(_posts(spark, data_dir), length, 2, k)
 
 
+def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag was among the top 5, for how long, and how high it rose."""
+    return ops.trend_episodes(top_topics(spark, data_dir))
+
+
 def trend_report(spark: SparkSession, data_dir: str, length: int = 60, k: int = 5) -> DataFrame:
     """Printed report lines per window."""
     return ops.trend_report(top_topics(spark, data_dir, length, k), length)
@@ -157,6 +162,14 @@ SELECT * FROM ranked WHERE rank <= {k}
 
 TOP_TOPICS_SQL = _top_sql(60, 5)
 
+TREND_HISTORY_SQL = f"""
+SELECT tag, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
+       min(rank) AS best_rank, max(n) AS peak_n
+FROM (SELECT *, epoch_us(window_end) // 2000000 - row_number() OVER (PARTITION BY tag ORDER BY window_end) AS run
+      FROM ({TOP_TOPICS_SQL}) t) r
+GROUP BY tag, run
+"""
+
 TRENDS_BY_CREATED_AT_SQL = _top_sql(60, 5, "created_at")
 
 TREND_REPORT_SQL = _top_sql(60, 5).replace("SELECT * FROM ranked WHERE rank <= 5", """
