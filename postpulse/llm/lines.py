@@ -1,10 +1,11 @@
 """Dedup of repeated passages of lines.
 
 A text is cut into lines and sentences, long ones further at words chosen by hash, so
-that a passage is cut alike wherever it stands.  From each piece on, and up to each piece,
-the shortest stretch of at least ``PASSAGE_WORDS`` words is hashed.  Any run of pieces with
-as many words consists of such stretches, so no repeated one is missed.  All but the first
-occurrence are removed, after their bytes have been compared with it.
+that a passage is cut alike wherever it stands.  From each piece on, the shortest chunk of at
+least ``PASSAGE_WORDS`` words is looked up by a rolling hash over its pieces' hashes.  The
+first piece of any passage with as many words starts such a chunk, so no repeated one
+is missed.  All but the first occurrence are removed, after their bytes have been compared
+with it and the match has been extended over the pieces that follow.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -22,12 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from postpulse.llm.storage import short_batches
+from postpulse.llm.tokens import small_batches
 from postpulse.session import saved
 
 # A passage has over 50 words.
 PASSAGE_WORDS = 51
 # Sentences as long as a passage are cut after one word in this many.
 DIVISOR = 8
+# Any odd number and its inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 _STOP = re.compile(r"[.!?。！？\r\n](?:(?<=[。！？\r\n])\s*|\s+)")
 _WORD = re.compile(r"\S+\s*")
@@ -35,7 +41,7 @@ _WORD = re.compile(r"\S+\s*")
 _UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]")
 
 PLACES = "array<struct<start: int, length: int, first_doc: bigint, first_start: int>>"
-BODIES = PLACES.replace(">>", ", body: string>>")
+BODIES = PLACES.replace(">>", ", body: string, rest: string>>")
 
 
 def _pieces(text: str) -> tuple[list[int], list[int]]:
@@ -61,35 +67,54 @@ def _pieces(text: str) -> tuple[list[int], list[int]]:
     return [*starts, len(text)], words
 
 
-def shortest_passages(text: str | None) -> list[tuple[int, int, int]]:
-    """``(start, length, digest)`` in characters of the shortest passages from and up to each piece."""
-    starts, words = _pieces(text or "")
+def _hash(piece: str) -> int:
+    return xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass"))
+
+
+def shortest_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start, length and digest of the shortest chunk from each piece on, in characters.
+
+    A chunk's last piece counts without the white space after it.
+    """
+    owners, starts, ends, words, whole, bare = [], [], [], [], [], []
+    for owner, text in enumerate(texts):
+        cuts, counts = _pieces(text or "")
+        if sum(counts) < PASSAGE_WORDS:
+            continue
+        words += counts
+        owners += [owner] * len(counts)
+        starts += cuts[:-1]
+        for start, end in zip(cuts, cuts[1:]):
+            piece = text[start:end]
+            trimmed = piece.rstrip()
+            ends.append(start + len(trimmed))
+            bare.append(_hash(trimmed))
+            whole.append(_hash(piece))
+    owners, starts, ends, whole, bare = (np.array(c, t) for c, t in zip(
+        (owners, starts, ends, whole, bare), (np.int64, np.int32, np.int32, np.uint64, np.uint64)))
     before = np.cumsum([0, *words])
-    if before[-1] < PASSAGE_WORDS:
-        return []
-    ends = np.searchsorted(before, before + PASSAGE_WORDS).tolist()
-    firsts = (np.searchsorted(before, before - PASSAGE_WORDS, side="right") - 1).tolist()
-    runs = {(k, end) for k, end in enumerate(ends) if end < len(ends)} | {(first, k) for k, first in enumerate(firsts) if first >= 0}
-    out = []
-    for first, end in runs:
-        body = text[starts[first]:starts[end]].rstrip()
-        out.append((starts[first], len(body), xxhash.xxh64_intdigest(body.encode("utf-8", "surrogatepass")) - (1 << 63)))
-    return out
-
-
-def _passages(texts: DataFrame) -> DataFrame:
-    """``id, doc, start, length, digest`` of the shortest passages of ``texts (id, doc, text)``."""
+    last = np.searchsorted(before, before[:-1] + PASSAGE_WORDS) - 1
+    first = np.flatnonzero(last < len(owners))
+    first = first[owners[last[first]] == owners[first]]
+    last = last[first]
+    # Piece k weighs BASE ** k, so a sum of neighbours times BASE ** -first is the same at any place.
+    power, inverse = (np.cumprod(np.array([1, *[b] * len(owners)], np.uint64)) for b in (_BASE, _INVERSE))
+    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(whole * power[:-1], dtype=np.uint64)])
+    digest = (summed[last] - summed[first] + bare[last] * power[last]) * inverse[first]
+    return owners[first], starts[first], ends[last] - starts[first], digest.view(np.int64)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """``id, doc, start, length, digest`` of the shortest chunks of ``texts (id, doc, text)``."""
     schema = StructType([texts.schema["id"], StructField("doc", LongType()), StructField("start", IntegerType()),
                          StructField("length", IntegerType()), StructField("digest", LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shortest_passages(t) for t in batch.column(2).to_pylist()]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            start, length, digest = np.array([p for f in found for p in f], np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start.astype(np.int32)),
-                 pa.array(length.astype(np.int32)), pa.array(np.ascontiguousarray(digest))], names=schema.names)
+        for batch in small_batches(batches, 2):
+            owner, *found = shortest_chunks(batch.column(2).to_pylist())
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, found)],
+                                             names=schema.names)
 
     return texts.select("id", "doc", "text").mapInArrow(cut, schema)
 
@@ -118,15 +143,37 @@ def _join_spans(places: list[dict]) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _bodies(text: Column, places: Column) -> Column:
-    """``places`` with the text found there."""
+    """``places`` with the text found there, and as much of the ``rest`` as a passage can go on for."""
+    def read_one(text: str, places: list[dict]) -> Iterator[dict]:
+        cuts, words = _pieces(text)
+        before = np.cumsum([0, *words])
+        for p in places:
+            end = p["start"] + p["length"]
+            follows = min(int(np.searchsorted(cuts, end)), len(words))
+            last = min(int(np.searchsorted(before, before[follows] + PASSAGE_WORDS)), len(words))
+            yield {**p, "body": text[p["start"]:end], "rest": text[end:cuts[last]]}
+
     @F.pandas_udf(BODIES)
     def read(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([[{**p, "body": t[p["start"]:p["start"] + p["length"]]} for p in found]
-                          for t, found in zip(texts, places)], dtype=object)
+        return pd.Series([list(read_one(t, found)) for t, found in zip(texts, places)], dtype=object)
 
     return read(text, places)
 
 
+def _shared(rest: Column, first_rest: Column) -> Column:
+    """How many characters of whole pieces two texts have in common from their start."""
+    def count(rest: str, other: str) -> int:
+        common = len(commonprefix([rest, other]))
+        cuts, _ = _pieces(rest)
+        return max((end for end in (a + len(rest[a:b].rstrip()) for a, b in zip(cuts, cuts[1:])) if end <= common), default=0)
+
+    @F.pandas_udf("int")
+    def shared(rests: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([count(*pair) for pair in zip(rests, others)], dtype="int32")
+
+    return shared(rest, first_rest)
+
+
 def _read(texts: DataFrame, places: DataFrame) -> DataFrame:
     """A row per place of ``places (doc, places)``, with the text found there."""
     return (texts.join(places.hint("merge"), "doc").select("doc", F.explode(_bodies(F.col("text"), F.col("places"))).alias("c"))
@@ -151,17 +198,18 @@ def _without(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut from their texts, and ``removed_chunks``, their number.
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           count_col: str | None = "removed_chunks") -> DataFrame:
+    """``docs`` with repeated passages cut from their texts, and their number as ``count_col`` if named.
 
     The occurrence that stays is the first by document id, then by place; null ids
     come first.  Rows equal in id and text count as one document and keep the same
     passages.  Null texts stay null; a text of which nothing is left is empty.  Other
-    columns stay as they are.
+    columns stay as they are, save one called ``count_col``, which is replaced.
     """
     named = short_batches(docs).withColumn("__doc", F.xxhash64(id_col, text_col))
     texts = named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
-    found = saved(_passages(texts), "line-passages")
+    found = saved(_chunks(texts), "line-chunks")
     first = F.min(F.struct("id", "doc", "start"))
     repeated = saved(found.groupBy("digest").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
                      .select("digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start")), "line-repeats")
@@ -172,11 +220,13 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # The same stretches of the texts that hold them first.
     wanted = bodies.select(F.col("first_doc").alias("doc"), F.col("first_start").alias("start"), "length", "first_doc", "first_start").distinct()
     firsts = saved(_read(texts, wanted.groupBy("doc").agg(F.collect_list(place).alias("places")))
-                   .select("first_doc", "first_start", "length", F.col("body").alias("first_body")), "line-firsts")
+                   .select("first_doc", "first_start", "length", F.col("body").alias("first_body"), F.col("rest").alias("first_rest")),
+                   "line-firsts")
     removed = (bodies.join(firsts, ["first_doc", "first_start", "length"]).where("body = first_body")
-               .select("doc", "start", "length").distinct()
+               .select("doc", "start", (F.col("length") + _shared(F.col("rest"), F.col("first_rest"))).alias("length")).distinct()
                .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("__removed")))
     removed = saved(removed.withColumnRenamed("doc", "__doc"), "line-removals")
     joined = named.join(removed.hint("merge"), "__doc", "left")
-    return joined.select(*[_without(F.col(text_col), F.col("__removed")).alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         F.greatest(F.size("__removed"), F.lit(0)).alias("removed_chunks"))
+    count = [] if count_col is None else [F.greatest(F.size("__removed"), F.lit(0)).alias(count_col)]
+    return joined.select(*[_without(F.col(text_col), F.col("__removed")).alias(c) if c == text_col else F.col(c)
+                           for c in docs.columns if c != count_col], *count)

@@ -138,6 +138,27 @@ def test_short_runs_of_long_lines_stay_once(spark, n_lines):
     assert out == {k: own[2 * k] + (passages[k] if k < 8 else "") + own[2 * k + 1] for k in range(16)}
 
 
+def test_no_repeated_passage_is_left(spark):
+    """Against all runs of sentences with over 50 words, of texts made from shared and own sentences."""
+    draw = random.Random(21)
+    sentence = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(draw.randint(1, 25))) + "."
+    shared = [[sentence() for _ in range(draw.randint(3, 12))] for _ in range(6)]
+    made = [[s for _ in range(3) for s in [sentence(), *draw.choice(shared), sentence()]] for _ in range(30)]
+    docs = documents(spark, [draw.choice([" ", "\n"]).join(t) for t in made]).withColumn("removed_chunks", F.lit("clash"))
+    out = lines.remove_repeated_chunks(docs)
+    assert out.columns.count("removed_chunks") == 1
+    seen, kept = set(), Counter()
+    for text in (r.text for r in out.orderBy("doc_id").collect()):
+        left = text.split(".")[:-1]
+        kept.update(s.strip() for s in left)
+        runs = {text_run for a in range(len(left)) for b in range(a + 1, len(left) + 1)
+                if len((text_run := ".".join(left[a:b])).split()) > 50}
+        assert not runs & seen
+        seen |= runs
+    # Nothing is lost: every sentence still stands somewhere, and own ones stay.
+    assert set(kept) == {s[:-1] for t in made for s in t}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://x/\n", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", "é" * 9)],
                                   "page_id bigint, url string, html string")
