@@ -21,7 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier document holds."""
-    return _measured(lines.remove_repeated_chunks(docs).select(docs.columns))
+    return _measured(lines.remove_repeated_chunks(docs, count_col=None))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
