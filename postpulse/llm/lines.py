@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from os.path import commonprefix
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _STOP = re.compile(r"[.!?。！？\r\n](?:(?<=[。！？\r\n])\s*|\s+)")
 _WORD = re.compile(r"\S+\s*")
+_REST = re.compile(rf"\s*(?:\S+\s*){{0,{PASSAGE_WORDS}}}")
 # Scripts without spaces between words; two characters count as a word.
 _UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]")
 
@@ -71,12 +72,16 @@ def _hash(piece: str) -> int:
     return xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass"))
 
 
+# White space between pieces is nearly always one of a few strings.
+_gap_hash = lru_cache(maxsize=1024)(_hash)
+
+
 def shortest_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, start, length and digest of the shortest chunk from each piece on, in characters.
 
     A chunk's last piece counts without the white space after it.
     """
-    owners, starts, ends, words, whole, bare = [], [], [], [], [], []
+    owners, starts, ends, words, bare, gaps = [], [], [], [], [], []
     for owner, text in enumerate(texts):
         cuts, counts = _pieces(text or "")
         if sum(counts) < PASSAGE_WORDS:
@@ -89,9 +94,9 @@ def shortest_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np
             trimmed = piece.rstrip()
             ends.append(start + len(trimmed))
             bare.append(_hash(trimmed))
-            whole.append(_hash(piece))
-    owners, starts, ends, whole, bare = (np.array(c, t) for c, t in zip(
-        (owners, starts, ends, whole, bare), (np.int64, np.int32, np.int32, np.uint64, np.uint64)))
+            gaps.append(_gap_hash(piece[len(trimmed):]))
+    owners, starts, ends, bare, gaps = (np.array(c, t) for c, t in zip(
+        (owners, starts, ends, bare, gaps), (np.int64, np.int32, np.int32, np.uint64, np.uint64)))
     before = np.cumsum([0, *words])
     last = np.searchsorted(before, before[:-1] + PASSAGE_WORDS) - 1
     first = np.flatnonzero(last < len(owners))
@@ -99,7 +104,7 @@ def shortest_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np
     last = last[first]
     # Piece k weighs BASE ** k, so a sum of neighbours times BASE ** -first is the same at any place.
     power, inverse = (np.cumprod(np.array([1, *[b] * len(owners)], np.uint64)) for b in (_BASE, _INVERSE))
-    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(whole * power[:-1], dtype=np.uint64)])
+    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum((bare + gaps) * power[:-1], dtype=np.uint64)])
     digest = (summed[last] - summed[first] + bare[last] * power[last]) * inverse[first]
     return owners[first], starts[first], ends[last] - starts[first], digest.view(np.int64)
 
@@ -143,35 +148,32 @@ def _join_spans(places: list[dict]) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _bodies(text: Column, places: Column) -> Column:
-    """``places`` with the text found there, and as much of the ``rest`` as a passage can go on for."""
-    def read_one(text: str, places: list[dict]) -> Iterator[dict]:
-        cuts, words = _pieces(text)
-        before = np.cumsum([0, *words])
-        for p in places:
-            end = p["start"] + p["length"]
-            follows = min(int(np.searchsorted(cuts, end)), len(words))
-            last = min(int(np.searchsorted(before, before[follows] + PASSAGE_WORDS)), len(words))
-            yield {**p, "body": text[p["start"]:end], "rest": text[end:cuts[last]]}
-
+    """``places`` with the text found there, and the ``rest``: as many words after it as a passage has."""
     @F.pandas_udf(BODIES)
     def read(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([list(read_one(t, found)) for t, found in zip(texts, places)], dtype=object)
+        return pd.Series([[{**p, "body": t[p["start"]:(end := p["start"] + p["length"])], "rest": _REST.match(t, end)[0]} for p in found]
+                          for t, found in zip(texts, places)], dtype=object)
 
     return read(text, places)
 
 
-def _shared(rest: Column, first_rest: Column) -> Column:
-    """How many characters of whole pieces two texts have in common from their start."""
-    def count(rest: str, other: str) -> int:
-        common = len(commonprefix([rest, other]))
-        cuts, _ = _pieces(rest)
-        return max((end for end in (a + len(rest[a:b].rstrip()) for a, b in zip(cuts, cuts[1:])) if end <= common), default=0)
+def shared_sentences(rest: str, other: str) -> int:
+    """Characters of the lines and sentences that two texts have in common from their start."""
+    low, high = 0, min(len(rest), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if rest[low:middle] == other[low:middle] else (low, middle - 1)
+    if low == len(rest):
+        return len(rest.rstrip())
+    return max((len(rest[:m.end()].rstrip()) for m in _STOP.finditer(rest, 0, low)), default=0)
+
 
+def _shared(rest: Column, other: Column) -> Column:
     @F.pandas_udf("int")
     def shared(rests: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([count(*pair) for pair in zip(rests, others)], dtype="int32")
+        return pd.Series(list(map(shared_sentences, rests, others)), dtype="int32")
 
-    return shared(rest, first_rest)
+    return shared(rest, other)
 
 
 def _read(texts: DataFrame, places: DataFrame) -> DataFrame:
