@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from postpulse.llm.storage import short_batches
 from postpulse.llm.tokens import small_batches
 from postpulse.session import saved
 
@@ -36,7 +37,7 @@ MODEL_WORDS = 1 << 20
 SMOOTHING = 0.1
 END = b"\n"
 _CACHE_BITS = 21
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
 
 # Nodes of at least this depth are worked with apart by their last bytes; there are few others.
 SPLIT_DEPTH = 2
@@ -220,6 +221,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     texts every bit has probability one half.  Other columns are not read.
     """
     spark = docs.sparkSession
+    docs = short_batches(docs)
     counts = saved(tally(docs.where(training).select(text_col)), "score-tally")
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
