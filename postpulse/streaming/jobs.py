@@ -24,6 +24,7 @@ from postpulse.operators.trends import window_lines
 from postpulse.schema import POSTS_SCHEMA
 from postpulse.sinks import files
 from postpulse.session import settings
+from postpulse.sources.growing import follow_posts
 from postpulse.sources.posts import read_posts_stream, stream_reader
 from postpulse.streaming.rings import STATE_STORE, rank_reports, trend_parts
 
@@ -276,6 +277,14 @@ def start_records(spark: SparkSession, posts_path: str, out_dir: str, checkpoint
     return _trigger(writer, available_now, interval).start()
 
 
+def start_following(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, available_now: bool = False,
+                    interval: str | None = None) -> StreamingQuery:
+    """Appends each post of feed files that keep growing to ``<out_dir>/posts``, stamped with its arrival."""
+    writer = (follow_posts(spark, feed_dir).writeStream.format("parquet").option("path", f"{out_dir}/posts")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_preview(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str, rows: int = 10,
                   max_files: int | None = None, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Shows the first ``rows`` posts of each micro-batch on the console and keeps
