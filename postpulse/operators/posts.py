@@ -51,6 +51,21 @@ def batch_post_counts(posts: DataFrame, interval: int = 1) -> DataFrame:
             .groupBy("batch_time").agg(F.count(F.lit(1)).alias("posts")))
 
 
+def delivery_ledger(posts: DataFrame, archive_terms: Sequence[str] = HEALTH_TERMS, interval: int = 5) -> DataFrame:
+    """Per arrival slot and post id: deliveries, those that the archive keeps, and their hashtags."""
+    return (posts.select(slot_end("arrived_at", interval).alias("batch_time"), "id", F.coalesce(F.array_size(tx.space_hashtags("text")), F.lit(0)).alias("n"),
+                         tx.matches_any_term("text", list(archive_terms)).alias("kept"))
+            .groupBy("batch_time", "id")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_if("kept").alias("archived"), F.sum("n").alias("tags")))
+
+
+def ledger_totals(ledger: DataFrame) -> DataFrame:
+    """Totals per arrival slot of ledgers from any number of batches; an id counts as one document."""
+    sums = [F.sum(c).alias(c) for c in ("posts", "archived", "tags")]
+    return (ledger.groupBy("batch_time", "id").agg(*sums).groupBy("batch_time").agg(F.count(F.lit(1)).alias("documents"), *sums)
+            .select("batch_time", "posts", "documents", "archived", "tags"))
+
+
 def latest_versions(posts: DataFrame) -> DataFrame:
     """One row per id: the delivery with the greatest ``arrived_at``, then the
     greatest ``retweet_count``.  ``max_by`` combines map-side, so an id delivered

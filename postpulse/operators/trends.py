@@ -38,7 +38,8 @@ def hashtag_tokens(posts: DataFrame, time_col: str = "arrived_at") -> DataFrame:
             .where(F.col("tag").startswith("#")))
 
 
-def _slot_counts(tags: DataFrame, time_col: str, slot: int) -> DataFrame:
+def slot_counts(tags: DataFrame, time_col: str, slot: int) -> DataFrame:
+    """``slot_us, tag, c``: occurrences of each tag per slot of ``slot`` seconds."""
     us = F.unix_micros(F.col(time_col))
     slot_us = slot * _MICROS
     return (tags
@@ -56,8 +57,12 @@ def windowed_tag_counts(tags: DataFrame, length: int = 60, slide: int = 2,
     """
     if length <= 0 or slide <= 0:
         raise ValueError("window length and slide must be positive")
-    slot = math.gcd(length, slide)
-    counts = _slot_counts(tags, time_col, slot)
+    return counts_in_windows(slot_counts(tags, time_col, math.gcd(length, slide)), length, slide)
+
+
+def counts_in_windows(counts: DataFrame, length: int, slide: int, slot: int | None = None) -> DataFrame:
+    """Adds up ``slot_counts`` for every window that holds them."""
+    slot = slot or math.gcd(length, slide)
     # A slot [b, b + slot) lies in window s (a multiple of slide) exactly when
     # s <= b and s + length > b; such starts are b - k*slot, k = 0..length/slot-1,
     # kept when they are multiples of slide.

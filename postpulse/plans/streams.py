@@ -242,11 +242,8 @@ def fan_out_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles, lexicon = _models(spark, data_dir)
     posts_path = table_path(data_dir, "posts")
     run = new_run_dir(spark, "fan_out")
-    trends_q = jobs.start_trends(spark, posts_path, run, f"{run}/_checkpoints/trends", lengths=(30, 10),
-                                 k=10, print_reports=False, available_now=True)
-    listing_q = jobs.start_listings(spark, posts_path, run, f"{run}/_checkpoints/listings", messages=True,
-                                    profiles=profiles, lexicon=lexicon, available_now=True)
-    jobs.await_all([trends_q, listing_q])
+    jobs.start_listings(spark, posts_path, run, f"{run}/_checkpoints/listings", messages=True, trend_lengths=(30, 10),
+                        profiles=profiles, lexicon=lexicon, available_now=True).awaitTermination()
     outputs = [
         ("trends", files.read_trends(spark, f"{run}/trends")),
         ("records", files.read_records(spark, f"{run}/records")),
@@ -259,3 +256,25 @@ def fan_out_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def feed_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a job that serves archive, search index, messages and trends from one read."""
+    run = new_run_dir(spark, "feed_hub")
+    jobs.start_hub(spark, table_path(data_dir, "posts"), run, f"{run}/_checkpoints/hub", *_models(spark, data_dir),
+                   available_now=True).awaitTermination()
+    return jobs.read_ledger(spark, run)
+
+
+FEED_HUB_SQL = """
+WITH rows AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // 5000000 + 1) * 5000000) AS batch_time, id,
+         coalesce(len(list_filter(string_split(text, ' '), lambda p: starts_with(p, '#'))), 0) AS tags,
+         coalesce(list_has_any(regexp_split_to_array(lower(text), '[^\\p{L}\\p{N}_]+'),
+                               ['food', 'nutrition', 'diet', 'healthy', 'diseasefree', 'physician']), false) AS kept
+  FROM posts
+)
+SELECT batch_time, count(*) AS posts, count(DISTINCT id) AS documents, count(*) FILTER (kept) AS archived,
+       sum(tags)::bigint AS tags
+FROM rows GROUP BY batch_time
+"""

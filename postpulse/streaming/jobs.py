@@ -27,6 +27,7 @@ from postpulse.session import settings
 from postpulse.sources.growing import follow_posts
 from postpulse.sources.posts import read_posts_stream, stream_reader
 from postpulse.streaming.rings import STATE_STORE, rank_reports, trend_parts
+from postpulse.streaming.windows import write_closed_windows
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -95,11 +96,12 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
 
 
 def start_listings(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str,
-                   terms: Sequence[str] = (), messages: bool = False, profiles: DataFrame | None = None,
+                   terms: Sequence[str] = (), messages: bool = False, trend_lengths: Sequence[int] = (), profiles: DataFrame | None = None,
                    lexicon: DataFrame | None = None, max_files: int | None = None, available_now: bool = False,
                    interval: str | None = None) -> StreamingQuery:
     """Stateless outputs of every post, from one read: the JSON record, the
-    author line and the position; with ``messages``, the enrichment message."""
+    author line and the position; with ``messages``, the enrichment message; with
+    ``trend_lengths``, the top 10 hashtags of windows as they close."""
     posts = post_ops.track_keywords(read_posts_stream(spark, posts_path, max_files_per_trigger=max_files), terms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -219,6 +221,42 @@ def start_sentiment_feed(spark: SparkSession, posts_path: str, out_dir: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+# --- all outputs from one read ----------------------------------------------
+
+def start_hub(spark: SparkSession, posts_path: str, out_dir: str, checkpoint: str, profiles: DataFrame, lexicon: DataFrame,
+              archive_terms: Sequence[str] = post_ops.HEALTH_TERMS, index: str = "posts", max_files: int | None = None,
+              available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Serves the archive, the search index, messages, trends and a ledger from one read of the posts.
+
+    Every output of a micro-batch goes to its own ``batch_id`` folder below ``<out_dir>/archive``,
+    ``bulk``, ``messages``, ``trends`` and ``ledger``.  A replayed batch rewrites those folders, so
+    a restart neither loses nor repeats anything in any of them.
+    """
+    profiles, lexicon = load_models(profiles, lexicon)
+    posts = read_posts_stream(spark, posts_path, max_files_per_trigger=max_files)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        files.write_archive(archive_stream(batch, archive_terms).drop("line"), f"{out_dir}/archive/batch_id={batch_id}")
+        docs = enrich_ops.enrich_posts(batch, profiles, lexicon, keep=("arrived_at",)).persist()
+        files.publish_messages(enrich_ops.enrichment_messages(docs), f"{out_dir}/messages", batch_id=batch_id)
+        latest = docs.groupBy("id").agg(F.max_by(F.struct(*docs.columns), F.struct("arrived_at", "retweet")).alias("doc"))
+        files.write_index_documents(latest.select("doc.*"), f"{out_dir}/bulk", index, batch_id, version="arrived_at")
+        write_closed_windows(batch, batch_id, out_dir)
+        post_ops.delivery_ledger(batch, archive_terms).write.mode("overwrite").parquet(f"{out_dir}/ledger/batch_id={batch_id}")
+        docs.unpersist()
+        batch.unpersist()
+
+    writer = posts.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per 5 s of arrival, what the hub handed to each output."""
+    return post_ops.ledger_totals(files.read_or_empty(
+        spark, f"{out_dir}/ledger", "batch_time timestamp, id bigint, posts bigint, archived bigint, tags bigint"))
+
+
 # --- sentiment per minute ----------------------------------------------------
 
 def sentiment_minutes_stream(posts: DataFrame, lexicon: DataFrame, delay: int = 10) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (streams.topic_monitor, T.TOPIC_MONITOR_SQL),
     (streams.sliding_trends_stream, T.SLIDING_TRENDS_STREAM_SQL),
     (streams.write_trends, T.WRITE_TRENDS_SQL),
+    (streams.feed_hub, streams.FEED_HUB_SQL),
     (streams.live_trend_reports, T.LIVE_TREND_REPORTS_SQL),
 ]
 
