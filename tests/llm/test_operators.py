@@ -118,6 +118,31 @@ def test_mix_meets_its_targets(spark, texts):
     assert mixing.mixed_sizes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_mix_does_not_depend_on_file_splits(spark, texts):
+    docs = documents(spark, texts * 3)
+    some, many = ([sorted(map(str, rows.collect())) for rows in (mixing.mixed_sizes(d), mixing.mix_documents(d))]
+                  for d in (docs.coalesce(1), docs.repartition(13)))
+    assert some == many
+
+
+def test_small_sources_meet_their_targets(spark):
+    """Targets are compared with filling sources by weight, a little at a time, up to three times their size."""
+    words = {"a": 10, "b": 400, "c": 3, None: 90}
+    docs = spark.createDataFrame([(k, "w " * n, source) for k, (source, n) in enumerate(words.items())], "doc_id int, text string, source string")
+    target, step = dict.fromkeys(words, 0.0), 0.01
+    weight = dict(zip(["a", "b", "c", None], [5, 2, 1, 5]))
+    left = float(sum(words.values()))
+    while left > 1e-6:
+        room = {s: weight[s] for s in words if target[s] < 3 * words[s] - 1e-9}
+        part = min(left, step * sum(room.values()))
+        for s, w in room.items():
+            target[s] = min(3 * words[s], target[s] + part * w / sum(room.values()))
+        left = sum(words.values()) - sum(target.values())
+    for row in mixing.mixed_sizes(docs).collect():
+        assert row.target == pytest.approx(target[row.source], abs=0.1)
+        assert abs(row.taken - row.target) <= 2
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "".join(f"shared line {k}\n" for k in range(30))
     docs = documents(spark, [passage + "own end", "own start\n" + passage, None, "", "a single line", "a single line"])
