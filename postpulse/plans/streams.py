@@ -139,7 +139,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     schema = "id bigint, user string, created_at string, location string, text string, " \
              "hashtags array<string>, retweet bigint, language string, sentiment string"
-    return files.read_records(spark, f"{run}/snapshot", schema=schema)
+    return files.read_snapshot(spark, f"{run}/snapshot", schema)
 
 
 def write_index_documents(spark: SparkSession, data_dir: str, index: str = "posts") -> DataFrame:

@@ -103,3 +103,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if err.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
+
+
+def swap_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file in one step: readers see the old content or the new one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target, draft = hadoop.Path(path), hadoop.Path(f"{path}-{uuid.uuid4().hex}")
+    out = draft.getFileSystem(conf).create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, target, replace)

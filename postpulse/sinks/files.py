@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from postpulse.functions.formats import delimited_record
 from postpulse.schema import ARCHIVE_BATCH_SCHEMA, DOC_COLUMNS, POSTS_SCHEMA, TREND_SCHEMA
-from postpulse.session import path_exists
+from postpulse.session import path_exists, swap_file
 
 # Timestamps in JSON output keep their microseconds.
 JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -115,10 +115,27 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType = POSTS_SC
     return read_or_empty(spark, path, schema, "json", {"timestampFormat": JSON_TIME})
 
 
+def _current_snapshot(spark: SparkSession, path: str) -> str | None:
+    """Which of the two copies in ``path`` holds the snapshot."""
+    pointer = f"{path}/current"
+    return spark.read.text(pointer).first()[0] if path_exists(spark, pointer) else None
+
+
 def write_snapshot(docs: DataFrame, path: str) -> None:
-    """Overwrites one fixed folder with these documents as JSON lines."""
-    docs.write.mode("overwrite").option("ignoreNullFields", "false").option(
-        "timestampFormat", JSON_TIME).json(path)
+    """Replaces the snapshot in one fixed folder with these documents, as JSON lines.
+
+    The folder holds two copies and the name of the current one, which changes last: a
+    reader sees the old documents or the new ones, and never none.
+    """
+    spark = docs.sparkSession
+    copy = "b" if _current_snapshot(spark, path) == "a" else "a"
+    docs.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampFormat", JSON_TIME).json(f"{path}/{copy}")
+    swap_file(spark, f"{path}/current", copy)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The current snapshot; empty before the first one."""
+    return read_records(spark, f"{path}/{_current_snapshot(spark, path)}", schema)
 
 
 # --- bulk-load lines ---------------------------------------------------------
