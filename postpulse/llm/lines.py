@@ -212,11 +212,13 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     named = short_batches(docs).withColumn("__doc", F.xxhash64(id_col, text_col))
     texts = named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
     found = saved(_chunks(texts), "line-chunks")
-    first = F.min(F.struct("id", "doc", "start"))
-    repeated = saved(found.groupBy("digest").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
-                     .select("digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start")), "line-repeats")
+    # Most chunks stand once.  Counting them needs their digests alone.
+    repeated = found.groupBy("digest").count().where("count > 1").select("digest")
+    again = saved(found.join(repeated, "digest"), "line-repeats")
+    first = again.groupBy("digest").agg(F.min(F.struct("id", "doc", "start")).alias("first")).select(
+        "digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
     place = F.struct("start", "length", "first_doc", "first_start")
-    places = (found.join(repeated, "digest").where("doc != first_doc or start != first_start")
+    places = (again.join(first, "digest").where("doc != first_doc or start != first_start")
               .groupBy("doc").agg(F.collect_set(place).alias("places")).select("doc", _joined(F.col("places")).alias("places")))
     bodies = saved(_read(texts, places), "line-bodies")
     # The same stretches of the texts that hold them first.
