@@ -212,11 +212,12 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     named = short_batches(docs).withColumn("__doc", F.xxhash64(id_col, text_col))
     texts = named.select(F.col(id_col).alias("id"), F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
     found = saved(_chunks(texts), "line-chunks")
-    # Most chunks stand once.  Counting them needs their digests alone.
-    repeated = found.groupBy("digest").count().where("count > 1").select("digest")
+    # Most chunks stand once.  Counting them needs their digests alone.  What is joined by digest is
+    # written first: Spark then splits a passage that very many documents share.
+    repeated = saved(found.groupBy("digest").count().where("count > 1").select("digest"), "line-digests")
     again = saved(found.join(repeated, "digest"), "line-repeats")
-    first = again.groupBy("digest").agg(F.min(F.struct("id", "doc", "start")).alias("first")).select(
-        "digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
+    first = saved(again.groupBy("digest").agg(F.min(F.struct("id", "doc", "start")).alias("first")).select(
+        "digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start")), "line-first-places")
     place = F.struct("start", "length", "first_doc", "first_start")
     places = (again.join(first, "digest").where("doc != first_doc or start != first_start")
               .groupBy("doc").agg(F.collect_set(place).alias("places")).select("doc", _joined(F.col("places")).alias("places")))
