@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import formats, text as tx
-from postpulse.operators import influence, search
+from postpulse.operators import influence, search, threads
 from postpulse.operators import posts as ops
 from postpulse.operators.alerts import match_terms
 from postpulse.operators.trends import hashtag_tokens
@@ -92,6 +92,11 @@ def reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reply_edges(_posts(spark, data_dir))
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversation that each post belongs to, and its place in it."""
+    return threads.conversation_threads(_posts(spark, data_dir))
+
+
 def screen_name_alerts(spark: SparkSession, data_dir: str, terms: DataFrame | None = None) -> DataFrame:
     """Which posts mention which author's screen name, or any other table of terms."""
     posts = _posts(spark, data_dir)
@@ -171,6 +176,29 @@ texts AS (SELECT DISTINCT id, {_WORDS} AS words FROM posts WHERE text IS NOT NUL
 SELECT DISTINCT term, id FROM texts, needs WHERE len(needs) > 0 AND list_has_all(words, needs)
 """
 
+CONVERSATION_THREADS_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT id, created_at, author.id AS author, in_reply_to_user_id AS reply_to, retweeted_status.id AS retweet_of
+  FROM posts
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, retweet_count DESC, created_at DESC,
+    in_reply_to_user_id DESC NULLS LAST, retweeted_status.id DESC NULLS LAST, author.id DESC NULLS LAST) = 1
+),
+parents AS (
+  SELECT c.id, p.id AS parent_id FROM latest c JOIN latest p ON p.id = c.retweet_of
+  WHERE (p.created_at, p.id) < (c.created_at, c.id)
+  UNION ALL
+  SELECT c.id, p.id FROM latest c JOIN latest p ON p.author = c.reply_to
+  WHERE c.retweet_of IS NULL AND (p.created_at, p.id) < (c.created_at, c.id)
+  QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY p.created_at DESC, p.id DESC) = 1
+),
+threads AS (
+  SELECT id, NULL::bigint AS parent_id, id AS root_id, 0 AS depth FROM latest WHERE id NOT IN (SELECT id FROM parents)
+  UNION ALL
+  SELECT p.id, p.parent_id, t.root_id, t.depth + 1 FROM parents p JOIN threads t ON t.id = p.parent_id
+)
+SELECT id, parent_id, root_id, depth FROM threads
+"""
+
 ONLY_WORDS_SQL = """
 SELECT id, CASE WHEN text IS NULL THEN NULL
        ELSE array_to_string(list_filter(string_split(text, ' '), lambda x: regexp_full_match(x, '[a-zA-Z0-9]+')), ' ')
