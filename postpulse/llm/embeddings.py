@@ -52,14 +52,15 @@ def _unit_rows(vectors: list, width: int) -> np.ndarray:
 def _place(distinct: DataFrame, centroids: np.ndarray, reach: float) -> DataFrame:
     """Each vector's row in its ``cell`` and one in every cell it visits."""
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        squares = (centroids ** 2).sum(axis=1)
+        apart = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * centroids @ centroids.T))
         for batch in batches:
             if batch.empty:
                 continue
             cosines = _unit_rows(batch["vector"], centroids.shape[1]) @ centroids.T
             home = np.argmax(cosines, axis=1)
-            apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)[home]
             depth = cosines[np.arange(len(home)), home][:, None] - cosines
-            visits = depth <= reach * apart + 1e-9
+            visits = depth <= reach * apart[home] + 1e-7
             visits[np.arange(len(home)), home] = False
             batch["home"] = home
             batch["visits"] = [np.flatnonzero(v) for v in visits]

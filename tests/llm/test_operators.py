@@ -105,6 +105,26 @@ def test_vectors_link_by_cosine(spark):
     assert embeddings.similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_links_over_several_cells_and_blocks_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 25)
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    draw = np.random.default_rng(12)
+    centres = draw.normal(size=(40, 5))
+    vectors = (centres[draw.integers(0, 40, 400)] + draw.normal(size=(400, 5)) * 0.12).round(3)
+    labels = draw.integers(0, 2, 400)
+    rows = [(k, v.tolist(), int(label)) for k, (v, label) in enumerate(zip(vectors, labels))]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= embeddings.THRESHOLD) & (labels[:, None] == labels) & ~np.eye(400, dtype=bool)
+    root = np.arange(400)
+    while True:
+        lower = np.minimum(root, np.where(linked, root, 400).min(axis=1))
+        if (lower == root).all():
+            break
+        root = lower
+    got = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (int(linked[k].sum()), int(root[k])) for k in range(400)}
+
+
 def test_mix_meets_its_targets(spark, texts):
     rows = mixing.mixed_sizes(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
