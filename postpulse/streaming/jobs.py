@@ -58,7 +58,7 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
     batch id (a replayed batch rewrites its own folder); with ``by_window``, they are also saved
     by window through :func:`postpulse.sinks.files.write_trends`.  Report lines, those
     of windows without hashtags included, go to ``<out_dir>/reports``, those of first reports to
-    ``<out_dir>/first_reports`` and, when asked, to the console; the header line of final windows
+    ``<out_dir>/first_reports``.  When asked, the console shows each window once.  The header line of final windows
     whose length is in ``header_lengths`` is published as a message.
 
     Only posts that match the tracked terms give hashtags.  They alone tell how far time
@@ -72,7 +72,7 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         reports = rank_reports(batch, k).persist()
-        final = reports.where("final").drop("final")
+        final = reports.where("final").drop("final", "again")
         trends = final.where("tag IS NOT NULL")
         trends.write.mode("overwrite").parquet(f"{out_dir}/trends/batch_id={batch_id}")
         if by_window:
@@ -82,7 +82,7 @@ def start_trends(spark: SparkSession, posts_path: str, out_dir: str, checkpoint:
         first = report_lines(reports.where("NOT final"))
         first.write.mode("overwrite").parquet(f"{out_dir}/first_reports/batch_id={batch_id}")
         if print_reports:
-            for row in first.orderBy("window_end", "window_length", "line_no").toLocalIterator():
+            for row in report_lines(reports.where("NOT again")).orderBy("window_end", "window_length", "line_no").toLocalIterator():
                 print(row.line)
         if header_lengths:
             headers = lines.where(F.col("line_no") == 0).where(F.col("window_length").isin(*header_lengths))

@@ -28,7 +28,7 @@ from postpulse.functions.text import space_hashtags
 PARTS = 32
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
-_OUTPUT = "final boolean, window_length int, window_end bigint, tag string, n bigint, part_topics bigint"
+_OUTPUT = "final boolean, again boolean, window_length int, window_end bigint, tag string, n bigint, part_topics bigint"
 _NEVER = -(1 << 62)
 
 
@@ -98,13 +98,14 @@ class TrendRings(StatefulProcessor):
         now = timerValues.getCurrentWatermarkInMs() // 1000
         newest, closed = (max(mark, at // self._slide * self._slide)
                           for mark, at in ((reported, now), (settled, now - self._delay)))
-        final = range(max(settled, start) + self._slide, closed + 1, self._slide)
-        first = range(max(reported, start, closed) + self._slide, newest + 1, self._slide)
-        out = [*self._windows(ring, final, True, key[0] == 0), *self._windows(ring, first, False, key[0] == 0)]
+        # Windows reported before, windows that close at once, and windows that stay open.
+        bounds = [max(settled, start), max(settled, start, min(closed, reported)), max(start, reported, closed), newest]
+        out = [rows for low, high, final, again in ((*bounds[:2], True, True), (bounds[1], closed, True, False), (*bounds[2:], False, False))
+               for rows in self._windows(ring, range(low + self._slide, high + 1, self._slide), final, again, key[0] == 0)]
         self._save(ring[ring["slot"] >= closed + self._slide - max(self._lengths)], start, newest, closed)
         return iter(out)
 
-    def _windows(self, ring: pd.DataFrame, ends: range, final: bool, mark_quiet: bool) -> Iterator[pd.DataFrame]:
+    def _windows(self, ring: pd.DataFrame, ends: range, final: bool, again: bool, mark_quiet: bool) -> Iterator[pd.DataFrame]:
         """Rows of the windows that end at ``ends``; with ``mark_quiet``, one without a tag where there is none."""
         for length in self._lengths if len(ends) else ():
             parts = []
@@ -115,8 +116,8 @@ class TrendRings(StatefulProcessor):
                     parts.append(([end], [None], [0], [0]))
             if parts:
                 end, tags, n, topics = (np.concatenate(column) for column in zip(*parts))
-                yield pd.DataFrame({"final": final, "window_length": np.int32(length), "window_end": end.astype("int64"),
-                                    "tag": tags, "n": n.astype("int64"), "part_topics": topics.astype("int64")})
+                yield pd.DataFrame({"final": final, "again": again, "window_length": np.int32(length),
+                                    "window_end": end.astype("int64"), "tag": tags, "n": n.astype("int64"), "part_topics": topics.astype("int64")})
 
 
 def slot_counts(posts: DataFrame, slot: int, time_col: str, counted: Column | None = None) -> DataFrame:
@@ -148,9 +149,10 @@ def slot_counts(posts: DataFrame, slot: int, time_col: str, counted: Column | No
 
 def trend_parts(posts: DataFrame, lengths: Sequence[int], slide: int = 2, delay: int = 10, k: int | None = 10,
                 time_col: str = "arrived_at", counted: Column | None = None) -> DataFrame:
-    """The stream of every window's best tags by part: ``final, window_length, window_end, tag, n, part_topics``.
+    """The stream of every window's best tags by part: ``final, again, window_length, window_end, tag, n,
+    part_topics``.
 
-    All rows of a report come in one micro-batch.  Without ``k``, these are the counts of all tags.
+    All rows of a report come in one micro-batch; ``again`` marks those of windows reported before.  Without ``k``, these are the counts of all tags.
     Posts count in each window that is still open when they arrive, however late.
     """
     # Posts are late for Spark only once every window that holds them has had its final report:
@@ -168,10 +170,10 @@ def trend_parts(posts: DataFrame, lengths: Sequence[int], slide: int = 2, delay:
 def rank_reports(parts: DataFrame, k: int) -> DataFrame:
     """Reports ranked from the parts of a micro-batch: tags of rank 1 to ``k`` with the window's
     number of tags.  A window without tags keeps one row, without a tag and with a total of 0."""
-    window = Window.partitionBy("final", "window_length", "window_end")
+    window = Window.partitionBy("final", "again", "window_length", "window_end")
     best_first = window.orderBy(F.col("tag").isNull(), F.col("n").desc(), F.col("tag").asc())
     start = F.col("window_end") - F.make_dt_interval(secs=F.col("window_length"))
-    return (parts.select("final", "window_length", start.alias("window_start"), "window_end",
+    return (parts.select("final", "again", "window_length", start.alias("window_start"), "window_end",
                          F.row_number().over(best_first).alias("rank"), "tag", "n",
                          F.sum("part_topics").over(window).alias("total_topics"))
             .where((F.col("rank") <= k) & (F.col("tag").isNotNull() | (F.col("total_topics") == 0))))
