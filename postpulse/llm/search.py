@@ -9,34 +9,33 @@ cannot reach its k-th best.  Scores use global statistics, so shards' results me
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import short_batches
 from postpulse.llm.tokens import small_batches
-from postpulse.session import saved
+from postpulse.session import new_run_dir, saved, settings
 
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 32
 # Blocks that are scored to learn what the others must reach.
 FIRST_BLOCKS = 32
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 # Terms of queries, about, that are sent to all shards at a time.
-QUERY_BLOCK = 1_000_000
+QUERY_BLOCK = 4_000_000
+# Results that a task hands on at a time.
+RESULT_ROWS = 100_000
 
-INDEX = "shard bigint, term bigint, docs array<bigint>, counts array<int>"
-FOUND = "query_id bigint, doc_id bigint, score double"
-
-
-_INDEX_ARROW = pa.schema([("shard", pa.int64()), ("term", pa.int64()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+INDEX = "ids array<bigint>, lengths array<int>, terms array<bigint>, sizes array<int>, docs array<int>, counts array<int>"
+QUERIES = "query_id bigint, terms array<bigint>"
+FOUND = "terms_key bigint, doc_id bigint, score double"
 
 
 def _count_terms(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,8 +49,8 @@ def _count_terms(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarra
     return batch.column(0).cast(pa.int64()), lengths, terms[pairs % width], pairs // width, n
 
 
-def _posting_lists(shard: int, counted: list[tuple]) -> pa.RecordBatch:
-    """A shard's index rows, from its batches' terms."""
+def _posting_lists(counted: list[tuple]) -> pa.RecordBatch:
+    """A shard's index row, from its batches' terms."""
     ids, lengths, terms, places, n = zip(*counted)
     firsts = np.cumsum([0, *map(len, ids)])
     ids, lengths, terms, n = pa.concat_arrays(ids), np.concatenate(lengths), np.concatenate(terms), np.concatenate(n)
@@ -62,96 +61,109 @@ def _posting_lists(shard: int, counted: list[tuple]) -> pa.RecordBatch:
     by_term = np.lexsort((places, terms))
     terms, places, n = terms[by_term], places[by_term], n[by_term]
     starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
-    ends = pa.array(np.concatenate([starts, [len(terms), len(terms) + len(ids)]]).astype(np.int32))
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(starts) + 1, shard)), pa.concat_arrays([pa.array(terms[starts]), pa.nulls(1, pa.int64())]),
-        pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array(places), ids.take(pa.array(order))])),
-        pa.ListArray.from_arrays(ends, pa.array(np.concatenate([n, lengths[order]]).astype(np.int32)))], schema=_INDEX_ARROW)
+    columns = {"ids": ids.take(pa.array(order)), "lengths": pa.array(lengths[order].astype(np.int32)), "terms": pa.array(terms[starts]),
+               "sizes": pa.array(np.diff(starts, append=len(terms)).astype(np.int32)),
+               "docs": pa.array(places.astype(np.int32)), "counts": pa.array(n.astype(np.int32))}
+    return pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in columns.items()})
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Posting lists ``shard, term, docs, counts``; ``docs`` are places in the shard.
+    """One row per shard of documents, each in a file of its own: their ``ids``, in order, and ``lengths``; and the
+    ``terms`` with the ``sizes`` of their posting lists, which lie end to end in ``docs`` (places in the shard) and ``counts``.
 
-    A shard's row with null ``term`` lists its documents' ids and lengths, in order of
-    id.  Terms are hashes of words; A-Z is lower-cased.  A null text has no terms.
+    Terms are hashes of words; A-Z is lower-cased.  A null text has no terms.
     """
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, counted, size = count(TaskContext.get().partitionId() << 24), [], 0
+        counted, size = [], 0
         for batch in small_batches(batches, 1):
             counted.append(_count_terms(batch))
             size += batch.nbytes
             if size >= SHARD_BYTES:
-                yield _posting_lists(next(shards), counted)
+                yield _posting_lists(counted)
                 counted, size = [], 0
         if counted:
-            yield _posting_lists(next(shards), counted)
+            yield _posting_lists(counted)
 
-    return saved(short_batches(docs).select(F.col(id_col).cast("bigint"), text_col).mapInArrow(invert, INDEX), "search-index")
+    with settings(docs.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        return saved(short_batches(docs).select(F.col(id_col).cast("bigint"), text_col).mapInArrow(invert, INDEX), "search-index")
 
 
-def query_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
-    """``query_id, term, idf``: the distinct terms of ``queries (query_id, text)`` that documents hold."""
-    index = build_index(queries, "query_id", "text")
-    names = index.where("term is null").select("shard", F.posexplode("docs").alias("place", "query_id"))
-    terms = index.where("term is not null").select("shard", "term", F.explode("docs").alias("place"))
-    idf = F.log1p((n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    return (terms.join(frequencies, "term").join(names, ["shard", "place"]).where("query_id is not null")
-            .select("query_id", "term", idf.alias("idf")).distinct())
+def query_terms(queries: DataFrame) -> DataFrame:
+    """``query_id, terms, terms_key``: the distinct terms of each of ``queries (query_id, text)``, in order, and their hash."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1):
+            ids, lengths, terms, places, _ = _count_terms(batch)
+            terms = terms[np.lexsort((terms, places))]
+            bounds = np.searchsorted(places, np.arange(len(lengths) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(bounds), pa.array(terms))], ["query_id", "terms"])
+
+    asked = short_batches(queries).where("query_id is not null").select(F.col("query_id").cast("bigint"), "text")
+    return asked.mapInArrow(distinct, QUERIES).where(F.size("terms") > 0).withColumn("terms_key", F.xxhash64("terms"))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Shard:
     """One shard's posting lists for the terms that are asked for, cut into blocks of documents.
 
-    All lists lie end to end; an entry is the part of one list that falls in one block,
-    and ``most`` is the greatest score that it can add, before its term's weight.
+    An entry is the part of one list that falls in one block, and ``most`` is the
+    greatest score that it can add.
     """
 
-    def __init__(self, rows: pd.DataFrame, mean_length: float):
-        head, lists = rows[rows["head"]].iloc[0], rows[~rows["head"]]
-        self.ids, lengths = np.asarray(head["docs"]), np.asarray(head["counts"])
+    def __init__(self, row: dict[str, pa.Array], asked: np.ndarray, idf: np.ndarray, mean_length: float):
+        self.ids = row["ids"]
+        lengths, terms, sizes, docs, counts = (np.asarray(row[name]) for name in ("lengths", "terms", "sizes", "docs", "counts"))
         self.blocks = len(self.ids) // BLOCK_DOCS + 1
-        sizes = lists["docs"].map(len).to_numpy(np.int64)
-        self.docs = np.concatenate([np.zeros(0, np.int64), *lists["docs"]])
-        counts = np.concatenate([np.zeros(0, np.int32), *lists["counts"]])
-        self.parts = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[self.docs])
+        code = np.searchsorted(asked, terms)
+        wanted = code < len(asked)
+        wanted[wanted] = asked[code[wanted]] == terms[wanted]
+        places, code, sizes = np.repeat(wanted, sizes), code[wanted], sizes[wanted].astype(np.int64)
+        self.docs, counts = docs[places], counts[places]
+        self.parts = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[self.docs]) * np.repeat(idf[code], sizes)
         blocks = np.repeat(np.arange(len(sizes)), sizes) * self.blocks + self.docs // BLOCK_DOCS
         self.starts = np.flatnonzero(np.diff(blocks, prepend=-1))
         self.sizes = np.diff(self.starts, append=len(blocks))
         self.block = blocks[self.starts] % self.blocks
         self.most = np.maximum.reduceat(self.parts, self.starts) if len(blocks) else self.parts
         ends = np.searchsorted(self.starts, np.cumsum(sizes))
-        self.entries = dict(zip(lists["term"].tolist(), zip([0, *ends[:-1].tolist()], ends.tolist())))
-
-    def top(self, terms: list[tuple[int, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents; ties go to the smaller id."""
-        lists = [(*self.entries[t], idf) for t, idf in terms if t in self.entries]
-        if not lists:
-            return self.ids[:0], np.zeros(0)
-        entries = np.concatenate([np.arange(first, end) for first, end, _ in lists])
-        weights = np.repeat([idf for _, _, idf in lists], [end - first for first, end, _ in lists])
-        blocks = np.concatenate([self.block[first:end] for first, end, _ in lists])
-        bounds = np.bincount(blocks, np.concatenate([self.most[first:end] * idf for first, end, idf in lists]), self.blocks)
-
+        # The first entry, and the number of entries, of each term that is asked for.
+        self.first, self.entries = np.zeros((2, len(asked)), np.int64)
+        self.first[code], self.entries[code] = np.append(0, ends)[:-1], np.diff(ends, prepend=0)
+
+    def top(self, terms: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the ``k`` best documents that score ``least`` or more; ties go to the smaller id."""
+        entries = _ranges(self.first[terms], self.entries[terms])
+        blocks = self.block[entries]
+        bounds = np.bincount(blocks, self.most[entries], self.blocks) * (1 + 1e-12)
         best = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
-        docs, scores = self._scored(best, entries, weights, blocks)
-        # What the best blocks' k-th score leaves possible; a tie may still win by its id.
-        possible = (bounds > 0) & (bounds * (1 + 1e-12) >= _kth(scores, k))
+        best = best[(bounds[best] > 0) & (bounds[best] >= least)]
+        docs, scores = self._scored(best, entries, blocks)
+        # What the k-th score so far leaves possible; a tie may still win by its id.
+        least = max(least, _kth(scores, k))
+        possible = (bounds > 0) & (bounds >= least)
         possible[best] = False
-        more_docs, more_scores = self._scored(np.flatnonzero(possible), entries, weights, blocks)
+        more_docs, more_scores = self._scored(np.flatnonzero(possible), entries, blocks)
         docs, scores = np.concatenate([docs, more_docs]), np.concatenate([scores, more_scores])
+        good = scores >= least
+        docs, scores = docs[good], scores[good]
         found = np.lexsort((docs, -scores))[:k]
-        return self.ids[docs[found]], scores[found]
+        return docs[found], scores[found]
 
-    def _scored(self, chosen: np.ndarray, entries: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _scored(self, chosen: np.ndarray, entries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of the documents of the ``chosen`` blocks that hold any of the terms."""
+        if not len(chosen):
+            return chosen, np.zeros(0)
         rank = np.full(self.blocks, -1)
         rank[chosen] = np.arange(len(chosen))
-        inside = rank[blocks] >= 0
-        entries, weights, rank = entries[inside], weights[inside], rank[blocks[inside]]
+        rank = rank[blocks]
+        inside = rank >= 0
+        entries, rank = entries[inside], rank[inside]
         sizes = self.sizes[entries]
-        places = np.repeat(self.starts[entries] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        slots = np.repeat(rank, sizes) * BLOCK_DOCS + self.docs[places] % BLOCK_DOCS
-        scores = np.bincount(slots, self.parts[places] * np.repeat(weights, sizes))
+        places = _ranges(self.starts[entries], sizes)
+        scores = np.bincount(np.repeat(rank * BLOCK_DOCS, sizes) + self.docs[places] % BLOCK_DOCS, self.parts[places])
         held = np.flatnonzero(scores)
         return chosen[held // BLOCK_DOCS] * BLOCK_DOCS + held % BLOCK_DOCS, scores[held]
 
@@ -161,16 +173,27 @@ def _kth(scores: np.ndarray, k: int) -> float:
     return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
 
 
-def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The search of one shard's rows for all of ``queries``."""
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        shard, out = Shard(rows, mean_length), [pd.DataFrame({"query_id": [], "doc_id": [], "score": []})]
-        names, bounds, terms, weights = queries.value
-        for query, first, end in zip(names.tolist(), bounds[:-1], bounds[1:]):
-            ids, scores = shard.top(list(zip(terms[first:end].tolist(), weights[first:end].tolist())), k)
-            if len(ids):
-                out.append(pd.DataFrame({"query_id": query, "doc_id": ids, "score": scores}))
-        return pd.concat(out[1:] or out)
+def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The search of a task's shards for all of ``queries``; what one shard holds is the least that the next must reach."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, bounds, codes, asked, idf = queries.value
+        least = np.zeros(len(keys))
+        for batch in batches:
+            for at in range(len(batch)):
+                shard = Shard({name: batch.column(name)[at].values for name in batch.schema.names}, asked, idf, mean_length)
+                found, rows = [], 0
+                for query in range(len(keys)):
+                    docs, scores = shard.top(codes[bounds[query]:bounds[query + 1]], k, least[query])
+                    if len(docs) == k:
+                        least[query] = scores[-1]
+                    if len(docs):
+                        found.append((np.full(len(docs), keys[query]), docs, scores))
+                        rows += len(docs)
+                    if found and (rows >= RESULT_ROWS or query == len(keys) - 1):
+                        names, docs, scores = map(np.concatenate, zip(*found))
+                        yield pa.RecordBatch.from_arrays([pa.array(names), shard.ids.take(pa.array(docs)), pa.array(scores)],
+                                                         ["terms_key", "doc_id", "score"])
+                        found, rows = [], 0
 
     return search
 
@@ -178,28 +201,34 @@ def _searcher(queries: Broadcast, mean_length: float, k: int) -> Callable[[pd.Da
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best documents for each of ``queries (query_id, text)``.
 
-    A query is all distinct terms of its text.  Documents that share none of them are
-    no result; queries without terms have no rows.
-    Repeated documents are results of their own.  Other columns are not read.
+    A query is all distinct terms of its text; queries with the same terms are searched once.  Documents
+    that share none of them are no result; queries without terms have no rows.  Queries that share an id
+    but not their terms have rows each.  Repeated documents are results of their own.  Other columns are not read.
     """
     spark = docs.sparkSession
     index = build_index(docs, id_col, text_col)
-    sizes = index.where("term is null").select(F.explode("counts").alias("n")).agg(F.count("*"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
+    sizes = index.select(F.explode("lengths").alias("n")).agg(F.count("*"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
     n_docs, mean_length = sizes[0], max(float(sizes[1]), 1e-9)
-    frequencies = index.where("term is not null").groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
-    terms = saved(query_terms(queries, frequencies, n_docs), "search-queries")
-    blocks = terms.count() // QUERY_BLOCK + 1
-    results = None
+    frequencies = saved(index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("of")).groupBy("of.terms")
+                        .agg(F.sum("of.sizes").alias("df")).withColumnRenamed("terms", "term"), "search-frequencies")
+    asked = saved(query_terms(queries), "search-queries")
+    distinct = saved(asked.dropDuplicates(["terms_key"]).select("terms_key", "terms"), "search-distinct-queries")
+    blocks = (distinct.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_BLOCK + 1
+    best = Window.partitionBy("terms_key").orderBy(F.desc("score"), "doc_id")
+    results = new_run_dir(spark, "search-results")
     for block in range(blocks):
-        asked = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        rows = asked.toArrow().sort_by([("query_id", "ascending"), ("term", "ascending")])
-        names, firsts = np.unique(rows.column("query_id").to_numpy(), return_index=True)
-        shared = spark.sparkContext.broadcast((names, np.append(firsts, len(rows)), rows.column("term").to_numpy(), rows.column("idf").to_numpy()))
-
-        wanted = index.join(asked.select("term").distinct(), "term", "left_semi").unionByName(index.where("term is null"))
-        found = (wanted.select("shard", F.isnull("term").alias("head"), F.coalesce("term", F.lit(0)).alias("term"), "docs", "counts")
-                 .groupBy("shard").applyInPandas(_searcher(shared, mean_length, k), FOUND))
-        results = found if results is None else results.unionByName(found)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        part = distinct.where(F.pmod("terms_key", F.lit(blocks)) == block)
+        known = frequencies.join(part.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi").toArrow().sort_by("term")
+        names, df = known.column("term").to_numpy(), known.column("df").to_numpy()
+        rows = part.toArrow().combine_chunks()
+        terms = rows.column("terms").combine_chunks()
+        held = pc.is_in(terms.flatten(), pa.array(names)).to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.cumsum(held))[np.asarray(terms.offsets) - terms.offsets[0].as_py()] if len(rows) else np.zeros(1, np.int64)
+        codes = np.searchsorted(names, np.asarray(terms.flatten())[held]).astype(np.int32)
+        shared = spark.sparkContext.broadcast((rows.column("terms_key").to_numpy(), bounds, codes, names, np.log1p((n_docs - df + 0.5) / (df + 0.5))))
+        (index.mapInArrow(_searcher(shared, mean_length, k), FOUND).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+         .write.mode("append").parquet(results))
+        shared.unpersist()
+    found = spark.read.schema(f"{FOUND}, rank int").parquet(results)
+    return (asked.select("query_id", "terms_key").distinct().join(found, "terms_key")
             .select("query_id", "rank", F.col("doc_id").alias(id_col), "score"))

@@ -315,3 +315,18 @@ def test_search_equals_scoring_every_document(spark, texts, distinct):
             score += math.log1p((len(texts) - df + 0.5) / (df + 0.5)) * c[word] * (search.K1 + 1) / (c[word] + norm)
         expected.append((k, round(score, 6)))
     assert found == sorted(expected, key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_search_over_many_shards_finds_what_one_shard_finds(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices([f"w{k}" for k in range(60)], k=draw.randint(1, 30))) for _ in range(150)]
+    docs = documents(spark, texts + texts[:20] + ["", None]).repartition(3)
+    asked = docs.select(F.col("doc_id").alias("query_id"), "text")
+    found = lambda: {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 9)) for r in search.top_documents(docs, asked, k=4).collect()}
+    monkeypatch.setattr(search, "SHARD_BYTES", 1 << 30)
+    whole = found()
+    assert {q for q, _ in whole} == set(range(170)) and [whole[3, n] for n in (1, 2)] == [whole[153, n] for n in (1, 2)]
+    monkeypatch.setattr(search, "SHARD_BYTES", 1)
+    monkeypatch.setattr(search, "QUERY_BLOCK", 500)
+    assert found() == whole
+    assert search.top_documents(docs, asked.limit(0)).count() == search.top_documents(docs.limit(0), asked).count() == 0
