@@ -11,7 +11,6 @@ with it and the match has been extended over the pieces that follow.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -89,12 +88,11 @@ def shortest_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np
         words += counts
         owners += [owner] * len(counts)
         starts += cuts[:-1]
-        for start, end in zip(cuts, cuts[1:]):
-            piece = text[start:end]
-            trimmed = piece.rstrip()
-            ends.append(start + len(trimmed))
-            bare.append(_hash(trimmed))
-            gaps.append(_gap_hash(piece[len(trimmed):]))
+        trimmed = [text[start:end].rstrip() for start, end in zip(cuts, cuts[1:])]
+        held = [start + len(piece) for start, piece in zip(cuts, trimmed)]
+        ends += held
+        bare += map(_hash, trimmed)
+        gaps += [_gap_hash(text[start:end]) for start, end in zip(held, cuts[1:])]
     owners, starts, ends, bare, gaps = (np.array(c, t) for c, t in zip(
         (owners, starts, ends, bare, gaps), (np.int64, np.int32, np.int32, np.uint64, np.uint64)))
     before = np.cumsum([0, *words])
@@ -126,25 +124,27 @@ def _chunks(texts: DataFrame) -> DataFrame:
 
 def _joined(places: Column) -> Column:
     """``places``, those that overlap in both texts made one."""
-    @F.pandas_udf(PLACES)
-    def join(places: pd.Series) -> pd.Series:
-        return places.map(lambda found: [dict(zip(("start", "length", "first_doc", "first_start"), p)) for p in _join_spans(found)])
+    @F.arrow_udf(PLACES)
+    def join(places: pa.Array) -> pa.Array:
+        return join_places(places)
 
     return join(places)
 
 
-def _join_spans(places: list[dict]) -> Iterator[tuple[int, int, int, int]]:
-    aligned = defaultdict(list)
-    for p in places:
-        aligned[p["first_doc"], p["start"] - p["first_start"]].append((p["start"], p["start"] + p["length"]))
-    for (doc, shift), spans in aligned.items():
-        start, end = min(spans)
-        for low, high in sorted(spans):
-            if low > end:
-                yield start, end - start, doc, start - shift
-                start = low
-            end = max(end, high)
-        yield start, end - start, doc, start - shift
+def join_places(places: pa.ListArray) -> pa.ListArray:
+    found = places.flatten()
+    start, length, doc, other = (np.asarray(found.field(name)) for name in ("start", "length", "first_doc", "first_start"))
+    row = np.repeat(np.arange(len(places)), np.diff(np.asarray(places.offsets)))
+    order = np.lexsort((start, start - other, doc, row))
+    start, length, doc, other, row = (c[order] for c in (start, length, doc, other, row))
+    # Places of one row that match the same document at the same distance; each such group lies beyond the one before it.
+    group = np.cumsum(np.any([np.diff(c, prepend=c[:1]) != 0 for c in (row, doc, start - other)], axis=0)) << 32
+    reached = np.maximum.accumulate(group + start + length)
+    new = np.flatnonzero(np.append(True, (group + start)[1:] > reached[:-1])[:len(start)])
+    ends = (reached - group)[np.append(new[1:], len(start))[:len(new)] - 1]
+    joined = pa.StructArray.from_arrays([pa.array(c) for c in (
+        start[new], (ends - start[new]).astype(np.int32), doc[new], other[new])], ["start", "length", "first_doc", "first_start"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[new], np.arange(len(places) + 1)).astype(np.int32)), joined)
 
 
 def _bodies(text: Column, places: Column) -> Column:

@@ -330,3 +330,24 @@ def test_search_over_many_shards_finds_what_one_shard_finds(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERY_BLOCK", 500)
     assert found() == whole
     assert search.top_documents(docs, asked.limit(0)).count() == search.top_documents(docs.limit(0), asked).count() == 0
+
+
+def test_places_that_overlap_in_both_texts_become_one():
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("first_doc", pa.int64()), ("first_start", pa.int32())]))
+    draw = random.Random(2)
+    rows = [[(s := draw.randint(0, 90), draw.randint(1, 9), draw.choice([-5, 7]), s + draw.choice([0, 0, 4])) for _ in range(n)] for n in (0, 1, 40, 0, 15)]
+    expected = []
+    for places in rows:
+        covered, joined = {}, set()
+        for start, length, doc, other in places:
+            # Spans that only touch are joined too.
+            covered.setdefault((doc, other - start), set()).update(range(2 * start, 2 * (start + length) + 1))
+        for (doc, shift), points in covered.items():
+            for low in (p for p in points if p - 1 not in points):
+                high = next(p for p in range(low, 1000) if p + 1 not in points)
+                joined.add((low // 2, (high - low) // 2, doc, low // 2 + shift))
+        expected.append(joined)
+    names = ("start", "length", "first_doc", "first_start")
+    found = lines.join_places(pa.array([[dict(zip(names, p)) for p in places] for places in rows], kind))
+    assert [{tuple(p.values()) for p in places} for places in found.to_pylist()] == expected
+    assert len(lines.join_places(pa.array([], kind))) == 0
