@@ -57,10 +57,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     The written table cuts the lineage: a lost executor costs a re-read of
     files, not the jobs before it, and several readers share one computation.
+    What was shuffled for it is removed at once instead of at some later garbage collection.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
