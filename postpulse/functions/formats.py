@@ -52,7 +52,10 @@ def author_summary(author="author") -> Column:
 
 
 def archive_values(prefix: str = "") -> list[Column]:
-    """The 18 archive values of a post row, in archive order, with their types."""
+    """The 18 archive values of a post row, in archive order, with their types.
+
+    A retweet count above the range of int is NULL.
+    """
     def c(name):
         return F.col(prefix + name)
     return [
@@ -69,7 +72,7 @@ def archive_values(prefix: str = "") -> list[Column]:
         nested_json(c("geo")).alias("tweet_GeoLocation"),
         F.coalesce(c("in_reply_to_user_id"), F.lit(-1).cast("bigint")).alias("tweet_InReplyToUserId"),
         nested_json(c("place")).alias("tweet_Place"),
-        c("retweet_count").cast("int").alias("tweet_RetweetCount"),
+        c("retweet_count").try_cast("int").alias("tweet_RetweetCount"),
         nested_json(c("retweeted_status")).alias("tweet_RetweetedStatus"),
         c("source").alias("tweet_Source"),
         c("in_reply_to_screen_name").alias("tweet_InReplyToScreenName"),

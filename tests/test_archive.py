@@ -114,6 +114,17 @@ def test_delimited_record_shape(spark):
     assert '"latitude":37.5,"longitude":-0.25' in lines[1]
 
 
+def much_retweeted(spark):
+    """A post made up for the test, retweeted more often than an int can count."""
+    return invented_posts(spark).where("id = 2").withColumn("retweet_count", F.lit(3_000_000_000))
+
+
+def test_flattened_post_without_a_count_beyond_int(spark):
+    kept = A.flatten_posts(much_retweeted(spark)).first()
+    before = A.flatten_posts(invented_posts(spark)).where("tweet_Id = 2").first()
+    assert kept.asDict() == before.asDict() | {"tweet_RetweetCount": None}
+
+
 def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
