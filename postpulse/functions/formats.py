@@ -88,6 +88,7 @@ def delimited_record(sep: str = "|") -> Column:
     """
     values = archive_values()
     values[9] = archive_date(F.col("created_at"))
+    values[13] = F.col("retweet_count")
     pieces = []
     for v in values:
         pieces.append(F.coalesce(v.cast("string"), F.lit("")))

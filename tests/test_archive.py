@@ -125,6 +125,11 @@ def test_flattened_post_without_a_count_beyond_int(spark):
     assert kept.asDict() == before.asDict() | {"tweet_RetweetCount": None}
 
 
+def test_text_record_holds_a_count_beyond_int(spark):
+    line, = A.delimited_records(much_retweeted(spark)).select("line").first()
+    assert line.split("|")[13] == "3000000000"
+
+
 def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
