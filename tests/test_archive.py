@@ -130,6 +130,12 @@ def test_text_record_holds_a_count_beyond_int(spark):
     assert line.split("|")[13] == "3000000000"
 
 
+def test_a_record_with_a_count_beyond_int_is_not_dropped(spark):
+    posts = invented_posts(spark).unionByName(much_retweeted(spark))
+    kept = A.drop_empty_records(A.delimited_records(posts))
+    assert sorted(r.id for r in kept.collect()) == [2, 2, 2028440190304911360]
+
+
 def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
