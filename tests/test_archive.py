@@ -136,6 +136,17 @@ def test_a_record_with_a_count_beyond_int_is_not_dropped(spark):
     assert sorted(r.id for r in kept.collect()) == [2, 2, 2028440190304911360]
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "text"])
+def test_archive_is_written_with_a_count_beyond_int(spark, tmp_path, fmt):
+    from postpulse.streaming.jobs import archive_stream
+    files.write_archive(archive_stream(much_retweeted(spark)), str(tmp_path / "a"), fmt)
+    row = files.read_archive(spark, str(tmp_path / "a"), fmt).first()
+    if fmt == "text":
+        assert row.value.split("|")[13] == "3000000000"
+    else:
+        assert (row.tweet_Id, row.tweet_RetweetCount, row.tweet_Text) == (2, None, "diet")
+
+
 def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
