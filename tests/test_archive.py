@@ -147,6 +147,14 @@ def test_archive_is_written_with_a_count_beyond_int(spark, tmp_path, fmt):
         assert (row.tweet_Id, row.tweet_RetweetCount, row.tweet_Text) == (2, None, "diet")
 
 
+def test_archive_stream_goes_on_past_a_count_beyond_int(spark, tmp_path):
+    from postpulse.streaming import jobs
+    invented_posts(spark).unionByName(much_retweeted(spark)).write.parquet(str(tmp_path / "posts"))
+    jobs.await_all(jobs.start_archive(spark, str(tmp_path / "posts"), str(tmp_path), str(tmp_path / "ck"), preview=False, available_now=True))
+    rows = files.read_archive(spark, str(tmp_path / "archive")).select("tweet_Id", "tweet_RetweetCount").collect()
+    assert sorted(map(tuple, rows), key=str) == [(2, 4), (2, None), (2028440190304911360, 0)]
+
+
 def test_archive_folder_read_back_as_typed_table(spark):
     """Writes archive text files laid out as the archive job does, with
     records made up for the test, and reads them back as a typed view."""
