@@ -332,6 +332,26 @@ def test_search_over_many_shards_finds_what_one_shard_finds(spark, monkeypatch):
     assert search.top_documents(docs, asked.limit(0)).count() == search.top_documents(docs.limit(0), asked).count() == 0
 
 
+def test_search_reads_few_postings_of_common_words(monkeypatch):
+    """Words are made up for the test: common ones, and rare ones that a dozen documents share."""
+    draw = np.random.default_rng(3)
+    words = [[*draw.choice(200, 40, replace=False), *range(200 + k // 12 * 20, 220 + k // 12 * 20)] for k in range(3000)]
+    texts = [" ".join(f"w{w}" for w in text) for text in words]
+    row = search._posting_lists([search._count_terms(pa.record_batch({"id": range(3000), "text": texts}))])
+    row = {name: row.column(name)[0].values for name in row.schema.names}
+    terms, df = np.asarray(row["terms"]), np.asarray(row["sizes"])
+    shard = search.Shard(row, terms, np.log1p((3000 - df + 0.5) / (df + 0.5)), 60)
+    read = []
+    count = np.bincount
+    monkeypatch.setattr(search.np, "bincount", lambda docs, *rest: read.append(len(docs)) or count(docs, *rest))
+    for text in texts[:50]:
+        query = np.searchsorted(terms, np.sort(search._count_terms(pa.record_batch({"id": [0], "text": [text]}))[2]))
+        docs, scores = shard.top(query, 10, 0.0)
+        again, same = shard.top(query, 10, scores[-1])
+        assert (docs.tolist(), scores.tolist()) == (again.tolist(), same.tolist())
+    assert sum(read[1::2]) < 0.5 * sum(read[::2])
+
+
 def test_places_that_overlap_in_both_texts_become_one():
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("first_doc", pa.int64()), ("first_start", pa.int32())]))
     draw = random.Random(2)
