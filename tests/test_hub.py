@@ -61,3 +61,15 @@ def test_a_repeated_batch_closes_the_same_windows(spark, sf0001, tmp_path):
         write_closed_windows(halves[batch_id], batch_id, out)
     write_closed_windows(posts.limit(0), 2, out)
     assert same(files.read_trends(spark, os.path.join(out, "trends")), expected_trends(posts))
+
+
+def test_a_count_beyond_int_reaches_every_output(spark, sf0001, tmp_path):
+    """The post is made up for the test: retweeted more often than an int can count."""
+    posts = spark.read.schema(POSTS_SCHEMA).parquet(f"{sf0001}/posts.parquet").limit(1)
+    posts = posts.withColumns({"text": F.lit("healthy #food"), "retweet_count": F.lit(3_000_000_000)})
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "hub")
+    land(spark, posts, landing, "part0")
+    jobs.start_hub(spark, landing, out, f"{out}/ck", *_models(spark, sf0001), available_now=True).awaitTermination()
+    assert [r.tweet_RetweetCount for r in files.read_archive(spark, f"{out}/archive").collect()] == [None]
+    assert [r.retweet for r in jobs.read_index(spark, f"{out}/bulk").select(*files.source_fields()).collect()] == [3_000_000_000]
+    assert [tuple(r)[1:] for r in jobs.read_ledger(spark, out).collect()] == [(1, 1, 1, 1)]
