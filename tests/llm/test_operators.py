@@ -332,6 +332,20 @@ def test_search_over_many_shards_finds_what_one_shard_finds(spark, monkeypatch):
     assert search.top_documents(docs, asked.limit(0)).count() == search.top_documents(docs.limit(0), asked).count() == 0
 
 
+def test_search_asks_more_of_later_shards(spark, monkeypatch):
+    """Texts are made up for the test."""
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices([f"w{k}" for k in range(90)], k=draw.randint(20, 40))) for _ in range(400)]
+    docs = documents(spark, texts).repartition(16)
+    asked = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    known, searcher = [], search._searcher
+    monkeypatch.setattr(search, "_searcher", lambda queries, least, *rest: known.append(least.copy()) or searcher(queries, least, *rest))
+    found = search.top_documents(docs, asked, k=4)
+    assert found.count() == 80
+    # The last shards are searched for more than the first one alone could tell.
+    assert (known[-1] > known[1]).mean() > 0.5 and (known[-1] >= known[1]).all()
+
+
 def test_search_reads_few_postings_of_common_words(monkeypatch):
     """Words are made up for the test: common ones, and rare ones that a dozen documents share."""
     draw = np.random.default_rng(3)
