@@ -366,6 +366,28 @@ def test_search_reads_few_postings_of_common_words(monkeypatch):
     assert sum(read[1::2]) < 0.5 * sum(read[::2])
 
 
+@pytest.mark.parametrize("cells", [3_000_000, 90_000, 1])
+def test_search_reads_no_postings_of_common_words_for_a_low_score(monkeypatch, cells):
+    """Words are made up for the test: 100 common ones, and rare ones that a dozen documents share."""
+    monkeypatch.setattr(search, "MATRIX_CELLS", cells)
+    draw = np.random.default_rng(4)
+    words = [[*draw.choice(100, 40, replace=False), *range(100 + k // 12 * 5, 105 + k // 12 * 5)] for k in range(3000)]
+    row = search._posting_lists([search._count_terms(pa.record_batch({"id": range(3000), "text": [" ".join(f"w{w}" for w in text) for text in words]}))])
+    row = {name: row.column(name)[0].values for name in row.schema.names}
+    terms, df = np.asarray(row["terms"]), np.asarray(row["sizes"])
+    shard = search.Shard(row, terms, np.log1p((3000 - df + 0.5) / (df + 0.5)), 45)
+    read = []
+    count = np.bincount
+    monkeypatch.setattr(search.np, "bincount", lambda docs, *rest: read.append(len(docs)) or count(docs, *rest))
+    for text in words[:50]:
+        query = np.flatnonzero(np.isin(terms, search._count_terms(pa.record_batch({"id": [0], "text": [" ".join(f"w{w}" for w in text)]}))[2]))
+        docs, scores = shard.top(query, 10, 0.0)
+        again, same = shard.top(query, 10, scores[-1] / 4)
+        assert (docs.tolist(), scores.tolist()) == (again.tolist(), same.tolist())
+    if cells == 3_000_000:
+        assert max(read[1::2]) <= 5 * 12 < min(read[::2])
+
+
 def test_places_that_overlap_in_both_texts_become_one():
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("first_doc", pa.int64()), ("first_start", pa.int32())]))
     draw = random.Random(2)
